@@ -19,12 +19,12 @@ def _col(c: str | Column) -> Column:
 
 def epoch_micros(c: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp, as a long."""
-    return F.timestampdiff("MICROSECOND", _epoch(), _col(c))
+    return F.timestamp_diff("MICROSECOND", _epoch(), _col(c))
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed seconds from start to end, microseconds kept, negative allowed."""
-    return F.timestampdiff("MICROSECOND", _col(start), _col(end)).cast("double") / 1e6
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / 1e6
 
 
 def weekday_monday0(c: str | Column) -> Column:
