@@ -28,64 +28,64 @@ def _classes(data: TicketData) -> DataFrame:
 
 def daily_demand_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per partition day joined to that day's weather."""
-    return _daily(TicketData(spark, data_dir))
+    return _daily(TicketData.of(spark, data_dir))
 
 
 def weather_demand_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman matrix of daily volume and six weather variables."""
-    return correlation.correlation_matrix(_daily(TicketData(spark, data_dir)), DEMAND_VARIABLES)
+    return correlation.correlation_matrix(_daily(TicketData.of(spark, data_dir)), DEMAND_VARIABLES)
 
 
 def weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.weather_summary(TicketData(spark, data_dir).weather)
+    return demand.weather_summary(TicketData.of(spark, data_dir).weather)
 
 
 def extreme_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.extreme_weather_days(TicketData(spark, data_dir).weather)
+    return demand.extreme_weather_days(TicketData.of(spark, data_dir).weather)
 
 
 def day_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _classes(TicketData(spark, data_dir))
+    return _classes(TicketData.of(spark, data_dir))
 
 
 def day_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.day_class_summary(_classes(TicketData(spark, data_dir)))
+    return demand.day_class_summary(_classes(TicketData.of(spark, data_dir)))
 
 
 def type_rate_by_day_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = TicketData(spark, data_dir)
+    data = TicketData.of(spark, data_dir)
     return demand.type_rate_by_day_class(data.clean, _classes(data), k=5)
 
 
 def day_class_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.mann_whitney(_classes(TicketData(spark, data_dir)), "day_type",
+    return correlation.mann_whitney(_classes(TicketData.of(spark, data_dir)), "day_type",
                                     "total_tickets", "normal", ["holiday", "extreme"])
 
 
 def daily_count_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    return demand.daily_count_histogram(_classes(TicketData(spark, data_dir)), bins)
+    return demand.daily_count_histogram(_classes(TicketData.of(spark, data_dir)), bins)
 
 
 def holiday_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = TicketData(spark, data_dir)
+    data = TicketData.of(spark, data_dir)
     return calendar.holiday_distance(data.clean, data.holiday_dates)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calendar.calendar_features(TicketData(spark, data_dir).clean)
+    return calendar.calendar_features(TicketData.of(spark, data_dir).clean)
 
 
 def top_types(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return demand.top_types(TicketData(spark, data_dir).clean, k)
+    return demand.top_types(TicketData.of(spark, data_dir).clean, k)
 
 
 def daily_top_type_counts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return demand.daily_top_type_counts(TicketData(spark, data_dir).clean, k)
+    return demand.daily_top_type_counts(TicketData.of(spark, data_dir).clean, k)
 
 
 def type_weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per top-10 type and weather variable: Pearson and Spearman r with p-values."""
-    data = TicketData(spark, data_dir)
+    data = TicketData.of(spark, data_dir)
     series = demand.daily_top_type_counts(data.clean, 10)
     out = correlation.series_weather_correlations(series, data.weather, WEATHER_VARIABLES,
                                                   "type", "n_tickets")
@@ -107,7 +107,7 @@ def rain_sensitive_types(spark: SparkSession, data_dir: str, k: int = 4) -> Data
 
 def type_rain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of each top type's daily count on precipitation."""
-    data = TicketData(spark, data_dir)
+    data = TicketData.of(spark, data_dir)
     series = demand.daily_top_type_counts(data.clean, 10)
     pairs = series.join(F.broadcast(data.weather.select("date", "precipitation_sum")), "date")
     pairs = pairs.withColumn("y", F.col("n_tickets").cast("double"))
@@ -116,7 +116,7 @@ def type_rain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_accumulation_scan(spark: SparkSession, data_dir: str, windows=(1, 2, 3, 4, 5)) -> DataFrame:
     """Spearman rho of demand against rain summed over 1..5 days, best window flagged."""
-    data = TicketData(spark, data_dir)
+    data = TicketData.of(spark, data_dir)
     rain = trailing_sums(data.weather, "date", "precipitation_sum", windows, prefix="rain_")
     rain_long = rain.select(
         "date",

@@ -1,19 +1,21 @@
 """The shared inputs of every job, built lazily from one data folder.
 
-`TicketData(spark, data_dir)` reads the four landed tables from
+`TicketData.of(spark, data_dir)` reads the four landed tables from
 `<data_dir>/<name>.parquet` and exposes the cleaned forms later jobs start
-from.  Each property is built once per instance; the clean ticket table is
-persisted because most jobs read it several times.
+from.  One instance is shared per session and folder, and the tables most
+jobs start from (clean tickets, weather days) are checkpointed into the
+shared checkpoint folder: later plans start from a short lineage, nothing is
+pinned in executor memory, and a lost executor costs no recomputation.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.operators.cleaning import normalize_tickets
+from ticketlens.storage import cut_lineage
 from ticketlens.sources import (
     holiday_set,
     load_districts,
@@ -30,15 +32,32 @@ DEFAULT_END = "2024-12-31"
 DEFAULT_YEARS = (2023, 2024)
 
 
+_SHARED: dict[tuple, "TicketData"] = {}
+
+
 class TicketData:
     """Lazily built inputs for one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
-                 end: str = DEFAULT_END, years=DEFAULT_YEARS, persist: bool = True):
+                 end: str = DEFAULT_END, years=DEFAULT_YEARS, materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.start, self.end, self.years = start, end, tuple(years)
-        self._persist = persist
+        self._materialize = materialize
+        self.derived: dict = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
+           end: str = DEFAULT_END, years=DEFAULT_YEARS) -> "TicketData":
+        """The shared instance for this session, folder and analysis span."""
+        key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), str(start),
+               str(end), tuple(years))
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, data_dir, start, end, years)
+        return _SHARED[key]
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self._materialize else df
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -56,10 +75,7 @@ class TicketData:
     @cached_property
     def clean(self) -> DataFrame:
         """Clean current tickets (folded keys, trimmed codes, NULL for NaN)."""
-        df = normalize_tickets(self.current)
-        if self._persist:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        return df
+        return self.keep(normalize_tickets(self.current))
 
     @cached_property
     def districts(self) -> DataFrame:
@@ -76,8 +92,7 @@ class TicketData:
     @cached_property
     def weather(self) -> DataFrame:
         """One validated weather row per day of the analysis span."""
-        df = parse_weather_payloads(self.weather_raw, self.start, self.end)
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+        return self.keep(parse_weather_payloads(self.weather_raw, self.start, self.end))
 
     @cached_property
     def holidays(self) -> DataFrame:
@@ -86,4 +101,4 @@ class TicketData:
 
     @cached_property
     def holiday_dates(self) -> DataFrame:
-        return holiday_set(self.holidays)
+        return self.keep(holiday_set(self.holidays))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +45,22 @@ class ResolutionInputs:
     def __init__(self, data: TicketData):
         self.data = data
 
+    @classmethod
+    def of(cls, data: TicketData) -> "ResolutionInputs":
+        """The shared instance for these inputs."""
+        if "resolution" not in data.derived:
+            data.derived["resolution"] = cls(data)
+        return data.derived["resolution"]
+
     @cached_property
     def labels(self) -> DataFrame:
         """Closed tickets with split, duration, resolved, delayed and open_date."""
-        return fx.resolution_labels(self.data.clean, keep_open_date=True).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        return self.data.keep(fx.resolution_labels(self.data.clean, keep_open_date=True))
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Stand-in scored test tickets (see `standin_scored`)."""
+        return self.data.keep(standin_scored(self))
 
     @cached_property
     def labeled(self) -> DataFrame:
@@ -102,7 +111,7 @@ class ResolutionInputs:
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> ResolutionInputs:
-    return ResolutionInputs(TicketData(spark, data_dir))
+    return ResolutionInputs.of(TicketData.of(spark, data_dir))
 
 
 def resolution_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +120,7 @@ def resolution_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fx.ticket_attributes(TicketData(spark, data_dir).clean)
+    return fx.ticket_attributes(TicketData.of(spark, data_dir).clean)
 
 
 def tickets_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +129,7 @@ def tickets_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """7-day district and type load before each ticket opened, over all tickets."""
-    clean = TicketData(spark, data_dir).clean
+    clean = TicketData.of(spark, data_dir).clean
     return _lookback_counts(clean, {"district_count_7d": "district_id", "type_count_7d": "type"})
 
 
@@ -300,7 +309,7 @@ def store_feature_set(fs: FeatureSet, root: str) -> None:
 
 def build_ticket_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole resolution feature job; returns both matrices in one table."""
-    fs = build_feature_set(TicketData(spark, data_dir))
+    fs = build_feature_set(TicketData.of(spark, data_dir))
     return fs.matrix
 
 
@@ -352,4 +361,4 @@ def standin_scored(ri: ResolutionInputs) -> DataFrame:
 
 def standin_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test tickets scored by a fixed formula standing in for a trained model."""
-    return standin_scored(_inputs(spark, data_dir))
+    return _inputs(spark, data_dir).scored
