@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators import calendar, correlation, demand
 from ticketlens.operators.windows import trailing_sums
-from ticketlens.plans.inputs import TicketData
+from ticketlens.plans.inputs import TicketData, with_inputs
 from ticketlens.schema import WEATHER_VARIABLES
 
 DEMAND_VARIABLES = ["total_tickets", *WEATHER_VARIABLES]
@@ -138,3 +138,92 @@ def rain_accumulation_scan(spark: SparkSession, data_dir: str, windows=(1, 2, 3,
     return corr.withColumn(
         "best", (F.row_number().over(best_w) == 1) & F.col("rho").isNotNull()
     ).select("series", "w", "n", "rho", "p", "best")
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+DAILY_DEMAND_WEATHER_SQL = with_inputs("""
+SELECT d.date, d.total_tickets, w.temp_max, w.temp_min, w.temp_mean, w.precipitation_sum,
+       w.rain_sum, w.windspeed_max, w.weather_code
+FROM (SELECT partition_date AS date, count(*) AS total_tickets FROM clean GROUP BY 1) d
+JOIN weather w USING (date)
+""")
+
+TOP_TYPES_SQL = with_inputs("""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, type) AS INTEGER) AS rank, type,
+       n AS n_tickets, n / (SELECT count(*) FROM clean) AS share
+FROM (SELECT type, count(*) AS n FROM clean WHERE type IS NOT NULL GROUP BY type)
+ORDER BY n DESC, type LIMIT 10
+""")
+
+WEATHER_SUMMARY_SQL = with_inputs("""
+SELECT variable, avg(value) AS mean, quantile_cont(value, 0.5) AS median,
+       stddev_samp(value) AS std, min(value) AS min, max(value) AS max,
+       count_if(value IS NULL) / count(*) AS missing_share
+FROM (SELECT date, temp_max, temp_min, temp_mean, precipitation_sum, rain_sum, windspeed_max
+      FROM weather)
+UNPIVOT INCLUDE NULLS (value FOR variable IN (temp_max, temp_min, temp_mean, precipitation_sum,
+                                              rain_sum, windspeed_max))
+GROUP BY variable
+""")
+
+EXTREME_WEATHER_DAYS_SQL = with_inputs("""
+SELECT date,
+       coalesce(precipitation_sum > p95, false) AS is_extreme_rain,
+       coalesce(temp_max > 35, false) AS is_extreme_heat,
+       precipitation_sum, temp_max, p95
+FROM weather, (SELECT quantile_cont(precipitation_sum, 0.95) AS p95 FROM weather)
+WHERE precipitation_sum > p95 OR temp_max > 35
+""")
+
+DAY_CLASSES_SQL = with_inputs("""
+, daily AS (SELECT partition_date AS date, count(*) AS total_tickets FROM clean GROUP BY 1),
+p AS (SELECT quantile_cont(precipitation_sum, 0.95) AS p95 FROM weather),
+ext AS (SELECT date FROM weather, p WHERE precipitation_sum > p95 OR temp_max > 35),
+d AS (SELECT daily.date, total_tickets,
+             daily.date IN (SELECT date FROM ext) AS is_extreme,
+             daily.date IN (SELECT date FROM holiday_dates) AS is_holiday
+      FROM daily JOIN weather USING (date))
+SELECT date, total_tickets, is_extreme, is_holiday,
+       CASE WHEN is_extreme AND is_holiday THEN 'extreme_holiday' WHEN is_holiday THEN 'holiday'
+            WHEN is_extreme THEN 'extreme' ELSE 'normal' END AS day_type
+FROM d
+""")
+
+CALENDAR_FEATURES_SQL = with_inputs("""
+SELECT ticket_id, CAST(hour(opened_at) AS INTEGER) AS hour,
+       CAST(isodow(opened_at) - 1 AS INTEGER) AS weekday,
+       CAST(day(opened_at) AS INTEGER) AS day_of_month, CAST(month(opened_at) AS INTEGER) AS month,
+       CAST(quarter(opened_at) AS INTEGER) AS quarter, CAST(year(opened_at) AS INTEGER) AS year,
+       CAST(weekofyear(opened_at) AS INTEGER) AS iso_week,
+       CAST(isodow(opened_at) >= 6 AS INTEGER) AS is_weekend,
+       CAST(isodow(opened_at) <= 5 AND hour(opened_at) >= 8 AND hour(opened_at) < 18 AS INTEGER)
+         AS is_business_hours
+FROM clean
+""")
+
+HOLIDAY_DISTANCE_SQL = with_inputs("""
+SELECT d.open_date,
+       d.open_date IN (SELECT date FROM holiday_dates) AS is_holiday,
+       CAST(coalesce((SELECT min(d.open_date - h.date) FROM holiday_dates h
+                      WHERE h.date <= d.open_date), 365) AS INTEGER) AS days_since_last_holiday,
+       CAST(coalesce((SELECT min(h.date - d.open_date) FROM holiday_dates h
+                      WHERE h.date >= d.open_date), 365) AS INTEGER) AS days_until_next_holiday
+FROM (SELECT DISTINCT open_date FROM clean) d
+""")
+
+WEATHER_DEMAND_PEARSON_SQL = with_inputs("""
+, daily AS (SELECT d.date, CAST(d.n AS DOUBLE) AS total_tickets, w.* EXCLUDE (date)
+            FROM (SELECT partition_date AS date, count(*) AS n FROM clean GROUP BY 1) d
+            JOIN weather w USING (date)),
+long AS (SELECT * FROM (SELECT date, total_tickets, temp_max, temp_min, temp_mean,
+                                 precipitation_sum, rain_sum, windspeed_max FROM daily)
+         UNPIVOT INCLUDE NULLS (value FOR var IN (total_tickets, temp_max, temp_min, temp_mean,
+                                                  precipitation_sum, rain_sum, windspeed_max)))
+SELECT a.var AS var_x, b.var AS var_y,
+       count(*) FILTER (WHERE a.value IS NOT NULL AND b.value IS NOT NULL) AS n,
+       CASE WHEN stddev_pop(a.value) FILTER (WHERE b.value IS NOT NULL) > 0
+             AND stddev_pop(b.value) FILTER (WHERE a.value IS NOT NULL) > 0
+            THEN corr(a.value, b.value) END AS pearson
+FROM long a JOIN long b USING (date)
+GROUP BY 1, 2
+""")

@@ -20,7 +20,7 @@ from ticketlens.operators import calendar, features as fx
 from ticketlens.operators.sampling import assign_folds as _assign_folds
 from ticketlens.operators.sampling import stratified_sample as _stratified_sample
 from ticketlens.operators.windows import lookback_counts as _lookback_counts
-from ticketlens.plans.inputs import TicketData
+from ticketlens.plans.inputs import TicketData, with_inputs
 
 TEMPORAL = [
     "hour_of_day", "day_of_week", "day_of_month", "month", "quarter", "is_weekend", "is_holiday",
@@ -362,3 +362,45 @@ def standin_scored(ri: ResolutionInputs) -> DataFrame:
 def standin_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test tickets scored by a fixed formula standing in for a trained model."""
     return _inputs(spark, data_dir).scored
+
+
+# Reference SQL (DuckDB) stating what the component queries above return.
+RESOLUTION_LABELS_SQL = with_inputs("""
+SELECT ticket_id,
+       CASE WHEN year(open_date) = 2023 THEN 'train' WHEN year(open_date) = 2024 THEN 'test' END
+         AS split,
+       epoch_us(closed_at - opened_at) / 1e6 AS duration_s,
+       CAST(epoch_us(closed_at - opened_at) <= CAST(604800000000 AS BIGINT) AS INTEGER) AS resolved,
+       1 - CAST(epoch_us(closed_at - opened_at) <= CAST(604800000000 AS BIGINT) AS INTEGER) AS delayed
+FROM clean WHERE closed_at IS NOT NULL
+""")
+
+TICKET_ATTRIBUTES_SQL = with_inputs("""
+SELECT ticket_id, latitude, longitude, CAST(latitude IS NULL AS INTEGER) AS coords_missing,
+       coalesce(type, 'unknown') AS type, coalesce(subtype, 'unknown') AS subtype,
+       coalesce(agency, 'unknown') AS agency, coalesce(district_id, 'unknown') AS district_id,
+       CAST(coalesce(contains(category, 'reclam'), false) AS INTEGER) AS is_complaint
+FROM clean
+""")
+
+CLASS_BALANCE_SQL = with_inputs("""
+, lab AS (SELECT CASE WHEN year(open_date) = 2023 THEN 'train'
+                      WHEN year(open_date) = 2024 THEN 'test' END AS split,
+                 CAST(epoch_us(closed_at - opened_at) <= CAST(604800000000 AS BIGINT) AS INTEGER) AS r
+          FROM clean WHERE closed_at IS NOT NULL)
+SELECT split, count(*) AS n_rows, sum(r) AS n_resolved, count(*) - sum(r) AS n_delayed,
+       sum(r) / count(*) AS resolved_rate,
+       count(*) / (SELECT count(*) FROM lab WHERE split IS NOT NULL) AS share
+FROM lab WHERE split IS NOT NULL GROUP BY split
+""")
+
+LOOKBACK_COUNTS_SQL = with_inputs("""
+, k AS (SELECT ticket_id, opened_at, coalesce(district_id, 'unknown') AS d,
+               coalesce(type, 'unknown') AS t FROM clean)
+SELECT a.ticket_id,
+       (SELECT count(*) FROM k b WHERE b.d = a.d AND b.opened_at >= a.opened_at - INTERVAL 7 DAY
+          AND b.opened_at < a.opened_at) AS district_count_7d,
+       (SELECT count(*) FROM k b WHERE b.t = a.t AND b.opened_at >= a.opened_at - INTERVAL 7 DAY
+          AND b.opened_at < a.opened_at) AS type_count_7d
+FROM k a
+""")

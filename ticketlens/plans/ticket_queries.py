@@ -10,7 +10,7 @@ from ticketlens.functions.text import trim_code
 from ticketlens.operators import cleaning, territory
 from ticketlens.operators.clusters import spatial_clusters as _spatial_clusters
 from ticketlens.operators.sampling import sample_n
-from ticketlens.plans.inputs import TicketData
+from ticketlens.plans.inputs import TicketData, with_inputs
 from ticketlens.sources import (
     extract_tickets_range as _extract,
     holidays as holiday_source,
@@ -150,3 +150,87 @@ def heat_grid(spark: SparkSession, data_dir: str, cell: float = 0.01) -> DataFra
 def district_choropleth(spark: SparkSession, data_dir: str, bins: int = 6) -> DataFrame:
     data = TicketData.of(spark, data_dir)
     return territory.district_choropleth(data.clean, data.districts_with_geometry, bins)
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+MERGE_TICKET_VERSIONS_SQL = with_inputs("SELECT * FROM current_tickets")
+
+NORMALIZE_TICKETS_SQL = with_inputs("SELECT * FROM clean")
+
+PARSE_WEATHER_PAYLOADS_SQL = with_inputs("SELECT * FROM weather")
+
+LOAD_DISTRICTS_SQL = """
+SELECT district_id, district_name, planning_area, admin_region_id, admin_region, subprefecture,
+       area_m2
+FROM districts
+"""
+
+TICKET_PROFILE_SQL = with_inputs("""
+SELECT count(*) AS n_tickets, min(partition_date) AS first_day, max(partition_date) AS last_day,
+       count_if(latitude IS NULL) / count(*) AS missing_lat_share,
+       count_if(latitude > -23.1 AND latitude < -22.7 AND longitude > -43.8
+                AND longitude < -43.1) / count(*) AS valid_point_share,
+       count(DISTINCT type) AS n_types, count(DISTINCT subtype) AS n_subtypes
+FROM clean
+""")
+
+TICKETS_WITH_TERRITORY_SQL = with_inputs("""
+SELECT c.ticket_id, c.district_id, d.district_name, d.planning_area, d.admin_region_id,
+       d.admin_region, d.subprefecture
+FROM clean c LEFT JOIN districts d ON c.district_id = d.district_id
+""")
+
+TERRITORY_VOLUME_SQL = with_inputs("""
+, t AS (SELECT d.* FROM clean c JOIN districts d ON c.district_id = d.district_id),
+lv AS (
+  SELECT 'district_name' AS level, district_name AS territory, count(*) AS n, 20 AS lim
+  FROM t WHERE district_name IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'planning_area', planning_area, count(*), 1000000 FROM t
+  WHERE planning_area IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'admin_region', admin_region, count(*), 15 FROM t WHERE admin_region IS NOT NULL
+  GROUP BY 2)
+SELECT level, territory, rank, n AS n_tickets, share FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY level ORDER BY n DESC, territory) AS INTEGER)
+              AS rank,
+         n / sum(n) OVER (PARTITION BY level) AS share
+  FROM lv)
+WHERE rank <= lim
+""")
+
+TERRITORY_DENSITY_SQL = with_inputs("""
+, area AS (SELECT planning_area, sum(area_m2) / 1e6 AS area_km2 FROM districts GROUP BY 1),
+n AS (SELECT d.planning_area, count(*) AS n_tickets FROM clean c
+      JOIN districts d ON c.district_id = d.district_id
+      WHERE d.planning_area IS NOT NULL GROUP BY 1)
+SELECT n.planning_area, n.n_tickets, area.area_km2,
+       CASE WHEN area.area_km2 <> 0 THEN n.n_tickets / area.area_km2 END AS density
+FROM n LEFT JOIN area USING (planning_area)
+""")
+
+CLUSTERING_BOX_POINTS_SQL = with_inputs("""
+SELECT ticket_id, latitude, longitude FROM clean
+WHERE latitude > -23.1 AND latitude < -22.7 AND longitude > -43.8 AND longitude < -43.1
+""")
+
+HEAT_GRID_SQL = with_inputs("""
+SELECT CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat,
+       CAST(floor(longitude / 0.01) AS BIGINT) AS cell_lon, count(*) AS n_points
+FROM clean
+WHERE latitude BETWEEN -23.2 AND -22.6 AND longitude BETWEEN -43.9 AND -43.0
+GROUP BY 1, 2
+""")
+
+DISTRICT_CHOROPLETH_SQL = with_inputs("""
+, n AS (SELECT d.district_id, d.district_name, d.geometry_wkt,
+               (SELECT count(*) FROM clean c WHERE c.district_id = d.district_id) AS n_tickets
+        FROM districts d),
+r AS (SELECT min(n_tickets) AS lo, max(n_tickets) AS hi FROM n)
+SELECT district_id, district_name, n_tickets,
+       CAST(CASE WHEN hi = lo THEN 1
+                 ELSE least(6, floor((n_tickets - lo) / ((hi - lo) / 6.0)) + 1) END AS INTEGER)
+         AS class,
+       geometry_wkt
+FROM n, r
+""")
