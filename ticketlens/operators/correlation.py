@@ -41,14 +41,14 @@ def grouped_correlations(long: DataFrame, by: list[str], x: str = "x", y: str =
         guarded_pearson("_rx", "_ry").alias("spearman"),
     )
     ok = F.col("n") >= min_n
-    return agg.select(
-        *by,
-        "n",
-        F.when(ok, F.least(F.greatest(F.col("pearson"), F.lit(-1.0)), F.lit(1.0))).alias("pearson"),
-        F.when(ok, F.least(F.greatest(F.col("spearman"), F.lit(-1.0)), F.lit(1.0))).alias(
-            "spearman"
-        ),
-    )
+
+    def clamp(c: str) -> F.Column:
+        # greatest/least skip NULLs, so NULL is passed through explicitly.
+        v = F.col(c)
+        return F.when(ok & v.isNotNull(), F.least(F.greatest(v, F.lit(-1.0)), F.lit(1.0)))
+
+    return agg.select(*by, "n", clamp("pearson").alias("pearson"),
+                      clamp("spearman").alias("spearman"))
 
 
 def correlation_matrix(daily: DataFrame, variables: list[str], key: str = "date") -> DataFrame:
