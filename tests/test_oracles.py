@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_same, duck
 from ticketlens.plans import demand_queries as dq
+from ticketlens.plans import operations as oq
 from ticketlens.plans import resolution as rq
 from ticketlens.plans import ticket_queries as tq
 
@@ -32,6 +33,8 @@ CASES = {
     "ticket_attributes": (rq.ticket_attributes, rq.TICKET_ATTRIBUTES_SQL),
     "class_balance": (rq.class_balance, rq.CLASS_BALANCE_SQL),
     "lookback_counts": (rq.lookback_counts, rq.LOOKBACK_COUNTS_SQL),
+    "open_backlog_daily": (oq.open_backlog_daily, oq.OPEN_BACKLOG_DAILY_SQL),
+    "agency_resolution_times": (oq.agency_resolution_times, oq.AGENCY_RESOLUTION_TIMES_SQL),
 }
 
 

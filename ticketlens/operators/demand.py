@@ -70,10 +70,14 @@ def daily_top_type_counts(clean: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def weather_summary(weather_days: DataFrame) -> DataFrame:
-    """Mean, exact median, sample std, range and missing share per weather variable."""
-    long = weather_days.unpivot("date", WEATHER_VARIABLES, "variable", "value")
-    return long.groupBy("variable").agg(
+def describe_columns(df: DataFrame, cols: list[str], name: str = "variable") -> DataFrame:
+    """Per column: mean, exact median, sample std, min, max and missing share.
+
+    One unpivot and one aggregate, so all columns are described in one pass.
+    """
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        [], list(cols), name, "value")
+    return long.groupBy(name).agg(
         F.avg("value").alias("mean"),
         F.median("value").alias("median"),
         F.stddev_samp("value").alias("std"),
@@ -83,6 +87,11 @@ def weather_summary(weather_days: DataFrame) -> DataFrame:
     )
 
 
+def weather_summary(weather_days: DataFrame) -> DataFrame:
+    """Mean, exact median, sample std, range and missing share per weather variable."""
+    return describe_columns(weather_days, WEATHER_VARIABLES)
+
+
 def extreme_weather_days(weather_days: DataFrame, q: float = 0.95, heat: float = 35.0) -> DataFrame:
     """Days with precipitation above the exact p-q of all days or temp_max > heat."""
     p = weather_days.agg(F.percentile("precipitation_sum", q).alias("p95"))

@@ -18,12 +18,17 @@ DEMAND_VARIABLES = ["total_tickets", *WEATHER_VARIABLES]
 
 
 def _daily(data: TicketData) -> DataFrame:
-    return demand.daily_demand_weather(data.clean, data.weather)
+    """Daily demand with weather, materialized once per session and folder."""
+    if "daily" not in data.derived:
+        data.derived["daily"] = data.keep(demand.daily_demand_weather(data.clean, data.weather))
+    return data.derived["daily"]
 
 
 def _classes(data: TicketData) -> DataFrame:
-    return demand.day_classes(_daily(data), demand.extreme_weather_days(data.weather),
-                              data.holiday_dates)
+    if "day_classes" not in data.derived:
+        data.derived["day_classes"] = data.keep(demand.day_classes(
+            _daily(data), demand.extreme_weather_days(data.weather), data.holiday_dates))
+    return data.derived["day_classes"]
 
 
 def daily_demand_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -205,9 +209,12 @@ def train_resolution_models(spark: SparkSession, data_dir: str, tune_trials: int
     }
     if chosen in refit:
         name, fit = refit[chosen]
-        model, _ = _fitted(spark, data_dir, name, fit)
+        model, path = _fitted(spark, data_dir, name, fit)
     else:
-        model, _ = TicketData.of(spark, data_dir).derived["model:boosted_tuned"]
+        model, path = TicketData.of(spark, data_dir).derived["model:boosted_tuned"]
+    spark.createDataFrame([(chosen, path, type(model).__name__)],
+                          "model string, path string, kind string").coalesce(1).write.mode(
+        "overwrite").parquet(f"{root}/chosen")
     test = _split(fs, "test").withColumn("y_true", F.col("resolved").cast("int"))
     out = models.predict_proba(model, test, feats, keep=["y_true"]).select(
         "ticket_id", F.lit(chosen).alias("model"), "y_true", "y_proba", "y_pred")
@@ -217,11 +224,33 @@ def train_resolution_models(spark: SparkSession, data_dir: str, tune_trials: int
     return out
 
 
+_MODEL_KINDS = {
+    "GBTClassificationModel": GBTClassificationModel,
+    "RandomForestClassificationModel": RandomForestClassificationModel,
+    "LogisticRegressionModel": LogisticRegressionModel,
+}
+
+
+def load_chosen_model(spark: SparkSession, data_dir: str):
+    """The model train_resolution_models chose, or None when it has not run."""
+    root = model_store(spark, data_dir)
+    if not storage.is_complete(spark, f"{root}/chosen"):
+        return None
+    row = spark.read.parquet(f"{root}/chosen").first()
+    return _MODEL_KINDS[row["kind"]].load(row["path"])
+
+
 def score_tickets(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Batch scoring with a model loaded back from the model store."""
+    """Batch scoring with a model loaded back from the model store.
+
+    The model chosen by `train_resolution_models` is used when the store has
+    one; otherwise the saved 'deep' boosted model.
+    """
     fs = feature_set(spark, data_dir)
-    _, path = _fitted(spark, data_dir, "boosted_deep", _boosted(spark, data_dir, "deep"))
-    loaded = GBTClassificationModel.load(path)
+    loaded = load_chosen_model(spark, data_dir)
+    if loaded is None:
+        _, path = _fitted(spark, data_dir, "boosted_deep", _boosted(spark, data_dir, "deep"))
+        loaded = GBTClassificationModel.load(path)
     test = _split(fs, "test")
     out = models.predict_proba(loaded, test, fs.feature_columns, threshold).select(
         "ticket_id", "y_proba", "y_pred")
