@@ -122,12 +122,14 @@ def predict_proba(model, df: DataFrame, features: list[str], threshold: float =
         "y_pred", (F.col("y_proba") >= threshold).cast("int"))
 
 
-def random_param_maps(trials: int, seed: int = 42) -> list[dict]:
+def random_param_maps(trials: int, seed: int = 42, trees: tuple[int, int] = (100, 500)
+                      ) -> list[dict]:
     """Seeded draws over the boosted-tree search space.
 
-    Depth 3-9, learning rate 0.01-0.3 (log), trees 100-500, row share 0.6-1,
-    feature share 0.6-1, min rows per leaf 1-7.  MLlib's boosted trees have no
-    L1/L2 leaf penalty; a small minimum information gain stands in for them.
+    Depth 3-9, learning rate 0.01-0.3 (log), trees 100-500 (inclusive range
+    `trees`), row share 0.6-1, feature share 0.6-1, min rows per leaf 1-7.
+    MLlib's boosted trees have no L1/L2 leaf penalty; a small minimum
+    information gain stands in for them.
     """
     rng = np.random.default_rng(seed)
     out = []
@@ -135,7 +137,7 @@ def random_param_maps(trials: int, seed: int = 42) -> list[dict]:
         out.append({
             "maxDepth": int(rng.integers(3, 10)),
             "stepSize": float(np.exp(rng.uniform(np.log(0.01), np.log(0.3)))),
-            "maxIter": int(rng.integers(100, 501)),
+            "maxIter": int(rng.integers(trees[0], trees[1] + 1)),
             "subsamplingRate": float(rng.uniform(0.6, 1.0)),
             "featureSubsetStrategy": f"{float(rng.uniform(0.6, 1.0)):.3f}",
             "minInstancesPerNode": int(rng.integers(1, 8)),

@@ -274,6 +274,9 @@ def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
         .join(raw_ctx, "ticket_id")
     )
 
+    # The joined matrix feeds four fits and the final projection: materialize it once.
+    if checkpoint:
+        m = storage.cut_lineage(m)
     flags = fx.missing_flags_fit(m)
     flagged = [r["column"] for r in flags.where("flagged").select("column").collect()]
     m = fx.add_missing_flags(m, flagged)
@@ -307,10 +310,17 @@ def store_feature_set(fs: FeatureSet, root: str) -> None:
         df.coalesce(1).write.mode("overwrite").parquet(f"{root}/fitted/{name}")
 
 
+def feature_set(spark: SparkSession, data_dir: str) -> FeatureSet:
+    """The feature set of a folder, built once per session."""
+    data = TicketData.of(spark, data_dir)
+    if "feature_set" not in data.derived:
+        data.derived["feature_set"] = build_feature_set(data)
+    return data.derived["feature_set"]
+
+
 def build_ticket_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole resolution feature job; returns both matrices in one table."""
-    fs = build_feature_set(TicketData.of(spark, data_dir))
-    return fs.matrix
+    return feature_set(spark, data_dir).matrix
 
 
 def standin_scored(ri: ResolutionInputs) -> DataFrame:

@@ -22,14 +22,9 @@ from ticketlens import storage
 from ticketlens.operators import explain, metrics, models
 from ticketlens.plans.inputs import TicketData
 from ticketlens.plans.prioritization import model_comparison
-from ticketlens.plans.resolution import FeatureSet, build_feature_set, store_feature_set
+from ticketlens.plans.resolution import FeatureSet, feature_set, store_feature_set
 
 
-def feature_set(spark: SparkSession, data_dir: str) -> FeatureSet:
-    data = TicketData.of(spark, data_dir)
-    if "feature_set" not in data.derived:
-        data.derived["feature_set"] = build_feature_set(data)
-    return data.derived["feature_set"]
 
 
 def model_store(spark: SparkSession, data_dir: str) -> str:
@@ -128,7 +123,7 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 def tune_boosted(spark: SparkSession, data_dir: str, trials: int = 50, k: int = 5,
-                 seed: int = 42) -> DataFrame:
+                 seed: int = 42, trees: tuple[int, int] = (100, 500)) -> DataFrame:
     """Seeded random search maximising CV AUC, then a refit on all training rows.
 
     Returns one row per trial (its settings and mean AUC) with the chosen one
@@ -137,7 +132,7 @@ def tune_boosted(spark: SparkSession, data_dir: str, trials: int = 50, k: int =
     fs = feature_set(spark, data_dir)
     train = storage.cut_lineage(_folds(spark, data_dir, k))
     rows = []
-    for i, params in enumerate(models.random_param_maps(trials, seed)):
+    for i, params in enumerate(models.random_param_maps(trials, seed, trees)):
         trees = params.pop("maxIter")
         res = cv_auc(train, fs.feature_columns, k, lambda tr, p=params, t=trees:
                      models.boosted_classifier(tr, fs.feature_columns, "deep", trees=t, **p))
@@ -159,21 +154,29 @@ def tune_boosted(spark: SparkSession, data_dir: str, trials: int = 50, k: int =
 
 
 def tune_boosted_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosted-tree search with a small budget: 4 seeded trials, 3 folds."""
-    return tune_boosted(spark, data_dir, trials=4, k=3)
+    """The boosted-tree search on a small budget: 3 seeded trials, 2 folds, 20-60 trees."""
+    data = TicketData.of(spark, data_dir)
+    if "tuning" not in data.derived:
+        data.derived["tuning"] = data.keep(
+            tune_boosted(spark, data_dir, trials=3, k=2, trees=(20, 60)))
+    return data.derived["tuning"]
 
 
-def train_resolution_models(spark: SparkSession, data_dir: str, tune_trials: int = 3,
-                            tune_folds: int = 3) -> DataFrame:
+def train_resolution_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all classifiers, choose the best non-baseline by F1 on a training
-    selection fold (never the test year), and write its test predictions."""
+    selection fold (never the test year), and write its test predictions.
+
+    Candidates are fitted on four fifths of the training year and compared on
+    the remaining fifth; the chosen candidate, as fitted there, scores the
+    test year and is saved as the chosen model.
+    """
     fs = feature_set(spark, data_dir)
     feats = fs.feature_columns
     folds = storage.cut_lineage(_folds(spark, data_dir, 5))
     fit_part = folds.where(F.col("fold") != 0)
     select_part = folds.where(F.col("fold") == 0).withColumn("y_true",
                                                              F.col("resolved").cast("int"))
-    tune_boosted(spark, data_dir, trials=tune_trials, k=tune_folds)
+    tune_boosted_small(spark, data_dir)
     _, tuned_path = TicketData.of(spark, data_dir).derived["model:boosted_tuned"]
     tuned = GBTClassificationModel.load(tuned_path)
     candidates = {
@@ -188,31 +191,24 @@ def train_resolution_models(spark: SparkSession, data_dir: str, tune_trials: int
             minInstancesPerNode=tuned.getMinInstancesPerNode(),
             minInfoGain=tuned.getMinInfoGain()),
     }
-    preds = []
+    root = model_store(spark, data_dir)
+    fitted, preds = {}, []
     for name, fit in candidates.items():
-        m = fit(fit_part)
-        preds.append(models.predict_proba(m, select_part, feats, keep=["y_true"]).withColumn(
-            "model", F.lit(name)))
+        fitted[name] = fit(fit_part)
+        fitted[name].write().overwrite().save(f"{root}/selection/{name}")
+        preds.append(models.predict_proba(fitted[name], select_part, feats, keep=["y_true"])
+                     .withColumn("model", F.lit(name)))
     sel = preds[0]
     for p in preds[1:]:
         sel = sel.unionByName(p)
     comparison = model_comparison(
         sel.withColumn("model", F.when(F.col("model") == "logistic", "baseline")
                        .otherwise(F.col("model"))))
-    root = model_store(spark, data_dir)
+    comparison = storage.cut_lineage(comparison)
     comparison.write.mode("overwrite").parquet(f"{root}/comparison")
     chosen = comparison.where("is_best").select("model").first()[0]
-    refit = {
-        "forest": ("forest", _forest(spark, data_dir)),
-        "boosted_deep": ("boosted_deep", _boosted(spark, data_dir, "deep")),
-        "boosted_wide": ("boosted_wide", _boosted(spark, data_dir, "wide")),
-    }
-    if chosen in refit:
-        name, fit = refit[chosen]
-        model, path = _fitted(spark, data_dir, name, fit)
-    else:
-        model, path = TicketData.of(spark, data_dir).derived["model:boosted_tuned"]
-    spark.createDataFrame([(chosen, path, type(model).__name__)],
+    model = fitted[chosen]
+    spark.createDataFrame([(chosen, f"{root}/selection/{chosen}", type(model).__name__)],
                           "model string, path string, kind string").coalesce(1).write.mode(
         "overwrite").parquet(f"{root}/chosen")
     test = _split(fs, "test").withColumn("y_true", F.col("resolved").cast("int"))
