@@ -68,14 +68,20 @@ def lookback_counts(tickets: DataFrame, keys: dict[str, str], ts: str = "opened_
     ).where(F.col("t").isNotNull())
     long = base.unpivot(["ticket_id", "t"], [f"k_{o}" for o in keys], "kind", "key")
     long = long.withColumn("bucket", F.floor(F.col("t") / F.lit(span)))
-    own = long.select("ticket_id", "kind", "key", "bucket", "t",
-                      F.lit(1).alias("w"), F.lit(True).alias("is_target"))
-    ctx_plus = long.select("ticket_id", "kind", "key", (F.col("bucket") + 1).alias("bucket"), "t",
-                           F.lit(1).alias("w"), F.lit(False).alias("is_target"))
-    ctx_minus = long.select("ticket_id", "kind", "key", (F.col("bucket") + 1).alias("bucket"),
-                            (F.col("t") + F.lit(span)).alias("t"),
-                            F.lit(-1).alias("w"), F.lit(False).alias("is_target"))
-    events = own.unionByName(ctx_plus).unionByName(ctx_minus)
+    # Each row becomes three events with one generator (a single scan): itself
+    # as a target in its bucket, and a +1 / -1 pair of context events in the
+    # next bucket (the -1 placed `days` later).
+    ev = F.explode(F.array(
+        F.struct(F.col("bucket").alias("b"), F.col("t").alias("at"), F.lit(1).alias("w"),
+                 F.lit(True).alias("own")),
+        F.struct((F.col("bucket") + 1).alias("b"), F.col("t").alias("at"), F.lit(1).alias("w"),
+                 F.lit(False).alias("own")),
+        F.struct((F.col("bucket") + 1).alias("b"), (F.col("t") + F.lit(span)).alias("at"),
+                 F.lit(-1).alias("w"), F.lit(False).alias("own")),
+    ))
+    events = long.select("ticket_id", "kind", "key", ev.alias("e")).select(
+        "ticket_id", "kind", "key", F.col("e.b").alias("bucket"), F.col("e.at").alias("t"),
+        F.col("e.w").alias("w"), F.col("e.own").alias("is_target"))
     frame = (
         Window.partitionBy("kind", "key", "bucket")
         .orderBy("t")
@@ -85,7 +91,8 @@ def lookback_counts(tickets: DataFrame, keys: dict[str, str], ts: str = "opened_
     counted = counted.where("is_target")
     if targets is not None:
         counted = counted.join(targets.select("ticket_id"), "ticket_id", "left_semi")
-    out = counted.groupBy("ticket_id").pivot("kind", [f"k_{o}" for o in keys]).agg(
-        F.first("c")
+    # Back to one row per ticket with a single partial hash aggregate.
+    out = counted.groupBy("ticket_id").agg(
+        *[F.max(F.when(F.col("kind") == f"k_{o}", F.col("c"))).alias(f"k_{o}") for o in keys]
     )
     return out.select("ticket_id", *[F.col(f"k_{o}").cast("long").alias(o) for o in keys])
