@@ -102,26 +102,6 @@ def _extend(path, zero, one, feature):
         w[i] = zero * w[i] * (d - i) / (d + 1)
 
 
-def _unwind(path, i):
-    """Remove element i from the path (UNWIND)."""
-    d = len(path["w"]) - 1
-    one, zero = path["o"][i], path["z"][i]
-    w = path["w"]
-    n = w[d].copy()
-    nz = one != 0
-    safe_one = np.where(nz, one, 1.0)
-    for j in range(d - 1, -1, -1):
-        t = w[j]
-        w_nz = n * (d + 1) / ((j + 1) * safe_one)
-        n_nz = t - w_nz * zero * (d - j) / (d + 1)
-        w_z = t * (d + 1) / (zero * (d - j)) if zero != 0 else np.zeros_like(t)
-        w[j] = np.where(nz, w_nz, w_z)
-        n = np.where(nz, n_nz, n)
-    for key in ("f", "z", "o"):
-        del path[key][i]
-    w.pop()
-
-
 def _unwound_sum(path, i):
     """Sum of path weights with element i unwound, without changing the path."""
     d = len(path["w"]) - 1
@@ -140,33 +120,86 @@ def _unwound_sum(path, i):
     return total
 
 
-def tree_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
-    """Path-dependent SHAP values (rows x features) of one tree's output."""
-    rows = x.shape[0]
-    phi = np.zeros((rows, n_features))
+class LeafRule:
+    """One leaf: its value, the distinct split features on its path, the
+    conditions a row must meet on each, and the attribution table.
 
-    def recurse(j, path, zero, one, feature):
-        path = {k: list(v) for k, v in path.items()}
-        path["w"] = [a.copy() for a in path["w"]]
-        _extend(path, zero, one, feature)
+    A repeated feature on the path acts as one path element whose zero
+    fraction is the product of its cover ratios and whose one fraction is 1
+    only when the row meets all of its conditions.  The leaf's contribution
+    to each of its m features therefore depends only on which of the m
+    features the row "follows": 2^m patterns, tabulated once per leaf.
+    """
+
+    def __init__(self, value: float, features: list[int], conditions: list[list[tuple]],
+                 zeros: list[float]):
+        self.value = value
+        self.features = np.asarray(features, dtype=np.int64)
+        self.conditions = conditions
+        m = len(features)
+        patterns = ((np.arange(2 ** m)[:, None] >> np.arange(m)[None, :]) & 1).astype(float)
+        path = {"f": [], "z": [], "o": [], "w": []}
+        _extend(path, 1.0, np.ones(2 ** m), -1)
+        for k in range(m):
+            _extend(path, zeros[k], patterns[:, k], features[k])
+        table = np.zeros((2 ** m, m))
+        for k in range(m):
+            table[:, k] = _unwound_sum(path, k + 1) * (patterns[:, k] - zeros[k])
+        self.table = value * table
+
+    def pattern(self, x: np.ndarray) -> np.ndarray:
+        return _pattern(self.conditions, x)
+
+    def compiled(self) -> tuple:
+        """Plain-data form (arrays and tuples) for shipping to executors."""
+        return (self.features, [list(c) for c in self.conditions], self.table)
+
+
+def _pattern(conditions, x: np.ndarray) -> np.ndarray:
+    """Bit k is set when the row meets every condition on the leaf's k-th feature."""
+    bits = np.zeros(x.shape[0], dtype=np.int64)
+    for k, conds in enumerate(conditions):
+        ok = np.ones(x.shape[0], dtype=bool)
+        for feat, thr, left in conds:
+            ok &= (x[:, feat] <= thr) if left else (x[:, feat] > thr)
+        bits |= ok.astype(np.int64) << k
+    return bits
+
+
+def leaf_rules(tree: Tree) -> list[LeafRule]:
+    """Walk every root-to-leaf path and tabulate its leaf."""
+    rules = []
+
+    def walk(j, conds: dict, zeros: dict):
         if tree.is_leaf(j):
-            for i in range(1, len(path["w"])):
-                s = _unwound_sum(path, i)
-                phi[:, path["f"][i]] += s * (path["o"][i] - path["z"][i]) * tree.value[j]
+            feats = list(conds)
+            rules.append(LeafRule(float(tree.value[j]), feats, [conds[f] for f in feats],
+                                  [zeros[f] for f in feats]))
             return
-        f = int(tree.feature[j])
-        goes_left = (x[:, f] <= tree.threshold[j]).astype(float)
-        inc_zero, inc_one = 1.0, np.ones(rows)
-        for k in range(1, len(path["f"])):
-            if path["f"][k] == f:
-                inc_zero, inc_one = path["z"][k], path["o"][k]
-                _unwind(path, k)
-                break
-        lc, rc = int(tree.left[j]), int(tree.right[j])
-        recurse(lc, path, inc_zero * tree.cover[lc] / tree.cover[j], inc_one * goes_left, f)
-        recurse(rc, path, inc_zero * tree.cover[rc] / tree.cover[j], inc_one * (1 - goes_left), f)
+        f, thr = int(tree.feature[j]), float(tree.threshold[j])
+        for child, left in ((int(tree.left[j]), True), (int(tree.right[j]), False)):
+            c2 = {k: list(v) for k, v in conds.items()}
+            z2 = dict(zeros)
+            c2.setdefault(f, []).append((f, thr, left))
+            z2[f] = z2.get(f, 1.0) * tree.cover[child] / tree.cover[j]
+            walk(child, c2, z2)
+
+    walk(0, {}, {})
+    return rules
 
-    recurse(0, {"f": [], "z": [], "o": [], "w": []}, 1.0, np.ones(rows), -1)
+
+def tree_shap(tree: Tree, x: np.ndarray, n_features: int,
+              rules: list[tuple] | None = None) -> np.ndarray:
+    """Path-dependent SHAP values (rows x features) of one tree's output.
+
+    `rules` are the tree's compiled leaf tables (computed when omitted).
+    """
+    if rules is None:
+        rules = [r.compiled() for r in leaf_rules(tree)]
+    phi = np.zeros((x.shape[0], n_features))
+    for features, conditions, table in rules:
+        if features.size:
+            phi[:, features] += table[_pattern(conditions, x)]
     return phi
 
 
@@ -176,7 +209,7 @@ def ensemble_shap(trees: list[Tree], weights: list[float], x: np.ndarray, n_feat
     phi = np.zeros((x.shape[0], n_features))
     base = 0.0
     for t, w in zip(trees, weights):
-        phi += w * tree_shap(t, x, n_features)
+        phi += w * tree_shap(t, x, n_features, rules=getattr(t, "rules", None))
         base += w * t.expected_value()
     return scale * phi, scale * base
 
@@ -189,12 +222,18 @@ def shap_values(df: DataFrame, trees: list[Tree], weights: list[float], features
     log-odds margin 2F of its probability 1 / (1 + exp(-2F)).
     """
     spark = df.sparkSession
+    # Leaf tables are computed once here; their size is bounded by the model
+    # (trees x leaves x 2^depth), not by the data.
+    compiled = [[r.compiled() for r in leaf_rules(t)] for t in trees]
     arrays = [(t.left, t.right, t.feature, t.threshold, t.value, t.cover) for t in trees]
-    payload = spark.sparkContext.broadcast((arrays, list(weights), list(features), scale))
+    payload = spark.sparkContext.broadcast((arrays, compiled, list(weights), list(features),
+                                            scale))
 
     def explain(batches):
-        arr, w, feats, sc = payload.value
+        arr, rules, w, feats, sc = payload.value
         t = [Tree(*a) for a in arr]
+        for tree, r in zip(t, rules):
+            tree.rules = r
         for pdf in batches:
             if pdf.empty:
                 continue
