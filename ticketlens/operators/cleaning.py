@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions.text import fold, nfc, trim_code, unclean
+from ticketlens.functions.text import fold, trim_code, unclean
 
 FOLDED_TEXT = ["type", "subtype", "category", "agency"]
 
