@@ -33,6 +33,11 @@ CASES = {
     "ticket_attributes": (rq.ticket_attributes, rq.TICKET_ATTRIBUTES_SQL),
     "class_balance": (rq.class_balance, rq.CLASS_BALANCE_SQL),
     "lookback_counts": (rq.lookback_counts, rq.LOOKBACK_COUNTS_SQL),
+    "ticket_quality_flags": (tq.ticket_quality_flags, tq.TICKET_QUALITY_FLAGS_SQL),
+    "area_type_mix": (tq.area_type_mix, tq.AREA_TYPE_MIX_SQL),
+    "concentration_ratio": (tq.concentration_ratio, tq.CONCENTRATION_RATIO_SQL),
+    "daily_top_type_counts": (dq.daily_top_type_counts, dq.DAILY_TOP_TYPE_COUNTS_SQL),
+    "day_class_summary": (dq.day_class_summary, dq.DAY_CLASS_SUMMARY_SQL),
     "open_backlog_daily": (oq.open_backlog_daily, oq.OPEN_BACKLOG_DAILY_SQL),
     "agency_resolution_times": (oq.agency_resolution_times, oq.AGENCY_RESOLUTION_TIMES_SQL),
 }

@@ -103,9 +103,7 @@ def quality_report(flags: DataFrame) -> DataFrame:
 def write_quality_outputs(flags: DataFrame, current: DataFrame, root: str) -> None:
     """Quarantine the failing tickets (with their flags) and write the report."""
     failing = flags.where("any_issue")
-    current.join(failing, "ticket_id", "left_semi").join(failing, "ticket_id").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/quarantine")
+    current.join(failing, "ticket_id").write.mode("overwrite").parquet(f"{root}/quarantine")
     quality_report(flags).coalesce(1).write.mode("overwrite").parquet(f"{root}/validation_report")
 
 

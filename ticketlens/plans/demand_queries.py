@@ -180,19 +180,22 @@ FROM weather, (SELECT quantile_cont(precipitation_sum, 0.95) AS p95 FROM weather
 WHERE precipitation_sum > p95 OR temp_max > 35
 """)
 
-DAY_CLASSES_SQL = with_inputs("""
+_DAY_CLASS_CTES = """
 , daily AS (SELECT partition_date AS date, count(*) AS total_tickets FROM clean GROUP BY 1),
 p AS (SELECT quantile_cont(precipitation_sum, 0.95) AS p95 FROM weather),
 ext AS (SELECT date FROM weather, p WHERE precipitation_sum > p95 OR temp_max > 35),
 d AS (SELECT daily.date, total_tickets,
              daily.date IN (SELECT date FROM ext) AS is_extreme,
              daily.date IN (SELECT date FROM holiday_dates) AS is_holiday
-      FROM daily JOIN weather USING (date))
-SELECT date, total_tickets, is_extreme, is_holiday,
-       CASE WHEN is_extreme AND is_holiday THEN 'extreme_holiday' WHEN is_holiday THEN 'holiday'
-            WHEN is_extreme THEN 'extreme' ELSE 'normal' END AS day_type
-FROM d
-""")
+      FROM daily JOIN weather USING (date)),
+classes AS (
+  SELECT date, total_tickets, is_extreme, is_holiday,
+         CASE WHEN is_extreme AND is_holiday THEN 'extreme_holiday' WHEN is_holiday THEN 'holiday'
+              WHEN is_extreme THEN 'extreme' ELSE 'normal' END AS day_type
+  FROM d)
+"""
+
+DAY_CLASSES_SQL = with_inputs(_DAY_CLASS_CTES + "SELECT * FROM classes")
 
 CALENDAR_FEATURES_SQL = with_inputs("""
 SELECT ticket_id, CAST(hour(opened_at) AS INTEGER) AS hour,
@@ -232,3 +235,31 @@ SELECT a.var AS var_x, b.var AS var_y,
 FROM long a JOIN long b USING (date)
 GROUP BY 1, 2
 """)
+
+DAILY_TOP_TYPE_COUNTS_SQL = with_inputs("""
+, top AS (SELECT type FROM clean WHERE type IS NOT NULL GROUP BY type
+          ORDER BY count(*) DESC, type LIMIT 10),
+c AS (SELECT partition_date AS date, type, count(*) AS n FROM clean
+      WHERE type IN (SELECT type FROM top) GROUP BY 1, 2)
+SELECT d.date, top.type, coalesce(c.n, 0) AS n_tickets
+FROM (SELECT DISTINCT date FROM c) d CROSS JOIN top
+LEFT JOIN c ON c.date = d.date AND c.type = top.type
+""")
+
+DAY_CLASS_SUMMARY_SQL = with_inputs(_DAY_CLASS_CTES + """
+, q AS (SELECT day_type, count(*) AS n_days, avg(total_tickets) AS mean,
+               quantile_cont(total_tickets, 0.25) AS q1, quantile_cont(total_tickets, 0.5) AS median,
+               quantile_cont(total_tickets, 0.75) AS q3
+        FROM classes GROUP BY day_type),
+w AS (SELECT q.*,
+             (SELECT min(total_tickets) FROM classes c WHERE c.day_type = q.day_type
+                AND total_tickets >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+             (SELECT max(total_tickets) FROM classes c WHERE c.day_type = q.day_type
+                AND total_tickets <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+      FROM q)
+SELECT day_type, n_days, mean, q1, median, q3, CAST(lower_whisker AS DOUBLE) AS lower_whisker,
+       CAST(upper_whisker AS DOUBLE) AS upper_whisker,
+       (SELECT count(*) FROM classes c WHERE c.day_type = w.day_type
+          AND (total_tickets < lower_whisker OR total_tickets > upper_whisker)) AS n_outliers
+FROM w
+""")

@@ -234,3 +234,49 @@ SELECT district_id, district_name, n_tickets,
        geometry_wkt
 FROM n, r
 """)
+
+TICKET_QUALITY_FLAGS_SQL = with_inputs("""
+, per AS (SELECT ticket_id, count(*) AS n_rows, count(DISTINCT updated_at) AS n_versions
+          FROM tickets GROUP BY ticket_id),
+f AS (
+  SELECT c.ticket_id, p.n_rows, p.n_versions,
+    coalesce(c.closed_at < c.opened_at, false) AS negative_duration,
+    c.closed_at IS NULL AS still_open,
+    (c.latitude IS NULL OR c.longitude IS NULL OR isnan(c.latitude) OR isnan(c.longitude))
+      AS coords_missing,
+    NOT (c.latitude IS NULL OR c.longitude IS NULL OR isnan(c.latitude) OR isnan(c.longitude))
+      AND NOT (c.latitude BETWEEN -23.2 AND -22.6 AND c.longitude BETWEEN -43.9 AND -43.0)
+      AS coords_outside,
+    NULLIF(trim(c.district_id), '') IS NULL
+      OR NULLIF(trim(c.district_id), '') NOT IN (SELECT district_id FROM districts)
+      AS district_unknown,
+    coalesce(c.partition_date <> CAST(c.opened_at AS DATE), true) AS partition_mismatch,
+    coalesce(trim(nfc_normalize(c.type)) <> c.type, false)
+      OR coalesce(trim(nfc_normalize(c.subtype)) <> c.subtype, false)
+      OR coalesce(trim(nfc_normalize(c.agency)) <> c.agency, false)
+      OR coalesce(trim(nfc_normalize(c.category)) <> c.category, false) AS text_unclean
+  FROM current_tickets c JOIN per p USING (ticket_id))
+SELECT *, negative_duration OR coords_missing OR coords_outside OR district_unknown
+          OR partition_mismatch OR text_unclean AS any_issue
+FROM f
+""")
+
+AREA_TYPE_MIX_SQL = with_inputs("""
+, top AS (SELECT type FROM clean WHERE type IS NOT NULL GROUP BY type
+          ORDER BY count(*) DESC, type LIMIT 5),
+t AS (SELECT d.planning_area, c.type FROM clean c JOIN districts d USING (district_id)
+      WHERE d.planning_area IS NOT NULL),
+areas AS (SELECT DISTINCT planning_area FROM t WHERE type IN (SELECT type FROM top))
+SELECT a.planning_area, top.type,
+       (SELECT count(*) FROM t WHERE t.planning_area = a.planning_area AND t.type = top.type)
+         AS n_tickets
+FROM areas a, top
+""")
+
+CONCENTRATION_RATIO_SQL = with_inputs("""
+, v AS (SELECT d.district_name, count(*) AS n FROM clean c JOIN districts d USING (district_id)
+        WHERE d.district_name IS NOT NULL GROUP BY 1 ORDER BY n DESC, district_name LIMIT 20)
+SELECT count(*) AS n_districts, coalesce(max(n), 0) AS max_tickets,
+       coalesce(min(n), 0) AS min_tickets, coalesce(max(n) / min(n), 0.0) AS ratio
+FROM v
+""")
