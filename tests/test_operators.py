@@ -218,3 +218,20 @@ def test_random_draws_pick_exactly_k(spark):
     sel = priority.random_draws(scored, 40, draws=7, seed=3)
     per = {r.draw: r["count"] for r in sel.groupBy("draw").count().collect()}
     assert per == {d: 40 for d in range(1, 8)}
+
+
+def test_top_k_by_bins_matches_sorting_with_ties(spark):
+    from ticketlens.operators.ranking import top_k_by_bins
+
+    rows = [(f"id{i:04d}", round((i * 37 % 11) / 10.0, 1), i % 4) for i in range(400)]
+    df = spark.createDataFrame(rows, "ticket_id string, s double, g int").withColumn(
+        "neg", -F.col("s"))
+    for k in (1, 37, 100, 150):
+        got = top_k_by_bins(df, "neg", ["neg", "ticket_id"], k, ["g"], bins=8,
+                            key_range=(-1.0, 0.0))
+        got = {(r.g, r.ticket_id) for r in got.collect()}
+        want = set()
+        for g in range(4):
+            ordered = sorted([r for r in rows if r[2] == g], key=lambda r: (-r[1], r[0]))
+            want |= {(g, r[0]) for r in ordered[:k]}
+        assert got == want, k

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.hashing import uniform_hash
 from ticketlens.operators.demand import histogram
-from ticketlens.operators.ranking import ordered_scan
+from ticketlens.operators.ranking import ordered_scan, top_k_by_bins
 
 DEFAULT_WEIGHTS = {"w_delay": 0.40, "w_urgency": 0.20, "w_equity": 0.25, "w_context": 0.15}
 COMPONENTS = {"w_delay": "p_delay", "w_urgency": "urgency", "w_equity": "equity",
@@ -116,8 +116,10 @@ def random_draws(scored: DataFrame, k: int, draws: int = 100, seed: int = 42) ->
     narrow = scored.select("ticket_id", "y_true", "planning_area")
     fan = narrow.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
     fan = fan.withColumn("_u", uniform_hash(seed, F.col("draw"), F.col("ticket_id")))
-    ranked = ordered_scan(fan, ["_u", "ticket_id"], group=["draw"], rank_col="_r")
-    return ranked.where(F.col("_r") <= k).drop("_u", "_r")
+    n = narrow.count()
+    bins = int(max(64, min(1 << 16, n // 64)))
+    picked = top_k_by_bins(fan, "_u", ["_u", "ticket_id"], k, ["draw"], bins=bins)
+    return picked.drop("_u")
 
 
 def random_baseline(scored: DataFrame, budget: float = 0.20, draws: int = 100,
@@ -206,11 +208,13 @@ def weight_sensitivity(components: DataFrame, scored: DataFrame, budget: float =
     fan = fan.join(F.broadcast(bounds), ["weight", "v"])
     fan = fan.withColumn("priority_score", F.when(F.col("_hi") == F.col("_lo"), F.lit(0.0))
                          .otherwise((F.col("raw") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))))
-    ranked = rank_by_score(fan.select("weight", "v", "ticket_id", "y_true", "priority_score"),
-                           group=["weight", "v"])
+    keyed = fan.select("weight", "v", "ticket_id", "y_true",
+                       (-F.round(F.col("priority_score"), 9)).alias("_neg"))
+    bins = int(max(64, min(1 << 16, n // 64)))
+    picked = top_k_by_bins(keyed, "_neg", ["_neg", "ticket_id"], k, ["weight", "v"], bins=bins,
+                           key_range=(-1.0, 0.0))
     d = base.agg(F.count_if(F.col("y_true") == 0).alias("_d"))
-    rec = ranked.where(F.col("rank") <= k).groupBy("weight", "v").agg(
-        F.count_if(F.col("y_true") == 0).alias("_picked"))
+    rec = picked.groupBy("weight", "v").agg(F.count_if(F.col("y_true") == 0).alias("_picked"))
     rec = rec.crossJoin(d).select("weight", "v", F.try_divide(
         F.col("_picked").cast("double"), F.col("_d")).alias("recall"))
     out = scen.join(rec, ["weight", "v"], "left")

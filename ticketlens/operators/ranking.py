@@ -101,3 +101,43 @@ def top_fraction_k(n: int, budget: float) -> int:
     import math
 
     return int(math.floor(n * budget + 1e-9))
+
+
+def top_k_by_bins(df: DataFrame, key: str, order: list[str], k: int, group: list[str],
+                  bins: int | None = None, key_range: tuple[float, float] = (0.0, 1.0)
+                  ) -> DataFrame:
+    """The first k rows of each group along `order`, without sorting the groups.
+
+    `key` is a numeric column in `key_range` that orders rows like `order`
+    does (ties allowed; `order` must end with a unique column).  One hash
+    aggregate histograms the key per group; the bin in which each group
+    reaches k rows is found on that small table; rows before it are taken
+    whole, and only the rows of that single bin are ranked exactly (with
+    `ordered_scan`, so heavy ties in one bin are still spread out).
+    """
+    if k <= 0:
+        return df.limit(0)
+    lo, hi = key_range
+    if bins is None:
+        n_hint = df.count()
+        bins = int(max(64, min(1 << 16, n_hint // 64)))
+    b = F.least(F.greatest(F.floor((F.col(key) - F.lit(lo)) / F.lit(hi - lo) * bins), F.lit(0)),
+                F.lit(bins - 1)).cast("int")
+    binned = df.withColumn("_bin", b)
+    hist = binned.groupBy(*group, "_bin").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bin").rowsBetween(
+        Window.unboundedPreceding, -1)
+    hist = hist.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    # One row per group: where the k-th row falls (all rows when a group is short).
+    cut = hist.where((F.col("_before") < k) & (F.col("_before") + F.col("_n") >= k)).select(
+        *group, F.col("_bin").alias("_cut"), (F.lit(k) - F.col("_before")).alias("_need"))
+    short = hist.groupBy(*group).agg(F.sum("_n").alias("_total")).where(F.col("_total") < k)
+    cut = cut.unionByName(short.select(*group, F.lit(bins).alias("_cut"), F.lit(0).cast("long")
+                                       .alias("_need")))
+    joined = binned.join(F.broadcast(cut), group) if group else binned.crossJoin(
+        F.broadcast(cut))
+    whole = joined.where(F.col("_bin") < F.col("_cut"))
+    edge = joined.where(F.col("_bin") == F.col("_cut"))
+    edge = ordered_scan(edge, order, group=group, rank_col="_r").where(
+        F.col("_r") <= F.col("_need")).drop("_r")
+    return whole.unionByName(edge).drop("_bin", "_cut", "_need")
