@@ -9,10 +9,10 @@ keep tables current:
   merged by newest updated_at.  The merge is associative, idempotent and
   order-free, so replaying a batch after a restart rewrites the same folder
   and never double-applies anything.
-* daily demand - a keyed stateful operator (`applyInPandasWithState`) keeps
-  each ticket's newest (updated_at, partition_date) in the checkpointed state
-  store and emits -1/+1 day deltas only when a ticket is first seen or moves
-  to another day; the daily table sums the deltas.
+* daily demand - each batch compares its newest version per ticket with the
+  ticket's day as of the earlier batches (a narrow change log) and emits
+  -1/+1 day deltas only when a ticket is first seen or moves to another
+  day; the daily table sums the deltas.
 * lookback counts - after each batch the 7-day counts are recomputed only
   for tickets whose (key, 7-day bucket) neighbourhood changed, with context
   read from the current state, and written as that batch's revisions.
@@ -23,11 +23,9 @@ sink is exactly-once together with the query checkpoint.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ticketlens import schema, storage
 from ticketlens.functions.text import fold, or_unknown, trim_code
@@ -99,41 +97,40 @@ _DELTA_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("delta", T.LongType()),
 ])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("updated_at", T.TimestampNTZType()),
-    T.StructField("date", T.DateType()),
-])
-
-
-def _day_moves(key, pdfs, state):
-    """Emit -1 for the old day and +1 for the new day when a newer version arrives."""
-    newest = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        row = pdf.sort_values("updated_at").iloc[-1]
-        if newest is None or row["updated_at"] > newest["updated_at"]:
-            newest = row
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and not newest["updated_at"] > pd.Timestamp(old[0]):
-        return
-    out = []
-    new_day = newest["partition_date"]
-    if old is not None:
-        if old[1] == new_day:
-            state.update((newest["updated_at"].to_pydatetime(), new_day))
-            return
-        out.append((old[1], -1))
-    out.append((new_day, 1))
-    state.update((newest["updated_at"].to_pydatetime(), new_day))
-    yield pd.DataFrame(out, columns=["date", "delta"])
 
 
 def write_day_deltas(batch: DataFrame, batch_id: int, root: str) -> None:
-    batch.groupBy("date").agg(F.sum("delta").alias("delta")).write.mode("overwrite").parquet(
+    """Move changed tickets between days: -1 on the old day, +1 on the new one.
+
+    The batch's newest version per ticket is compared with the ticket's day
+    as of the earlier batches (a narrow change log of ticket_id, updated_at,
+    partition_date, merged on read); only tickets whose newest version is new
+    produce deltas.  Both outputs are keyed by batch id, so a replay rewrites
+    them identically.
+    """
+    spark = batch.sparkSession
+    newest = F.max_by(F.struct("updated_at", "partition_date"), F.col("updated_at"))
+    new = batch.groupBy("ticket_id").agg(newest.alias("n")).select(
+        "ticket_id", F.col("n.updated_at").alias("updated_at"),
+        F.col("n.partition_date").alias("partition_date"))
+    new = storage.cut_lineage(new)
+    if storage.path_exists(spark, f"{root}/days"):
+        log = spark.read.parquet(f"{root}/days").where(F.col("batch") < F.lit(int(batch_id)))
+        prev = log.join(new.select("ticket_id"), "ticket_id", "left_semi").groupBy(
+            "ticket_id").agg(newest.alias("p")).select(
+            "ticket_id", F.col("p.updated_at").alias("old_at"),
+            F.col("p.partition_date").alias("old_day"))
+    else:
+        prev = spark.createDataFrame([], "ticket_id string, old_at timestamp_ntz, old_day date")
+    changed = new.join(prev, "ticket_id", "left").where(
+        F.col("old_at").isNull() | (F.col("updated_at") > F.col("old_at")))
+    moves = changed.select(F.explode(F.array(
+        F.struct(F.col("partition_date").alias("date"), F.lit(1).cast("long").alias("delta")),
+        F.struct(F.col("old_day").alias("date"), F.lit(-1).cast("long").alias("delta")),
+    )).alias("m")).select("m.*").where(F.col("date").isNotNull())
+    moves.groupBy("date").agg(F.sum("delta").alias("delta")).write.mode("overwrite").parquet(
         f"{root}/deltas/batch={batch_id}")
+    new.write.mode("overwrite").parquet(f"{root}/days/batch={batch_id}")
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -150,10 +147,7 @@ def run_daily_demand(spark: SparkSession, source: str, root: str,
                      file_glob: str | None = None):
     stream = ticket_stream(spark, source, max_files_per_trigger, file_glob).select(
         "ticket_id", "updated_at", "partition_date")
-    deltas = stream.groupBy("ticket_id").applyInPandasWithState(
-        _day_moves, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.outputMode("append").foreachBatch(
-        lambda df, bid: write_day_deltas(df, bid, root))
+    writer = stream.writeStream.foreachBatch(lambda df, bid: write_day_deltas(df, bid, root))
     return _run(writer, f"{root}/_checkpoint", available_now)
 
 
