@@ -40,10 +40,11 @@ def split_column(date_col: str, train=TRAIN_PERIOD, test=TEST_PERIOD) -> F.Colum
     )
 
 
-def resolution_labels(clean: DataFrame, days: int = 7, open: str = "drop", train=TRAIN_PERIOD,
-                      test=TEST_PERIOD, keep_open_date: bool = False) -> DataFrame:
-    """resolved = 1 when closed within `days` x 86,400 s of elapsed time.
+def with_labels(clean: DataFrame, days: int = 7, open: str = "drop", train=TRAIN_PERIOD,
+                test=TEST_PERIOD) -> DataFrame:
+    """Clean tickets plus split, duration_s, resolved and delayed.
 
+    resolved = 1 when closed within `days` x 86,400 s of elapsed time.
     open='drop' removes tickets with no closing time; open='late' keeps them
     as delayed with a NULL duration.
     """
@@ -52,15 +53,20 @@ def resolution_labels(clean: DataFrame, days: int = 7, open: str = "drop", train
     src = clean.where(F.col("closed_at").isNotNull()) if open == "drop" else clean
     dur = seconds_between("opened_at", "closed_at")
     resolved = F.coalesce((dur <= F.lit(days * 86400.0)).cast("int"), F.lit(0))
-    out = src.select(
-        "ticket_id",
-        split_column("open_date", train, test).alias("split"),
-        dur.alias("duration_s"),
-        resolved.alias("resolved"),
-        (1 - resolved).alias("delayed"),
-        "open_date",
-    )
-    return out if keep_open_date else out.drop("open_date")
+    return src.withColumns({
+        "split": split_column("open_date", train, test),
+        "duration_s": dur,
+        "resolved": resolved,
+        "delayed": 1 - resolved,
+    })
+
+
+def resolution_labels(clean: DataFrame, days: int = 7, open: str = "drop", train=TRAIN_PERIOD,
+                      test=TEST_PERIOD, keep_open_date: bool = False) -> DataFrame:
+    """One row per labeled ticket: split, duration_s, resolved, delayed."""
+    cols = ["ticket_id", "split", "duration_s", "resolved", "delayed"]
+    out = with_labels(clean, days, open, train, test)
+    return out.select(*cols, "open_date") if keep_open_date else out.select(*cols)
 
 
 def ticket_attributes(clean: DataFrame) -> DataFrame:
@@ -153,9 +159,9 @@ def target_encode_apply(df: DataFrame, mapping: DataFrame, prior: DataFrame) ->
                       F.coalesce("value", "g").alias("value"))
 
 
-def target_encode_oof(train: DataFrame, label: str = "resolved", fold: str = "fold",
-                      m: float = SMOOTHING) -> DataFrame:
-    """Out-of-fold encoding: each row sees only the label sums of the other folds.
+def target_encode_oof_map(train: DataFrame, label: str = "resolved", fold: str = "fold",
+                          m: float = SMOOTHING) -> DataFrame:
+    """(column, level, fold, value): the encoding a row of that fold receives.
 
     One aggregate by (column, level, fold) gives every fold's sums; totals
     minus the row's own fold give the out-of-fold statistics.
@@ -166,23 +172,43 @@ def target_encode_oof(train: DataFrame, label: str = "resolved", fold: str = "fo
         F.sum(label).cast("double").alias("sf"), F.count(F.lit(1)).alias("nf")
     )
     totals = per_fold.groupBy("column", "level").agg(F.sum("sf").alias("s"), F.sum("nf").alias("n"))
-    oof = per_fold.join(totals, ["column", "level"]).crossJoin(F.broadcast(prior)).select(
+    return per_fold.join(totals, ["column", "level"]).crossJoin(F.broadcast(prior)).select(
         "column", "level", fold,
         ((F.col("s") - F.col("sf") + m * F.col("g")) / (F.col("n") - F.col("nf") + m)).alias(
             "value"
         ),
     )
-    lookup = sized_lookup(oof)
+
+
+def target_encode_oof(train: DataFrame, label: str = "resolved", fold: str = "fold",
+                      m: float = SMOOTHING) -> DataFrame:
+    """Out-of-fold encoding in long form: each row sees only the other folds' labels."""
+    lookup = sized_lookup(target_encode_oof_map(train, label, fold, m))
+    long = _long_levels(train, [label, fold])
     return long.join(lookup, ["column", "level", fold], "left").select(
         "ticket_id", "column", "level", "value"
     )
 
 
-def wide_encodings(long: DataFrame, suffix: str = "_encoded") -> DataFrame:
-    """Pivot long encodings back to one column per encoded level."""
-    return long.groupBy("ticket_id").pivot("column", ENCODED).agg(F.first("value")).select(
-        "ticket_id", *[F.col(c).alias(c + suffix) for c in ENCODED]
-    )
+def encode_wide(rows: DataFrame, mapping: DataFrame, prior: DataFrame | None = None,
+                fold: str | None = None, suffix: str = "_encoded") -> DataFrame:
+    """Add `<column>_encoded` for each encoded level column by lookup joins.
+
+    `mapping` is (column, level[, fold], value); it is measured once and
+    broadcast when small, so the rows are never shuffled for the lookups.
+    Levels missing from the mapping get the prior g when one is given.
+    """
+    lookup = sized_lookup(mapping)
+    out = rows
+    keys = [fold] if fold else []
+    for c in ENCODED:
+        part = lookup.where(F.col("column") == c).select(
+            F.col("level").alias(c), *keys, F.col("value").alias(c + suffix))
+        out = out.join(part, [c, *keys], "left")
+    if prior is not None:
+        out = out.crossJoin(F.broadcast(prior)).withColumns(
+            {c + suffix: F.coalesce(F.col(c + suffix), F.col("g")) for c in ENCODED}).drop("g")
+    return out
 
 
 def district_rate_fit(labels: DataFrame, attributes: DataFrame,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketlens import storage
 from ticketlens.operators import calendar, features as fx
+from ticketlens.operators.joins import sized_lookup
 from ticketlens.operators.sampling import assign_folds as _assign_folds
 from ticketlens.operators.sampling import stratified_sample as _stratified_sample
 from ticketlens.operators.windows import lookback_counts as _lookback_counts
@@ -213,66 +214,74 @@ class FeatureSet:
     fitted: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
-    """Labeled, encoded, imputed and scaled matrices for both splits.
+def feature_rows(data: TicketData) -> DataFrame:
+    """Labeled tickets with every per-ticket feature that needs no fitting.
 
-    Training rows get out-of-fold encodings; test rows get encodings fitted on
-    all training rows.  The result is checkpointed into the shared folder so
-    that model fitting starts from a short lineage.
+    One pass over the clean tickets with broadcast lookups of the day-level
+    tables (weather, holiday distance) and the district dimension, so no
+    ticket-level shuffle happens here.
     """
-    ri = ResolutionInputs(data)
-    lab = ri.labeled.select("ticket_id", "split", "resolved", "open_date")
-    cal = data.clean.select("ticket_id", "opened_at", "open_date")
-    cal_cols = calendar.calendar_columns("opened_at")
-    temporal = cal.select(
-        "ticket_id", "open_date",
-        cal_cols["hour"].alias("hour_of_day"),
-        cal_cols["weekday"].alias("day_of_week"),
-        cal_cols["day_of_month"].alias("day_of_month"),
-        cal_cols["month"].alias("month"),
-        cal_cols["quarter"].alias("quarter"),
-        cal_cols["is_weekend"].alias("is_weekend"),
-        cal_cols["is_business_hours"].alias("is_business_hours"),
-    )
-    hol = calendar.holiday_distance(data.clean, data.holiday_dates).select(
+    ri = ResolutionInputs.of(data)
+    w = F.broadcast(data.weather.select(F.col("date").alias("open_date"), *fx.NUMERIC[2:]))
+    hol = F.broadcast(calendar.holiday_distance(data.clean, data.holiday_dates).select(
         "open_date", F.col("is_holiday").cast("int").alias("is_holiday"),
-        "days_since_last_holiday", "days_until_next_holiday",
+        "days_since_last_holiday", "days_until_next_holiday"))
+    dist = F.broadcast(data.districts.select("district_id", *fx.TERRITORIAL))
+    p95 = F.broadcast(fx.training_rain_p95(ri.labels, data.weather))
+    cal = calendar.calendar_columns("opened_at")
+    lab = fx.with_labels(data.clean).where(F.col("split").isNotNull())
+    j = lab.join(w, "open_date", "left").join(hol, "open_date", "left").join(
+        dist, "district_id", "left").crossJoin(p95)
+    unknown = F.lit("unknown")
+    return j.select(
+        "ticket_id", "split", "resolved",
+        cal["hour"].alias("hour_of_day"), cal["weekday"].alias("day_of_week"),
+        cal["day_of_month"].alias("day_of_month"), cal["month"].alias("month"),
+        cal["quarter"].alias("quarter"), cal["is_weekend"].alias("is_weekend"), "is_holiday",
+        cal["is_business_hours"].alias("is_business_hours"), "days_since_last_holiday",
+        "days_until_next_holiday",
+        *fx.NUMERIC[2:],
+        F.coalesce(F.col("precipitation_sum") > F.col("p95"), F.lit(False)).cast("int").alias(
+            "is_extreme_rain"),
+        F.coalesce(F.col("temp_max") > F.lit(35.0), F.lit(False)).cast("int").alias(
+            "is_extreme_heat"),
+        "latitude", "longitude", F.col("latitude").isNull().cast("int").alias("coords_missing"),
+        F.coalesce(F.col("category").contains("reclam"), F.lit(False)).cast("int").alias(
+            "is_complaint"),
+        *[F.coalesce(c, unknown).alias(c) for c in fx.ENCODED],
+        F.hour("opened_at").alias("hour"), F.col("planning_area").alias("raw_planning_area"),
     )
-    temporal = temporal.join(F.broadcast(hol), "open_date", "left").drop("open_date")
 
-    # Encodings: out-of-fold on training rows, full-training map on test rows.
-    mapping, prior = ri.encoder
-    train_enc = fx.target_encode_oof(ri.folds.join(ri.levels, "ticket_id"))
-    test_rows = lab.where(F.col("split") == "test").select("ticket_id").join(ri.levels, "ticket_id")
-    test_enc = fx.target_encode_apply(test_rows, mapping, prior)
-    enc = fx.wide_encodings(train_enc.unionByName(test_enc))
 
-    rates, rate_prior = ri.district_rates
-    dist_rate = fx.district_rate_apply(
-        lab.select("ticket_id").join(ri.attributes.select("ticket_id", "district_id"),
-                                     "ticket_id"),
-        rates, rate_prior,
-    ).select("ticket_id", F.col("rate").alias("district_resolution_rate"))
+def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
+    """Labeled, encoded, imputed and scaled matrices for both splits.
 
+    Training rows get out-of-fold encodings; test rows get encodings fitted on
+    all training rows.  Encoding and rate maps are lookup joins against small
+    fitted tables; the only ticket-level shuffles are the fold ranking and the
+    7-day load counts.  The result is checkpointed into the shared folder so
+    that model fitting starts from a short lineage.
+    """
+    rows = feature_rows(data)
+    train = _assign_folds(rows.where(F.col("split") == "train"), k=5, seed=42,
+                          stratify="resolved")
+    test = rows.where(F.col("split") == "test")
+    mapping, prior = fx.target_encode_fit(train)
+    oof = fx.target_encode_oof_map(train)
+    train_enc = fx.encode_wide(train, oof, fold="fold").drop("fold")
+    test_enc = fx.encode_wide(test, mapping.select("column", "level", "value"), prior=prior)
+    m = train_enc.unionByName(test_enc)
+
+    rates = train.groupBy("district_id").agg(F.avg("resolved").alias("rate"))
+    rate_prior = train.agg(F.avg("resolved").alias("g"))
+    rate_lookup = sized_lookup(rates.select("district_id",
+                                            F.col("rate").alias("district_resolution_rate")))
+    m = m.join(rate_lookup, "district_id", "left").crossJoin(F.broadcast(rate_prior))
+    m = m.withColumn("district_resolution_rate",
+                     F.coalesce("district_resolution_rate", "g")).drop("g")
     load = _lookback_counts(data.clean, {"district_count_7d": "district_id",
                                          "type_count_7d": "type"})
-    raw_ctx = data.clean.select(
-        "ticket_id", F.hour("opened_at").alias("hour"),
-        F.coalesce("district_id", F.lit("unknown")).alias("district_id"),
-        F.coalesce("type", F.lit("unknown")).alias("type"),
-    ).join(F.broadcast(data.districts.select("district_id", "planning_area")), "district_id", "left")
-
-    m = (
-        lab.drop("open_date")
-        .join(temporal, "ticket_id")
-        .join(ri.weather, "ticket_id")
-        .join(ri.attributes.select("ticket_id", "latitude", "longitude", "coords_missing",
-                                   "is_complaint"), "ticket_id")
-        .join(enc, "ticket_id")
-        .join(dist_rate, "ticket_id")
-        .join(load, "ticket_id")
-        .join(raw_ctx, "ticket_id")
-    )
+    m = m.join(load, "ticket_id").withColumn("planning_area", F.col("raw_planning_area"))
 
     # The joined matrix feeds four fits and the final projection: materialize it once.
     if checkpoint:

@@ -9,6 +9,7 @@ session; SHAP values are computed on the executors from the saved ensemble.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -81,6 +82,9 @@ def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    in_parallel(spark, {p: (lambda p=p: _fitted(spark, data_dir, f"boosted_{p}",
+                                                _boosted(spark, data_dir, p)))
+                        for p in models.BOOSTED_PRESETS})
     parts = []
     for preset in models.BOOSTED_PRESETS:
         p = _predictions(spark, data_dir, f"boosted_{preset}", _boosted(spark, data_dir, preset))
@@ -98,17 +102,30 @@ def _folds(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     return train.join(folds.select("ticket_id", "fold"), "ticket_id")
 
 
+def in_parallel(spark: SparkSession, tasks: dict):
+    """Run independent fits as concurrent Spark jobs (as CrossValidator's
+    `parallelism` does); each fit is a chain of small jobs, so running them
+    side by side keeps the executors busy."""
+    width = max(1, min(len(tasks), spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=width) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def cv_auc(train: DataFrame, features: list[str], k: int, fit) -> DataFrame:
     """fold, n_train, n_valid, auc per fold and the mean AUC."""
     spark = train.sparkSession
-    rows = []
-    for f in range(k):
+
+    def one_fold(f: int):
         tr = train.where(F.col("fold") != f)
         va = train.where(F.col("fold") == f).withColumn("y_true", F.col("resolved").cast("int"))
         model = fit(tr)
         pred = models.predict_proba(model, va, features, keep=["y_true"])
         auc = metrics.roc_auc(pred).collect()[0]["auc"]
-        rows.append((f, tr.count(), va.count(), float(auc) if auc is not None else None))
+        return (f, tr.count(), va.count(), float(auc) if auc is not None else None)
+
+    done = in_parallel(spark, {f: (lambda f=f: one_fold(f)) for f in range(k)})
+    rows = [done[f] for f in range(k)]
     df = spark.createDataFrame(rows, "fold int, n_train bigint, n_valid bigint, auc double")
     mean = df.agg(F.avg("auc").alias("mean_auc"))
     return df.crossJoin(mean)
@@ -131,15 +148,20 @@ def tune_boosted(spark: SparkSession, data_dir: str, trials: int = 50, k: int =
     """
     fs = feature_set(spark, data_dir)
     train = storage.cut_lineage(_folds(spark, data_dir, k))
+    def trial(params: dict):
+        n_trees = params.pop("maxIter")
+        res = cv_auc(train, fs.feature_columns, k, lambda tr: models.boosted_classifier(
+            tr, fs.feature_columns, "deep", trees=n_trees, **params))
+        return n_trees, params, res.select("mean_auc").first()[0]
+
+    grid = models.random_param_maps(trials, seed, trees)
+    done = in_parallel(spark, {i: (lambda p=p: trial(dict(p))) for i, p in enumerate(grid)})
     rows = []
-    for i, params in enumerate(models.random_param_maps(trials, seed, trees)):
-        trees = params.pop("maxIter")
-        res = cv_auc(train, fs.feature_columns, k, lambda tr, p=params, t=trees:
-                     models.boosted_classifier(tr, fs.feature_columns, "deep", trees=t, **p))
-        mean_auc = res.select("mean_auc").first()[0]
-        rows.append((i, trees, params["maxDepth"], params["stepSize"], params["subsamplingRate"],
-                     float(params["featureSubsetStrategy"]), params["minInstancesPerNode"],
-                     params["minInfoGain"], mean_auc))
+    for i in range(len(grid)):
+        n_trees, params, mean_auc = done[i]
+        rows.append((i, n_trees, params["maxDepth"], params["stepSize"],
+                     params["subsamplingRate"], float(params["featureSubsetStrategy"]),
+                     params["minInstancesPerNode"], params["minInfoGain"], mean_auc))
     best = max(rows, key=lambda r: (r[-1] if r[-1] is not None else -1.0, -r[0]))
     _, trees, depth, step, sub, feat, mleaf, gain, _ = best
     _fitted(spark, data_dir, "boosted_tuned", lambda: models.boosted_classifier(
@@ -192,11 +214,12 @@ def train_resolution_models(spark: SparkSession, data_dir: str) -> DataFrame:
             minInfoGain=tuned.getMinInfoGain()),
     }
     root = model_store(spark, data_dir)
-    fitted, preds = {}, []
-    for name, fit in candidates.items():
-        fitted[name] = fit(fit_part)
-        fitted[name].write().overwrite().save(f"{root}/selection/{name}")
-        preds.append(models.predict_proba(fitted[name], select_part, feats, keep=["y_true"])
+    fitted = in_parallel(spark, {name: (lambda fit=fit: fit(fit_part))
+                                 for name, fit in candidates.items()})
+    preds = []
+    for name, model in fitted.items():
+        model.write().overwrite().save(f"{root}/selection/{name}")
+        preds.append(models.predict_proba(model, select_part, feats, keep=["y_true"])
                      .withColumn("model", F.lit(name)))
     sel = preds[0]
     for p in preds[1:]:
