@@ -115,66 +115,50 @@ def _unwound_sum(path, i):
         tmp = n * (d + 1) / ((j + 1) * safe_one)
         t_nz = total + tmp
         n = np.where(nz, w[j] - tmp * zero * (d - j) / (d + 1), n)
-        t_z = total + (w[j] / zero) * (d + 1) / (d - j) if zero != 0 else total
+        safe_zero = np.where(zero != 0, zero, 1.0)
+        t_z = np.where(zero != 0, total + (w[j] / safe_zero) * (d + 1) / (d - j), total)
         total = np.where(nz, t_nz, t_z)
     return total
 
 
-class LeafRule:
-    """One leaf: its value, the distinct split features on its path, the
-    conditions a row must meet on each, and the attribution table.
+def _leaf_tables(zeros: np.ndarray) -> np.ndarray:
+    """Attribution tables of L leaves that share a path length m.
 
-    A repeated feature on the path acts as one path element whose zero
+    zeros: (L, m) zero fractions.  Returns (L, 2^m, m): for each leaf, each
+    follow pattern of its m path features and each feature, the unwound path
+    weight times (one - zero).  All leaves are computed together; EXTEND and
+    the unwound sums broadcast over (leaf, pattern).
+    """
+    n_leaves, m = zeros.shape
+    patterns = ((np.arange(2 ** m)[:, None] >> np.arange(m)[None, :]) & 1).astype(float)
+    path = {"f": [], "z": [], "o": [], "w": []}
+    _extend(path, 1.0, np.ones((1, 2 ** m)), -1)
+    for k in range(m):
+        _extend(path, zeros[:, k:k + 1], patterns[None, :, k], k)
+    tables = np.zeros((n_leaves, 2 ** m, m))
+    for k in range(m):
+        s = _unwound_sum(path, k + 1)
+        tables[:, :, k] = np.broadcast_to(s, (n_leaves, 2 ** m)) * (
+            patterns[None, :, k] - zeros[:, k:k + 1])
+    return tables
+
+
+def leaf_rules(tree: Tree) -> list[tuple]:
+    """Compiled rules of every leaf: (features, conditions, table).
+
+    A repeated feature on a path acts as one path element whose zero
     fraction is the product of its cover ratios and whose one fraction is 1
-    only when the row meets all of its conditions.  The leaf's contribution
-    to each of its m features therefore depends only on which of the m
-    features the row "follows": 2^m patterns, tabulated once per leaf.
+    only when the row meets all of its conditions.  A leaf's contribution to
+    each of its m features therefore depends only on which of them the row
+    follows: 2^m patterns, tabulated once per leaf.
     """
-
-    def __init__(self, value: float, features: list[int], conditions: list[list[tuple]],
-                 zeros: list[float]):
-        self.value = value
-        self.features = np.asarray(features, dtype=np.int64)
-        self.conditions = conditions
-        m = len(features)
-        patterns = ((np.arange(2 ** m)[:, None] >> np.arange(m)[None, :]) & 1).astype(float)
-        path = {"f": [], "z": [], "o": [], "w": []}
-        _extend(path, 1.0, np.ones(2 ** m), -1)
-        for k in range(m):
-            _extend(path, zeros[k], patterns[:, k], features[k])
-        table = np.zeros((2 ** m, m))
-        for k in range(m):
-            table[:, k] = _unwound_sum(path, k + 1) * (patterns[:, k] - zeros[k])
-        self.table = value * table
-
-    def pattern(self, x: np.ndarray) -> np.ndarray:
-        return _pattern(self.conditions, x)
-
-    def compiled(self) -> tuple:
-        """Plain-data form (arrays and tuples) for shipping to executors."""
-        return (self.features, [list(c) for c in self.conditions], self.table)
-
-
-def _pattern(conditions, x: np.ndarray) -> np.ndarray:
-    """Bit k is set when the row meets every condition on the leaf's k-th feature."""
-    bits = np.zeros(x.shape[0], dtype=np.int64)
-    for k, conds in enumerate(conditions):
-        ok = np.ones(x.shape[0], dtype=bool)
-        for feat, thr, left in conds:
-            ok &= (x[:, feat] <= thr) if left else (x[:, feat] > thr)
-        bits |= ok.astype(np.int64) << k
-    return bits
-
-
-def leaf_rules(tree: Tree) -> list[LeafRule]:
-    """Walk every root-to-leaf path and tabulate its leaf."""
-    rules = []
+    leaves = []
 
     def walk(j, conds: dict, zeros: dict):
         if tree.is_leaf(j):
             feats = list(conds)
-            rules.append(LeafRule(float(tree.value[j]), feats, [conds[f] for f in feats],
-                                  [zeros[f] for f in feats]))
+            leaves.append((float(tree.value[j]), feats, [conds[f] for f in feats],
+                           [zeros[f] for f in feats]))
             return
         f, thr = int(tree.feature[j]), float(tree.threshold[j])
         for child, left in ((int(tree.left[j]), True), (int(tree.right[j]), False)):
@@ -185,9 +169,30 @@ def leaf_rules(tree: Tree) -> list[LeafRule]:
             walk(child, c2, z2)
 
     walk(0, {}, {})
+    rules = []
+    by_len: dict[int, list] = {}
+    for leaf in leaves:
+        by_len.setdefault(len(leaf[1]), []).append(leaf)
+    for m, group in by_len.items():
+        if m == 0:
+            continue
+        tables = _leaf_tables(np.array([g[3] for g in group], dtype=float))
+        for (value, feats, conds, _), table in zip(group, tables):
+            rules.append((np.asarray(feats, dtype=np.int64), conds, value * table))
     return rules
 
 
+def _pattern(conditions, x: np.ndarray) -> np.ndarray:
+    """Bit k is set when the row meets every condition on the leaf's k-th feature."""
+    bits = np.zeros(x.shape[0], dtype=np.int64)
+    for k, conds in enumerate(conditions):
+        ok = np.ones(x.shape[0], dtype=bool)
+        for feat, thr, left in conds:
+            ok &= (x[:, feat] <= thr) if left else (x[:, feat] > thr)
+        bits |= ok.astype(np.int64) << k
+    return bits
+
+
 def tree_shap(tree: Tree, x: np.ndarray, n_features: int,
               rules: list[tuple] | None = None) -> np.ndarray:
     """Path-dependent SHAP values (rows x features) of one tree's output.
@@ -195,7 +200,7 @@ def tree_shap(tree: Tree, x: np.ndarray, n_features: int,
     `rules` are the tree's compiled leaf tables (computed when omitted).
     """
     if rules is None:
-        rules = [r.compiled() for r in leaf_rules(tree)]
+        rules = leaf_rules(tree)
     phi = np.zeros((x.shape[0], n_features))
     for features, conditions, table in rules:
         if features.size:
@@ -224,7 +229,7 @@ def shap_values(df: DataFrame, trees: list[Tree], weights: list[float], features
     spark = df.sparkSession
     # Leaf tables are computed once here; their size is bounded by the model
     # (trees x leaves x 2^depth), not by the data.
-    compiled = [[r.compiled() for r in leaf_rules(t)] for t in trees]
+    compiled = [leaf_rules(t) for t in trees]
     arrays = [(t.left, t.right, t.feature, t.threshold, t.value, t.cover) for t in trees]
     payload = spark.sparkContext.broadcast((arrays, compiled, list(weights), list(features),
                                             scale))
