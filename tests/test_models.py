@@ -1,4 +1,4 @@
-"""Model operators on small tables built here."""
+"""Model operators on small tables built here from seeded random numbers (made up)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Hand-worked cases for the operators, on small tables built here."""
+"""Hand-worked cases for the operators, on small tables built here (all rows made up)."""
 
 from __future__ import annotations
 
