@@ -235,3 +235,24 @@ def test_top_k_by_bins_matches_sorting_with_ties(spark):
             ordered = sorted([r for r in rows if r[2] == g], key=lambda r: (-r[1], r[0]))
             want |= {(g, r[0]) for r in ordered[:k]}
         assert got == want, k
+
+
+def test_exact_percentiles_match_interpolated_order_statistics(spark):
+    import numpy as np
+
+    from ticketlens.operators.ranking import exact_percentiles
+
+    rng = np.random.default_rng(4)
+    vals = np.round(rng.exponential(size=3000), 2)  # many ties
+    rows = [(int(i % 3), float(v)) for i, v in enumerate(vals)] + [(1, None)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    probs = [0.0, 0.1, 0.5, 0.8, 0.95, 1.0]
+    for accuracy in (10_000, 50, 200):  # small accuracies bracket a slice of each group
+        got = {(r.g, r.p): r.value
+               for r in exact_percentiles(df, "x", probs, ["g"], accuracy).collect()}
+        for g in range(3):
+            xs = vals[np.arange(len(vals)) % 3 == g]
+            for p in probs:
+                assert got[(g, p)] == APPROX(float(np.quantile(xs, p)), abs=1e-9)
+    one = exact_percentiles(df.where("g = 0"), "x", [0.5]).first().value
+    assert one == APPROX(float(np.quantile(vals[np.arange(len(vals)) % 3 == 0], 0.5)))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.operators.ranking import exact_percentiles
 from ticketlens.schema import WEATHER_VARIABLES
 
 DAY_TYPES = ["normal", "extreme", "holiday", "extreme_holiday"]
@@ -77,14 +78,17 @@ def describe_columns(df: DataFrame, cols: list[str], name: str = "variable") ->
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
         [], list(cols), name, "value")
-    return long.groupBy(name).agg(
+    stats = long.groupBy(name).agg(
         F.avg("value").alias("mean"),
-        F.median("value").alias("median"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         (F.count_if(F.col("value").isNull()) / F.count(F.lit(1))).alias("missing_share"),
     )
+    med = exact_percentiles(long, "value", [0.5], [name]).select(
+        name, F.col("value").alias("median"))
+    return stats.join(med, name, "left").select(name, "mean", "median", "std", "min", "max",
+                                                "missing_share")
 
 
 def weather_summary(weather_days: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.text import or_unknown
 from ticketlens.functions.time import seconds_between
 from ticketlens.operators.joins import sized_lookup
+from ticketlens.operators.ranking import exact_percentiles
 from ticketlens.schema import WEATHER_VARIABLES
 
 TRAIN_PERIOD = ("2023-01-01", "2023-12-31")
@@ -251,9 +252,16 @@ def add_missing_flags(df: DataFrame, flagged_columns: list[str]) -> DataFrame:
 
 
 def median_fit(df: DataFrame, cols=NUMERIC, split: str = "split") -> DataFrame:
-    """One row: the exact training median of every column (gaps or not)."""
+    """One row: the exact training median of every column (gaps or not).
+
+    Medians come from the distributed exact percentile (sketch bracket, then
+    exact ranks inside it), so no column's values are gathered in one task.
+    """
     train = df.where(F.col(split) == "train")
-    return train.agg(*[F.median(c).alias(c) for c in cols])
+    long = train.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
+        [], list(cols), "column", "x")
+    med = exact_percentiles(long, "x", [0.5], ["column"])
+    return med.agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in cols])
 
 
 def median_apply(df: DataFrame, medians: DataFrame, cols=NUMERIC) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.hashing import uniform_hash
 from ticketlens.operators.demand import histogram
-from ticketlens.operators.ranking import ordered_scan, top_k_by_bins
+from ticketlens.operators.ranking import exact_percentiles, ordered_scan, top_k_by_bins
 
 DEFAULT_WEIGHTS = {"w_delay": 0.40, "w_urgency": 0.20, "w_equity": 0.25, "w_context": 0.15}
 COMPONENTS = {"w_delay": "p_delay", "w_urgency": "urgency", "w_equity": "equity",
@@ -237,8 +237,10 @@ def score_distribution(components: DataFrame, scores: DataFrame, scored: DataFra
         )).alias("s")
     ).select("s.series", "s.x")
     h = histogram(series, "x", bins, by="series")
-    med = series.groupBy("series").agg(F.median("x").alias("series_median"))
-    p80 = scores.agg(F.percentile("priority_score", 0.8).alias("score_p80"))
+    med = exact_percentiles(series, "x", [0.5], ["series"]).select(
+        "series", F.col("value").alias("series_median"))
+    p80 = exact_percentiles(scores, "priority_score", [0.8]).select(
+        F.col("value").alias("score_p80"))
     return h.join(med, "series").crossJoin(F.broadcast(p80)).select(
         "series", "bin", "bin_low", "bin_high", "n", "series_median", "score_p80")
 

@@ -141,3 +141,63 @@ def top_k_by_bins(df: DataFrame, key: str, order: list[str], k: int, group: list
     edge = ordered_scan(edge, order, group=group, rank_col="_r").where(
         F.col("_r") <= F.col("_need")).drop("_r")
     return whole.unionByName(edge).drop("_bin", "_cut", "_need")
+
+
+_SKETCH_ACCURACY = 10_000
+
+
+def exact_percentiles(df: DataFrame, value: str, probs: list[float],
+                      group: list[str] | None = None,
+                      accuracy: int = _SKETCH_ACCURACY) -> DataFrame:
+    """Exact percentiles with linear interpolation, without gathering a group.
+
+    Spark's exact `percentile` buffers every value of a group in one task.
+    Here a quantile sketch (rank error at most n / accuracy) first brackets
+    the two order statistics each percentile needs; rows below the bracket
+    are only counted, and only the rows inside it (about 6 n / accuracy per
+    percentile, or the whole group when it holds at most 2 x accuracy rows)
+    are ranked exactly.  Returns (group..., p, value); NULL values
+    are ignored, and a group with no value gives no row.
+    """
+    group = list(group or [])
+    v = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    margin = 3.0 / accuracy
+    edges = sorted({min(1.0, max(0.0, p + s * margin)) for p in probs for s in (-1, 1)})
+    sketch = v.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", edges, accuracy).alias("_edges"))
+    rows = []
+    for p in probs:
+        lo_i = edges.index(min(1.0, max(0.0, p - margin)))
+        hi_i = edges.index(min(1.0, max(0.0, p + margin)))
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        # Small groups (up to twice the sketch accuracy) are ranked whole; for
+        # larger ones the sketch's rank error leaves the bracket wide enough.
+        small = F.col("_n") <= 2 * accuracy
+        rows.append(sketch.select(
+            *group, F.lit(float(p)).alias("p"),
+            F.when(small, F.lit(float("-inf"))).otherwise(F.element_at("_edges", lo_i + 1))
+            .alias("_lo"),
+            F.when(small, F.lit(float("inf"))).otherwise(F.element_at("_edges", hi_i + 1))
+            .alias("_hi"),
+            F.floor(pos).cast("long").alias("_k1"),
+            F.ceil(pos).cast("long").alias("_k2"), (pos - F.floor(pos)).alias("_frac")))
+    brackets = rows[0]
+    for r in rows[1:]:
+        brackets = brackets.unionByName(r)
+    # One row per (group, percentile).
+    joined = v.join(F.broadcast(brackets), group) if group else v.crossJoin(
+        F.broadcast(brackets))
+    below = joined.groupBy(*group, "p").agg(
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    w = Window.partitionBy(*group, "p").orderBy("_v")
+    ranked = inside.withColumn("_r", F.row_number().over(w) - 1).join(below, [*group, "p"])
+    ranked = ranked.withColumn("_rank", F.col("_r") + F.col("_below"))
+    picked = ranked.where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
+    out = picked.groupBy(*group, "p").agg(
+        F.max(F.when(F.col("_rank") == F.col("_k1"), F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("_rank") == F.col("_k2"), F.col("_v"))).alias("_b"),
+        F.first("_frac").alias("_frac"))
+    return out.select(*group, "p", (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac"))
+                      .alias("value"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.time import seconds_between
 from ticketlens.operators.demand import describe_columns
+from ticketlens.operators.ranking import exact_percentiles
 from ticketlens.plans.inputs import TicketData, with_inputs
 
 
@@ -35,16 +36,20 @@ def open_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def agency_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agency and opening month: closed tickets, exact median and p90 hours to close."""
     clean = TicketData.of(spark, data_dir).clean.where(F.col("closed_at").isNotNull())
-    hours = seconds_between("opened_at", "closed_at") / 3600.0
-    return clean.groupBy(
+    t = clean.select(
         F.coalesce("agency", F.lit("unknown")).alias("agency"),
         F.trunc("open_date", "month").alias("month"),
-    ).agg(
-        F.count(F.lit(1)).alias("n_closed"),
-        F.median(hours).alias("median_hours"),
-        F.percentile(hours, 0.9).alias("p90_hours"),
-        F.avg((hours <= 7 * 24).cast("int")).alias("resolved_rate"),
+        (seconds_between("opened_at", "closed_at") / 3600.0).alias("hours"),
     )
+    keys = ["agency", "month"]
+    counts = t.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_closed"),
+        F.avg((F.col("hours") <= 7 * 24).cast("int")).alias("resolved_rate"))
+    q = exact_percentiles(t, "hours", [0.5, 0.9], keys).groupBy(*keys).agg(
+        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median_hours"),
+        F.max(F.when(F.col("p") == 0.9, F.col("value"))).alias("p90_hours"))
+    return counts.join(q, keys).select(*keys, "n_closed", "median_hours", "p90_hours",
+                                       "resolved_rate")
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

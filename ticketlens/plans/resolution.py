@@ -262,9 +262,11 @@ def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
     7-day load counts.  The result is checkpointed into the shared folder so
     that model fitting starts from a short lineage.
     """
-    rows = feature_rows(data)
-    train = _assign_folds(rows.where(F.col("split") == "train"), k=5, seed=42,
-                          stratify="resolved")
+    keep = storage.cut_lineage if checkpoint else (lambda df: df)
+    # Both are read by several fits and lookups below: materialize them once.
+    rows = keep(feature_rows(data))
+    train = keep(_assign_folds(rows.where(F.col("split") == "train"), k=5, seed=42,
+                               stratify="resolved"))
     test = rows.where(F.col("split") == "test")
     mapping, prior = fx.target_encode_fit(train)
     oof = fx.target_encode_oof_map(train)
@@ -284,8 +286,7 @@ def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
     m = m.join(load, "ticket_id").withColumn("planning_area", F.col("raw_planning_area"))
 
     # The joined matrix feeds four fits and the final projection: materialize it once.
-    if checkpoint:
-        m = storage.cut_lineage(m)
+    m = keep(m)
     flags = fx.missing_flags_fit(m)
     flagged = [r["column"] for r in flags.where("flagged").select("column").collect()]
     m = fx.add_missing_flags(m, flagged)
@@ -296,9 +297,7 @@ def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
     m = m.withColumns({c: F.col(c).cast("double") for c in feature_columns})
     scaler = fx.scaler_fit(m, to_scale)
     m = fx.scaler_apply(m, scaler, to_scale)
-    m = m.select("ticket_id", "split", "resolved", *feature_columns, *CONTEXT)
-    if checkpoint:
-        m = storage.cut_lineage(m)
+    m = keep(m.select("ticket_id", "split", "resolved", *feature_columns, *CONTEXT))
     report = fx.check_complete(m, feature_columns)
     fx.assert_complete(report)
     return FeatureSet(
