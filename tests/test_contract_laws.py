@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ticketlens.plans import prioritization as pq
@@ -71,3 +72,22 @@ def test_spatial_clusters_partition_the_points(spark, sf001):
     d = ((z[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
     wss_nearest = d.min(axis=1).sum()
     assert summary["wss"].sum() <= wss_nearest * 1.0000001 + 1e-9
+
+
+def test_weight_sensitivity_matches_brute_force(spark, sf0001):
+    from ticketlens.operators import priority as pr
+
+    scored = pq.scored_tickets(spark, sf0001)
+    comps = pr.priority_components(scored).toPandas().merge(
+        scored.select("ticket_id", "y_true").toPandas(), on="ticket_id")
+    got = {(r.weight, r.v): r.recall for r in pq.weight_sensitivity(spark, sf0001).collect()}
+    k = pr.queue_size(len(comps), 0.20)
+    delayed = (comps["y_true"] == 0).sum()
+    for sc in pr.sensitivity_scenarios():
+        raw = sum(sc[w] * comps[c] for w, c in pr.COMPONENTS.items())
+        lo, hi = raw.min(), raw.max()
+        score = (raw - lo) / (hi - lo) if hi > lo else raw * 0.0
+        order = comps.assign(s=-score.round(9)).sort_values(["s", "ticket_id"])
+        picked = order.head(k)
+        want = (picked["y_true"] == 0).sum() / delayed
+        assert got[(sc["weight"], sc["v"])] == pytest.approx(want, abs=1e-12)

@@ -193,19 +193,26 @@ def weight_sensitivity(components: DataFrame, scored: DataFrame, budget: float =
     spark = components.sparkSession
     rows = sensitivity_scenarios(grid)
     names = list(DEFAULT_WEIGHTS)
-    scen = spark.createDataFrame(
-        [(r["weight"], r["v"], *[float(r[n]) for n in names]) for r in rows],
-        "weight string, v double, " + ", ".join(f"{n} double" for n in names),
-    )
     n = components.count()
     k = queue_size(n, budget)
     base = components.join(scored.select("ticket_id", "y_true"), "ticket_id")
+    # Each scenario's min and max raw score in one pass over the tickets: one
+    # pair of aggregates per scenario, no fan-out needed.
+    exprs = []
+    for i, r in enumerate(rows):
+        raw_i = sum(F.lit(float(r[n_])) * F.col(c) for n_, c in COMPONENTS.items())
+        exprs += [F.min(raw_i).alias(f"lo{i}"), F.max(raw_i).alias(f"hi{i}")]
+    b = base.agg(*exprs).first()
+    scen = spark.createDataFrame(
+        [(r["weight"], r["v"], *[float(r[n]) for n in names], b[f"lo{i}"], b[f"hi{i}"])
+         for i, r in enumerate(rows)],
+        "weight string, v double, " + ", ".join(f"{n} double" for n in names)
+        + ", _lo double, _hi double",
+    )
     # Scenario table: one row per scenario (52), shipped to every task.
     fan = base.crossJoin(F.broadcast(scen))
     raw = sum(F.col(n_) * F.col(c) for n_, c in COMPONENTS.items())
     fan = fan.withColumn("raw", raw)
-    bounds = fan.groupBy("weight", "v").agg(F.min("raw").alias("_lo"), F.max("raw").alias("_hi"))
-    fan = fan.join(F.broadcast(bounds), ["weight", "v"])
     fan = fan.withColumn("priority_score", F.when(F.col("_hi") == F.col("_lo"), F.lit(0.0))
                          .otherwise((F.col("raw") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))))
     keyed = fan.select("weight", "v", "ticket_id", "y_true",
