@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.hashing import uniform_hash
-from ticketlens.operators.ranking import ordered_scan
+from ticketlens.operators.ranking import ordered_scan, top_k_by_bins
 
 
 def sample_n(df: DataFrame, n: int, seed: int = 42, key: str = "ticket_id") -> DataFrame:
-    """Exactly min(n, N) distinct rows, every row equally likely, fixed by seed."""
+    """Exactly min(n, N) distinct rows, every row equally likely, fixed by seed.
+
+    The n rows with the smallest hash draw are taken from a histogram of the
+    draws; only the rows of the bin holding the n-th draw are ranked.
+    """
     cols = df.columns
     keyed = df.withColumn("_u", uniform_hash(seed, key))
-    ranked = ordered_scan(keyed, ["_u", key], rank_col="_r")
-    return ranked.where(F.col("_r") <= n).select(*cols)
+    return top_k_by_bins(keyed, "_u", ["_u", key], n, []).select(*cols)
 
 
 def stratum_quotas(counts: list[tuple], m: int) -> dict:
