@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.hashing import uniform_hash
+from ticketlens.storage import cut_lineage
 from ticketlens.operators.demand import histogram
 from ticketlens.operators.ranking import exact_percentiles, ordered_scan, top_k_by_bins
 
@@ -195,7 +196,8 @@ def weight_sensitivity(components: DataFrame, scored: DataFrame, budget: float =
     names = list(DEFAULT_WEIGHTS)
     n = components.count()
     k = queue_size(n, budget)
-    base = components.join(scored.select("ticket_id", "y_true"), "ticket_id")
+    # Narrow per-ticket table read by every pass below: materialize it once.
+    base = cut_lineage(components.join(scored.select("ticket_id", "y_true"), "ticket_id"))
     # Each scenario's min and max raw score in one pass over the tickets: one
     # pair of aggregates per scenario, no fan-out needed.
     exprs = []

@@ -83,7 +83,16 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _components(scored: DataFrame) -> DataFrame:
-    return priority.priority_components(scored)
+    """Score components of a scored table, materialized for the passes that follow."""
+    return storage.cut_lineage(priority.priority_components(scored))
+
+
+def shared_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of the folder's scored tickets, built once per session."""
+    ri = ResolutionInputs.of(TicketData.of(spark, data_dir))
+    if "components" not in ri.data.derived:
+        ri.data.derived["components"] = _components(ri.scored)
+    return ri.data.derived["components"]
 
 
 def priority_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,17 +109,17 @@ def equity_from_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priority_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return priority.priority_score(_components(scored_tickets(spark, data_dir)))
+    return priority.priority_score(shared_components(spark, data_dir))
 
 
 def priority_queue(spark: SparkSession, data_dir: str, budget: float = 0.20) -> DataFrame:
-    scores = priority.priority_score(_components(scored_tickets(spark, data_dir)))
+    scores = priority.priority_score(shared_components(spark, data_dir))
     return priority.priority_queue(scores, budget)
 
 
 def budget_metrics(spark: SparkSession, data_dir: str, budget: float = 0.20) -> DataFrame:
     scored = scored_tickets(spark, data_dir)
-    scores = priority.priority_score(_components(scored))
+    scores = priority.priority_score(shared_components(spark, data_dir))
     return priority.budget_metrics(priority.priority_queue(scores, budget), scored)
 
 
@@ -127,7 +136,8 @@ def _selection(scored: DataFrame, budget: float, draws: int, seed: int) -> DataF
 def territorial_coverage(spark: SparkSession, data_dir: str, budget: float = 0.20,
                          draws: int = 100, seed: int = 42) -> DataFrame:
     scored = scored_tickets(spark, data_dir)
-    queue = priority.priority_queue(priority.priority_score(_components(scored)), budget)
+    queue = priority.priority_queue(
+        priority.priority_score(shared_components(spark, data_dir)), budget)
     return priority.territorial_coverage(scored, queue, _selection(scored, budget, draws, seed),
                                          draws)
 
@@ -135,7 +145,8 @@ def territorial_coverage(spark: SparkSession, data_dir: str, budget: float = 0.2
 def strategy_comparison(spark: SparkSession, data_dir: str, budget: float = 0.20,
                         draws: int = 100, seed: int = 42) -> DataFrame:
     scored = scored_tickets(spark, data_dir)
-    queue = priority.priority_queue(priority.priority_score(_components(scored)), budget)
+    queue = priority.priority_queue(
+        priority.priority_score(shared_components(spark, data_dir)), budget)
     queue = queue.persist(StorageLevel.MEMORY_AND_DISK)
     sel = _selection(scored, budget, draws, seed)
     return priority.strategy_comparison(
@@ -147,18 +158,19 @@ def strategy_comparison(spark: SparkSession, data_dir: str, budget: float = 0.20
 
 def weight_sensitivity(spark: SparkSession, data_dir: str, budget: float = 0.20) -> DataFrame:
     scored = scored_tickets(spark, data_dir)
-    return priority.weight_sensitivity(_components(scored), scored, budget)
+    return priority.weight_sensitivity(shared_components(spark, data_dir), scored, budget)
 
 
 def score_distribution(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     scored = scored_tickets(spark, data_dir)
-    comps = _components(scored)
+    comps = shared_components(spark, data_dir)
     return priority.score_distribution(comps, priority.priority_score(comps), scored, bins)
 
 
 def gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_tickets(spark, data_dir)
-    return priority.gain_curve(priority.priority_score(_components(scored)), scored)
+    return priority.gain_curve(priority.priority_score(shared_components(spark, data_dir)),
+                               scored)
 
 
 class MisalignedPredictions(ValueError):
