@@ -111,12 +111,14 @@ def top_k_by_bins(df: DataFrame, key: str, order: list[str], k: int, group: list
     `key` is a numeric column in `key_range` that orders rows like `order`
     does (ties allowed; `order` must end with a unique column).  One hash
     aggregate histograms the key per group; the bin in which each group
-    reaches k rows is found on that small table; rows before it are taken
-    whole, and only the rows of that single bin are ranked exactly (with
-    `ordered_scan`, so heavy ties in one bin are still spread out).
+    reaches k rows is found on that small table (one row per group, read
+    once); rows before it are taken whole, and only the rows of that single
+    bin are ranked exactly - with a plain window when the bin is small, else
+    with `ordered_scan`, so heavy ties in one bin are still spread out.
     """
     if k <= 0:
         return df.limit(0)
+    spark = df.sparkSession
     lo, hi = key_range
     if bins is None:
         n_hint = df.count()
@@ -128,19 +130,30 @@ def top_k_by_bins(df: DataFrame, key: str, order: list[str], k: int, group: list
     before = Window.partitionBy(*group).orderBy("_bin").rowsBetween(
         Window.unboundedPreceding, -1)
     hist = hist.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # One row per group: where the k-th row falls (all rows when a group is short).
+    # Where each group's k-th row falls (every row when a group is short).
     cut = hist.where((F.col("_before") < k) & (F.col("_before") + F.col("_n") >= k)).select(
-        *group, F.col("_bin").alias("_cut"), (F.lit(k) - F.col("_before")).alias("_need"))
+        *group, F.col("_bin").alias("_cut"), (F.lit(k) - F.col("_before")).alias("_need"),
+        F.col("_n").alias("_edge"))
     short = hist.groupBy(*group).agg(F.sum("_n").alias("_total")).where(F.col("_total") < k)
-    cut = cut.unionByName(short.select(*group, F.lit(bins).alias("_cut"), F.lit(0).cast("long")
-                                       .alias("_need")))
-    joined = binned.join(F.broadcast(cut), group) if group else binned.crossJoin(
-        F.broadcast(cut))
+    cut = cut.unionByName(short.select(*group, F.lit(bins).alias("_cut"),
+                                       F.lit(0).cast("long").alias("_need"),
+                                       F.lit(0).cast("long").alias("_edge")))
+    # One row per group: read once, so the histogram is not recomputed below.
+    cut_rows = cut.collect()
+    if not cut_rows:
+        return df.limit(0)
+    cut_df = F.broadcast(spark.createDataFrame(cut_rows, cut.schema))
+    largest_edge = max(r["_edge"] for r in cut_rows)
+    joined = binned.join(cut_df, group) if group else binned.crossJoin(cut_df)
     whole = joined.where(F.col("_bin") < F.col("_cut"))
     edge = joined.where(F.col("_bin") == F.col("_cut"))
-    edge = ordered_scan(edge, order, group=group, rank_col="_r").where(
-        F.col("_r") <= F.col("_need")).drop("_r")
-    return whole.unionByName(edge).drop("_bin", "_cut", "_need")
+    if largest_edge <= _ROWS_PER_BUCKET:
+        edge = edge.withColumn(
+            "_r", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    else:
+        edge = ordered_scan(edge, order, group=group, rank_col="_r")
+    edge = edge.where(F.col("_r") <= F.col("_need")).drop("_r")
+    return whole.unionByName(edge).drop("_bin", "_cut", "_need", "_edge")
 
 
 _SKETCH_ACCURACY = 10_000
