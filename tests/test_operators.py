@@ -205,6 +205,12 @@ def test_exact_samples_and_folds(spark):
     assert sample_n(df, 5000).count() == 997
     s = stratified_sample(df, n=300)
     assert s.count() == 300 and s.select("ticket_id").distinct().count() == 300
+    from ticketlens.operators.sampling import stratum_quotas
+
+    counts = sorted(((r.year, r.resolved), r["count"])
+                    for r in df.groupBy("year", "resolved").count().collect())
+    got = {(r.year, r.resolved): r["count"] for r in s.groupBy("year", "resolved").count().collect()}
+    assert got == {k: v for k, v in stratum_quotas(counts, 300).items() if v}
     folds = assign_folds(df.select("ticket_id", "resolved"), k=5)
     sizes = folds.groupBy("resolved", "fold").count().collect()
     for y in (0, 1):

@@ -103,7 +103,7 @@ def top_fraction_k(n: int, budget: float) -> int:
     return int(math.floor(n * budget + 1e-9))
 
 
-def top_k_by_bins(df: DataFrame, key: str, order: list[str], k: int, group: list[str],
+def top_k_by_bins(df: DataFrame, key: str, order: list[str], k, group: list[str],
                   bins: int | None = None, key_range: tuple[float, float] = (0.0, 1.0)
                   ) -> DataFrame:
     """The first k rows of each group along `order`, without sorting the groups.
@@ -116,9 +116,16 @@ def top_k_by_bins(df: DataFrame, key: str, order: list[str], k: int, group: list
     bin are ranked exactly - with a plain window when the bin is small, else
     with `ordered_scan`, so heavy ties in one bin are still spread out.
     """
-    if k <= 0:
-        return df.limit(0)
     spark = df.sparkSession
+    if isinstance(k, DataFrame):
+        # One k per group: a (group..., _k) table with one row per group.
+        k_col = F.col("_k")
+        k_table = k
+    else:
+        if k <= 0:
+            return df.limit(0)
+        k_col = F.lit(int(k))
+        k_table = None
     lo, hi = key_range
     if bins is None:
         n_hint = df.count()
@@ -130,11 +137,16 @@ def top_k_by_bins(df: DataFrame, key: str, order: list[str], k: int, group: list
     before = Window.partitionBy(*group).orderBy("_bin").rowsBetween(
         Window.unboundedPreceding, -1)
     hist = hist.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if k_table is not None:
+        hist = hist.join(F.broadcast(k_table), group)
     # Where each group's k-th row falls (every row when a group is short).
-    cut = hist.where((F.col("_before") < k) & (F.col("_before") + F.col("_n") >= k)).select(
-        *group, F.col("_bin").alias("_cut"), (F.lit(k) - F.col("_before")).alias("_need"),
-        F.col("_n").alias("_edge"))
-    short = hist.groupBy(*group).agg(F.sum("_n").alias("_total")).where(F.col("_total") < k)
+    cut = hist.where((F.col("_before") < k_col) & (F.col("_before") + F.col("_n") >= k_col)
+                     ).select(*group, F.col("_bin").alias("_cut"),
+                              (k_col - F.col("_before")).cast("long").alias("_need"),
+                              F.col("_n").alias("_edge"))
+    totals = hist.groupBy(*group).agg(F.sum("_n").alias("_total"),
+                                      F.max(k_col).alias("_kk"))
+    short = totals.where(F.col("_total") < F.col("_kk"))
     cut = cut.unionByName(short.select(*group, F.lit(bins).alias("_cut"),
                                        F.lit(0).cast("long").alias("_need"),
                                        F.lit(0).cast("long").alias("_edge")))

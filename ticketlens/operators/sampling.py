@@ -60,13 +60,12 @@ def stratified_sample(labels: DataFrame, n: int = 50_000, seed: int = 42,
     )
     quota_df = spark.createDataFrame(quota_rows, schema_fields) if quota_rows else None
     keyed = labels.withColumn("_u", uniform_hash(seed, key))
-    ranked = ordered_scan(keyed, ["_u", key], group=strata, rank_col="_r")
     if quota_df is None:
-        return ranked.limit(0).select(key, *strata)
-    # One row per stratum.
-    return ranked.join(F.broadcast(quota_df), strata).where(F.col("_r") <= F.col("_quota")).select(
-        key, *strata
-    )
+        return keyed.limit(0).select(key, *strata)
+    # Each stratum's quota of smallest hash draws, from one histogram per stratum.
+    quotas_k = quota_df.withColumnRenamed("_quota", "_k").where(F.col("_k") > 0)
+    picked = top_k_by_bins(keyed, "_u", ["_u", key], quotas_k, strata)
+    return picked.select(key, *strata)
 
 
 def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, stratify: str | None = "resolved",
