@@ -38,6 +38,13 @@ CASES = {
     "concentration_ratio": (tq.concentration_ratio, tq.CONCENTRATION_RATIO_SQL),
     "daily_top_type_counts": (dq.daily_top_type_counts, dq.DAILY_TOP_TYPE_COUNTS_SQL),
     "day_class_summary": (dq.day_class_summary, dq.DAY_CLASS_SUMMARY_SQL),
+    "tickets_with_weather": (rq.tickets_with_weather, rq.TICKETS_WITH_WEATHER_SQL),
+    "district_resolution_rate": (rq.district_resolution_rate, rq.DISTRICT_RESOLUTION_RATE_SQL),
+    "target_encode_apply": (rq.target_encode_apply, rq.TARGET_ENCODE_APPLY_SQL),
+    "missing_flags": (rq.missing_flags, rq.MISSING_FLAGS_SQL),
+    "median_impute": (rq.median_impute, rq.MEDIAN_IMPUTE_SQL),
+    "type_rate_by_day_class": (dq.type_rate_by_day_class, dq.TYPE_RATE_BY_DAY_CLASS_SQL),
+    "daily_count_histogram": (dq.daily_count_histogram, dq.DAILY_COUNT_HISTOGRAM_SQL),
     "open_backlog_daily": (oq.open_backlog_daily, oq.OPEN_BACKLOG_DAILY_SQL),
     "agency_resolution_times": (oq.agency_resolution_times, oq.AGENCY_RESOLUTION_TIMES_SQL),
 }

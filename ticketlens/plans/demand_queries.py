@@ -263,3 +263,32 @@ SELECT day_type, n_days, mean, q1, median, q3, CAST(lower_whisker AS DOUBLE) AS
           AND (total_tickets < lower_whisker OR total_tickets > upper_whisker)) AS n_outliers
 FROM w
 """)
+
+TYPE_RATE_BY_DAY_CLASS_SQL = with_inputs(_DAY_CLASS_CTES + """
+, top AS (SELECT type FROM clean WHERE type IS NOT NULL GROUP BY type
+          ORDER BY count(*) DESC, type LIMIT 5),
+nd AS (SELECT day_type, count(*) AS n_days FROM classes GROUP BY 1),
+cnt AS (SELECT c.type, k.day_type, count(*) AS n FROM clean c
+        JOIN classes k ON k.date = c.partition_date
+        WHERE c.type IN (SELECT type FROM top) GROUP BY 1, 2)
+SELECT top.type, nd.day_type, coalesce(cnt.n, 0) AS n_tickets, nd.n_days,
+       coalesce(cnt.n, 0) / nd.n_days AS rate
+FROM top CROSS JOIN nd LEFT JOIN cnt ON cnt.type = top.type AND cnt.day_type = nd.day_type
+""")
+
+DAILY_COUNT_HISTOGRAM_SQL = with_inputs(_DAY_CLASS_CTES + """
+, r AS (SELECT day_type, CAST(min(total_tickets) AS DOUBLE) AS lo,
+               CAST(max(total_tickets) AS DOUBLE) AS hi FROM classes GROUP BY 1),
+b AS (SELECT c.day_type,
+             CASE WHEN r.hi = r.lo THEN 1
+                  ELSE least(CAST(floor((c.total_tickets - r.lo) / ((r.hi - r.lo) / 30.0)) AS INTEGER)
+                             + 1, 30) END AS bin
+      FROM classes c JOIN r USING (day_type)),
+grid AS (SELECT r.day_type, r.lo, r.hi, CAST(g.bin AS INTEGER) AS bin
+         FROM r, range(1, 31) g(bin))
+SELECT grid.day_type, grid.bin,
+       grid.lo + (grid.bin - 1) * ((grid.hi - grid.lo) / 30.0) AS bin_low,
+       grid.lo + grid.bin * ((grid.hi - grid.lo) / 30.0) AS bin_high,
+       (SELECT count(*) FROM b WHERE b.day_type = grid.day_type AND b.bin = grid.bin) AS n_days
+FROM grid
+""")

@@ -422,3 +422,99 @@ SELECT a.ticket_id,
           AND b.opened_at < a.opened_at) AS type_count_7d
 FROM k a
 """)
+
+_LABELED_CTES = """
+, lab AS (
+  SELECT *, CASE WHEN year(open_date) = 2023 THEN 'train'
+                 WHEN year(open_date) = 2024 THEN 'test' END AS split,
+         CAST(epoch_us(closed_at - opened_at) <= CAST(604800000000 AS BIGINT) AS INTEGER)
+           AS resolved
+  FROM clean WHERE closed_at IS NOT NULL),
+labeled AS (SELECT * FROM lab WHERE split IS NOT NULL),
+train_p95 AS (
+  SELECT quantile_cont(precipitation_sum, 0.95) AS p95 FROM weather
+  WHERE date IN (SELECT open_date FROM lab WHERE split = 'train')),
+tw AS (
+  SELECT c.ticket_id, w.temp_max, w.temp_min, w.temp_mean, w.precipitation_sum, w.rain_sum,
+         w.windspeed_max,
+         CAST(coalesce(w.precipitation_sum > (SELECT p95 FROM train_p95), false) AS INTEGER)
+           AS is_extreme_rain,
+         CAST(coalesce(w.temp_max > 35, false) AS INTEGER) AS is_extreme_heat
+  FROM clean c LEFT JOIN weather w ON w.date = c.open_date),
+levels AS (
+  SELECT c.ticket_id, coalesce(c.type, 'unknown') AS type,
+         coalesce(c.subtype, 'unknown') AS subtype, coalesce(c.agency, 'unknown') AS agency,
+         coalesce(c.district_id, 'unknown') AS district_id,
+         coalesce(d.admin_region_id, 'unknown') AS admin_region_id,
+         coalesce(d.planning_area, 'unknown') AS planning_area,
+         coalesce(d.subprefecture, 'unknown') AS subprefecture
+  FROM clean c LEFT JOIN districts d ON c.district_id = d.district_id),
+nums AS (
+  SELECT l.ticket_id, l.split, c.latitude, c.longitude, tw.temp_max, tw.temp_min, tw.temp_mean,
+         tw.precipitation_sum, tw.rain_sum, tw.windspeed_max
+  FROM labeled l JOIN clean c USING (ticket_id) JOIN tw USING (ticket_id))
+"""
+
+TICKETS_WITH_WEATHER_SQL = with_inputs(_LABELED_CTES + "SELECT * FROM tw")
+
+DISTRICT_RESOLUTION_RATE_SQL = with_inputs(_LABELED_CTES + """
+, rates AS (SELECT coalesce(district_id, 'unknown') AS district_id, avg(resolved) AS rate
+            FROM labeled WHERE split = 'train' GROUP BY 1),
+g AS (SELECT avg(resolved) AS g FROM labeled WHERE split = 'train')
+SELECT l.ticket_id, l.split, coalesce(l.district_id, 'unknown') AS district_id,
+       coalesce(r.rate, (SELECT g FROM g)) AS rate
+FROM labeled l LEFT JOIN rates r ON r.district_id = coalesce(l.district_id, 'unknown')
+""")
+
+TARGET_ENCODE_APPLY_SQL = with_inputs(_LABELED_CTES + """
+, long AS (
+  SELECT ticket_id, split, resolved, colname, level
+  FROM (SELECT l.ticket_id, l.split, l.resolved, v.* EXCLUDE (ticket_id)
+        FROM labeled l JOIN levels v USING (ticket_id))
+  UNPIVOT (level FOR colname IN (type, subtype, agency, district_id, admin_region_id,
+                                 planning_area, subprefecture))),
+g AS (SELECT avg(resolved) AS g FROM labeled WHERE split = 'train'),
+fit AS (SELECT colname, level, sum(resolved) AS s, count(*) AS n FROM long
+        WHERE split = 'train' GROUP BY 1, 2)
+SELECT t.ticket_id, t.colname AS "column", t.level,
+       coalesce((f.s + 10 * (SELECT g FROM g)) / (f.n + 10), (SELECT g FROM g)) AS value
+FROM long t LEFT JOIN fit f USING (colname, level)
+WHERE t.split = 'test'
+""")
+
+MISSING_FLAGS_SQL = with_inputs(_LABELED_CTES + """
+, shares AS (
+  SELECT * FROM (
+    SELECT count_if(latitude IS NULL) / count(*) AS latitude,
+           count_if(longitude IS NULL) / count(*) AS longitude,
+           count_if(temp_max IS NULL) / count(*) AS temp_max,
+           count_if(temp_min IS NULL) / count(*) AS temp_min,
+           count_if(temp_mean IS NULL) / count(*) AS temp_mean,
+           count_if(precipitation_sum IS NULL) / count(*) AS precipitation_sum,
+           count_if(rain_sum IS NULL) / count(*) AS rain_sum,
+           count_if(windspeed_max IS NULL) / count(*) AS windspeed_max
+    FROM nums WHERE split = 'train')
+  UNPIVOT (train_missing_share FOR colname IN (latitude, longitude, temp_max, temp_min,
+                                               temp_mean, precipitation_sum, rain_sum,
+                                               windspeed_max)))
+SELECT colname AS "column", train_missing_share, train_missing_share > 0.05 AS flagged,
+       CASE WHEN train_missing_share > 0.05 THEN colname || '_missing' END AS flag_column
+FROM shares
+""")
+
+MEDIAN_IMPUTE_SQL = with_inputs(_LABELED_CTES + """
+, med AS (
+  SELECT median(latitude) AS latitude, median(longitude) AS longitude,
+         median(temp_max) AS temp_max, median(temp_min) AS temp_min,
+         median(temp_mean) AS temp_mean, median(precipitation_sum) AS precipitation_sum,
+         median(rain_sum) AS rain_sum, median(windspeed_max) AS windspeed_max
+  FROM nums WHERE split = 'train')
+SELECT n.ticket_id, n.split,
+       coalesce(n.latitude, m.latitude) AS latitude, coalesce(n.longitude, m.longitude) AS longitude,
+       coalesce(n.temp_max, m.temp_max) AS temp_max, coalesce(n.temp_min, m.temp_min) AS temp_min,
+       coalesce(n.temp_mean, m.temp_mean) AS temp_mean,
+       coalesce(n.precipitation_sum, m.precipitation_sum) AS precipitation_sum,
+       coalesce(n.rain_sum, m.rain_sum) AS rain_sum,
+       coalesce(n.windspeed_max, m.windspeed_max) AS windspeed_max
+FROM nums n, med m
+""")
