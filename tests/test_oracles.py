@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import assert_same, duck
 from ticketlens.plans import demand_queries as dq
 from ticketlens.plans import operations as oq
+from ticketlens.plans import prioritization as pq
 from ticketlens.plans import resolution as rq
 from ticketlens.plans import ticket_queries as tq
 
@@ -45,6 +46,10 @@ CASES = {
     "median_impute": (rq.median_impute, rq.MEDIAN_IMPUTE_SQL),
     "type_rate_by_day_class": (dq.type_rate_by_day_class, dq.TYPE_RATE_BY_DAY_CLASS_SQL),
     "daily_count_histogram": (dq.daily_count_histogram, dq.DAILY_COUNT_HISTOGRAM_SQL),
+    "standin_scores": (rq.standin_scores, rq.STANDIN_SCORES_SQL),
+    "confusion_matrix": (pq.confusion_matrix, pq.CONFUSION_MATRIX_SQL),
+    "roc_auc": (pq.roc_auc, pq.ROC_AUC_SQL),
+    "average_precision": (pq.average_precision, pq.AVERAGE_PRECISION_SQL),
     "open_backlog_daily": (oq.open_backlog_daily, oq.OPEN_BACKLOG_DAILY_SQL),
     "agency_resolution_times": (oq.agency_resolution_times, oq.AGENCY_RESOLUTION_TIMES_SQL),
 }

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ticketlens import storage
 from ticketlens.operators import metrics, priority
-from ticketlens.plans.resolution import ResolutionInputs
-from ticketlens.plans.inputs import TicketData
+from ticketlens.plans.resolution import STANDIN_CTES_SQL, ResolutionInputs
+from ticketlens.plans.inputs import TicketData, with_inputs
 
 
 def scored_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,3 +234,30 @@ def prioritize_tickets(spark: SparkSession, data_dir: str, budget: float = 0.20)
     aligned = align_predictions(preds, feats)
     out_root = storage.fresh_path(spark, "prioritization")
     return prioritize_scored(aligned, budget, out_root=out_root)
+
+
+# Reference SQL (DuckDB) for the evaluation queries over the stand-in scores.
+CONFUSION_MATRIX_SQL = with_inputs(STANDIN_CTES_SQL + """
+, s AS (SELECT y_true, CAST(y_proba >= 0.5 AS INTEGER) AS y_pred FROM standin)
+SELECT g.y_true, g.y_pred,
+       (SELECT count(*) FROM s WHERE s.y_true = g.y_true AND s.y_pred = g.y_pred) AS n
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) g(y_true, y_pred)
+""")
+
+ROC_AUC_SQL = with_inputs(STANDIN_CTES_SQL + """
+, p AS (SELECT y_proba FROM standin WHERE y_true = 1),
+q AS (SELECT y_proba FROM standin WHERE y_true = 0)
+SELECT (SELECT count(*) FROM p) AS n_pos, (SELECT count(*) FROM q) AS n_neg,
+       (SELECT sum(CASE WHEN p.y_proba > q.y_proba THEN 1.0
+                        WHEN p.y_proba = q.y_proba THEN 0.5 ELSE 0.0 END) FROM p, q)
+       / ((SELECT count(*) FROM p) * (SELECT count(*) FROM q)) AS auc
+""")
+
+AVERAGE_PRECISION_SQL = with_inputs(STANDIN_CTES_SQL + """
+, t AS (SELECT y_proba AS th, count_if(y_true = 1) AS pos FROM standin GROUP BY 1),
+c AS (SELECT th, pos,
+             (SELECT count_if(y_true = 1) FROM standin s WHERE s.y_proba >= t.th) AS tp,
+             (SELECT count(*) FROM standin s WHERE s.y_proba >= t.th) AS sel
+      FROM t)
+SELECT sum(pos * tp / sel) / (SELECT count_if(y_true = 1) FROM standin) AS ap FROM c
+""")

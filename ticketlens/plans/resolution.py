@@ -518,3 +518,38 @@ SELECT n.ticket_id, n.split,
        coalesce(n.windspeed_max, m.windspeed_max) AS windspeed_max
 FROM nums n, med m
 """)
+
+STANDIN_CTES_SQL = _LABELED_CTES + """
+, g AS (SELECT avg(resolved) AS g FROM labeled WHERE split = 'train'),
+sub_fit AS (SELECT v.subtype, sum(l.resolved) AS s, count(*) AS n
+            FROM labeled l JOIN levels v USING (ticket_id) WHERE l.split = 'train' GROUP BY 1),
+rates AS (SELECT coalesce(district_id, 'unknown') AS district_id, avg(resolved) AS rate
+          FROM labeled WHERE split = 'train' GROUP BY 1),
+med AS (SELECT median(precipitation_sum) AS p FROM nums WHERE split = 'train'),
+scored AS (
+  SELECT l.ticket_id, l.resolved AS y_true,
+         coalesce((f.s + 10 * (SELECT g FROM g)) / (f.n + 10), (SELECT g FROM g))
+           AS subtype_encoded,
+         coalesce(r.rate, (SELECT g FROM g)) AS district_rate,
+         coalesce(tw.precipitation_sum, (SELECT p FROM med)) AS precipitation_sum,
+         tw.is_extreme_rain, tw.is_extreme_heat, d.planning_area,
+         v.district_id, v.type, CAST(hour(l.opened_at) AS INTEGER) AS hour
+  FROM labeled l JOIN levels v USING (ticket_id) JOIN tw USING (ticket_id)
+  LEFT JOIN sub_fit f ON f.subtype = v.subtype
+  LEFT JOIN rates r ON r.district_id = v.district_id
+  LEFT JOIN districts d ON d.district_id = l.district_id
+  WHERE l.split = 'test'),
+standin AS (
+  SELECT ticket_id, y_true,
+         round(least(1.0, subtype_encoded * district_rate / (SELECT g FROM g)), 9) AS y_proba,
+         subtype_encoded, district_rate, precipitation_sum, is_extreme_rain, is_extreme_heat,
+         planning_area, district_id, type, hour
+  FROM scored)
+"""
+
+STANDIN_SCORES_SQL = with_inputs(STANDIN_CTES_SQL + """
+SELECT ticket_id, y_true, y_proba, CAST(y_proba >= 0.5 AS INTEGER) AS y_pred, subtype_encoded,
+       district_rate, precipitation_sum, is_extreme_rain, is_extreme_heat, planning_area,
+       district_id, type, hour
+FROM standin
+""")
