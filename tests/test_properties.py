@@ -60,3 +60,29 @@ def test_no_python_udf_in_core_ticket_plans(spark, sf0001):
     for q in (pq.priority_queue, pq.weight_sensitivity, pq.strategy_comparison):
         plan = _plan(q(spark, sf0001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, q.__name__
+
+
+def test_test_labels_never_change_a_feature(spark, sf0001):
+    import datetime as dt
+
+    from ticketlens.plans.inputs import TicketData
+    from ticketlens.plans.resolution import build_feature_set
+
+    from ticketlens.storage import cut_lineage
+
+    base = TicketData(spark, sf0001)
+    flipped = TicketData(spark, sf0001)
+    # Every test-year ticket closes 30 days later: its label changes, nothing else.
+    later = F.col("closed_at") + F.expr("INTERVAL 30 DAYS")
+    flipped.__dict__["clean"] = cut_lineage(base.clean.withColumn(
+        "closed_at", F.when(F.col("open_date") >= F.lit(dt.date(2024, 1, 1)), later)
+        .otherwise(F.col("closed_at"))))
+    a = build_feature_set(base)
+    b = build_feature_set(flipped)
+    cols = ["ticket_id", "split", *a.feature_columns]
+    assert a.feature_columns == b.feature_columns
+    assert_same(a.matrix.select(cols), b.matrix.select(cols).toPandas())
+    changed = a.matrix.select("ticket_id", "resolved").join(
+        b.matrix.select("ticket_id", F.col("resolved").alias("r2")), "ticket_id").where(
+        "resolved <> r2").count()
+    assert changed > 0

@@ -39,11 +39,10 @@ class TicketData:
     """Lazily built inputs for one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
-                 end: str = DEFAULT_END, years=DEFAULT_YEARS, materialize: bool = True):
+                 end: str = DEFAULT_END, years=DEFAULT_YEARS):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.start, self.end, self.years = start, end, tuple(years)
-        self._materialize = materialize
         self.derived: dict = {}
 
     @classmethod
@@ -57,7 +56,8 @@ class TicketData:
         return _SHARED[key]
 
     def keep(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df) if self._materialize else df
+        """Materialize a reused table; later plans start from it, not its lineage."""
+        return cut_lineage(df)
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

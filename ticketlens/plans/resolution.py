@@ -259,8 +259,10 @@ def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
     Training rows get out-of-fold encodings; test rows get encodings fitted on
     all training rows.  Encoding and rate maps are lookup joins against small
     fitted tables; the only ticket-level shuffles are the fold ranking and the
-    7-day load counts.  The result is checkpointed into the shared folder so
-    that model fitting starts from a short lineage.
+    7-day load counts.  Reused intermediates and the result are checkpointed
+    into the shared folder, so every fit starts from a short lineage;
+    `checkpoint=False` keeps everything lazy and suits only tiny inputs (the
+    unmaterialized plan grows with every reuse).
     """
     keep = storage.cut_lineage if checkpoint else (lambda df: df)
     # Both are read by several fits and lookups below: materialize them once.
