@@ -25,8 +25,3 @@ def epoch_micros(c: str | Column) -> Column:
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed seconds from start to end, microseconds kept, negative allowed."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / 1e6
-
-
-def weekday_monday0(c: str | Column) -> Column:
-    """Day of week with Monday = 0 ... Sunday = 6."""
-    return F.weekday(_col(c))

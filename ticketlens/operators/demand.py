@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from ticketlens.operators.ranking import exact_percentiles
 from ticketlens.schema import WEATHER_VARIABLES
 
-DAY_TYPES = ["normal", "extreme", "holiday", "extreme_holiday"]
-
-
 def daily_counts(clean: DataFrame, date_col: str = "partition_date") -> DataFrame:
     """Tickets per day (each clean ticket once)."""
     return clean.groupBy(F.col(date_col).alias("date")).agg(F.count(F.lit(1)).alias("total_tickets"))
@@ -49,12 +46,6 @@ def top_types(clean: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def keep_top_types(clean: DataFrame, k: int) -> DataFrame:
-    """Semi-join tickets to the k most frequent types (k rows are broadcast)."""
-    top = top_types(clean, k).select("type")
-    return clean.join(F.broadcast(top), "type", "left_semi")
-
-
 def daily_top_type_counts(clean: DataFrame, k: int = 10) -> DataFrame:
     """(date, type, n_tickets) for every date with a top-type ticket x each top type."""
     top = F.broadcast(top_types(clean, k).select("type"))

@@ -96,13 +96,6 @@ def ordered_scan(
     return ranked.drop(*drop)
 
 
-def top_fraction_k(n: int, budget: float) -> int:
-    """Queue size for a budget share of n rows: floor(n * budget)."""
-    import math
-
-    return int(math.floor(n * budget + 1e-9))
-
-
 def top_k_by_bins(df: DataFrame, key: str, order: list[str], k, group: list[str],
                   bins: int | None = None, key_range: tuple[float, float] = (0.0, 1.0)
                   ) -> DataFrame:
