@@ -63,19 +63,23 @@ def extract_tickets_range(
     """Cached range extract of the ticket export.
 
     The extract is written below a folder named for the source and the date
-    range, partitioned by partition_date.  A rerun with the same range reads
-    it back when it is complete (Spark's _SUCCESS marker); a partial extract
-    from a stopped run has no marker and is rewritten.
+    range, partitioned by partition_date, without a shuffle.  A rerun with the
+    same range reads it back when it is complete (Spark's _SUCCESS marker); a
+    partial extract from a stopped run has no marker and is rewritten.
     """
     lo, hi = _as_date(start), _as_date(end)
     source_tag = hashlib.sha1(path.encode()).hexdigest()[:10]
     root = cache_root or storage.work_path(spark, "extracts")
     target = f"{root}/tickets_{source_tag}_{lo.isoformat()}_{hi.isoformat()}"
     if not storage.is_complete(spark, target):
+        # No shuffle: each scan split writes its own files per day.  The export
+        # comes in time order, so a split spans few days; sorting within the
+        # split keeps one open file per task, and the record cap bounds file size.
         (
             scan_tickets(spark, path, lo, hi)
-            .repartition("partition_date")
+            .sortWithinPartitions("partition_date")
             .write.mode("overwrite")
+            .option("maxRecordsPerFile", 5_000_000)
             .partitionBy("partition_date")
             .parquet(target)
         )
