@@ -43,8 +43,13 @@ def trailing_sums(df: DataFrame, date_col: str, value: str, windows=(1, 2, 3, 4,
     return df.withColumns(cols)
 
 
+# A (key, bucket) window partition should stay below this many rows.
+_HOT_PARTITION_ROWS = 2_000_000
+
+
 def lookback_counts(tickets: DataFrame, keys: dict[str, str], ts: str = "opened_at",
-                    days: int = 7, targets: DataFrame | None = None) -> DataFrame:
+                    days: int = 7, targets: DataFrame | None = None,
+                    splits: int | None = None) -> DataFrame:
     """Per ticket and key: other tickets with the same key opened in [t - days, t).
 
     `keys` maps an output column to a key column (NULL keys become 'unknown').
@@ -53,9 +58,11 @@ def lookback_counts(tickets: DataFrame, keys: dict[str, str], ts: str = "opened_
     event at t + days.  The running sum of events strictly before t is then
     #{t' < t} - #{t' < t - days}, the half-open window count, computed in one
     pass with an unbounded-preceding frame.  Rows are partitioned by
-    (kind, key, bucket of `days` length) and each ticket is also copied into
-    the next bucket as context, so a hot key is spread over its time buckets
-    and no partition holds more than two buckets of one key.
+    (kind, key, time bucket) with buckets of days / `splits`, and each ticket
+    is copied as context into the next `splits` buckets, so a hot key is
+    spread over its time buckets.  `splits` defaults to 1 (week buckets) and
+    grows when the busiest (key, window) would put more than about
+    2 million rows into one partition: finer buckets for more copies.
 
     With `targets` given (a ticket_id column), counts are returned only for
     those tickets; context still comes from all of `tickets`.
@@ -67,19 +74,25 @@ def lookback_counts(tickets: DataFrame, keys: dict[str, str], ts: str = "opened_
         *[or_unknown(F.col(src)).alias(f"k_{out}") for out, src in keys.items()],
     ).where(F.col("t").isNotNull())
     long = base.unpivot(["ticket_id", "t"], [f"k_{o}" for o in keys], "kind", "key")
-    long = long.withColumn("bucket", F.floor(F.col("t") / F.lit(span)))
-    # Each row becomes three events with one generator (a single scan): itself
-    # as a target in its bucket, and a +1 / -1 pair of context events in the
-    # next bucket (the -1 placed `days` later).
-    ev = F.explode(F.array(
-        F.struct(F.col("bucket").alias("b"), F.col("t").alias("at"), F.lit(1).alias("w"),
-                 F.lit(True).alias("own")),
-        F.struct((F.col("bucket") + 1).alias("b"), F.col("t").alias("at"), F.lit(1).alias("w"),
-                 F.lit(False).alias("own")),
-        F.struct((F.col("bucket") + 1).alias("b"), (F.col("t") + F.lit(span)).alias("at"),
-                 F.lit(-1).alias("w"), F.lit(False).alias("own")),
-    ))
-    events = long.select("ticket_id", "kind", "key", ev.alias("e")).select(
+    if splits is None:
+        busiest = long.groupBy("kind", "key", F.floor(F.col("t") / F.lit(span))).count().agg(
+            F.max("count")).first()[0] or 0
+        splits = max(1, min(168, -(-2 * busiest // _HOT_PARTITION_ROWS)))
+    width = span // splits
+    long = long.withColumn("bucket", F.floor(F.col("t") / F.lit(width)))
+    # Each row becomes 1 + 2 x splits events with one generator (a single
+    # scan): itself as a target in its bucket, and a +1 / -1 pair of context
+    # events in each of the next `splits` buckets (the -1 placed `days` later).
+    events = [F.struct(F.col("bucket").alias("b"), F.col("t").alias("at"), F.lit(1).alias("w"),
+                       F.lit(True).alias("own"))]
+    for j in range(1, splits + 1):
+        events.append(F.struct((F.col("bucket") + j).alias("b"), F.col("t").alias("at"),
+                               F.lit(1).alias("w"), F.lit(False).alias("own")))
+        events.append(F.struct((F.col("bucket") + j).alias("b"),
+                               (F.col("t") + F.lit(span)).alias("at"),
+                               F.lit(-1).alias("w"), F.lit(False).alias("own")))
+    ev = F.explode(F.array(*events))
+    events_df = long.select("ticket_id", "kind", "key", ev.alias("e")).select(
         "ticket_id", "kind", "key", F.col("e.b").alias("bucket"), F.col("e.at").alias("t"),
         F.col("e.w").alias("w"), F.col("e.own").alias("is_target"))
     frame = (
@@ -87,7 +100,7 @@ def lookback_counts(tickets: DataFrame, keys: dict[str, str], ts: str = "opened_
         .orderBy("t")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    counted = events.withColumn("c", F.coalesce(F.sum("w").over(frame), F.lit(0)))
+    counted = events_df.withColumn("c", F.coalesce(F.sum("w").over(frame), F.lit(0)))
     counted = counted.where("is_target")
     if targets is not None:
         counted = counted.join(targets.select("ticket_id"), "ticket_id", "left_semi")
