@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticketlens.llm.bytes_of import byte_slices, mix
 
@@ -85,7 +86,8 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix((mix(values) * _ROW).sum(axis=1, dtype=np.uint64) ^ _BAND)
 
 
-@F.arrow_udf("struct<n:long,key:long,bands:array<long>>")
+@F.arrow_udf(T.StructType([T.StructField("n", T.LongType()), T.StructField("key", T.LongType()),
+                           T.StructField("bands", T.ArrayType(T.LongType()))]))
 def sketch(texts: pa.Array) -> pa.Array:
     """Set size, a key that equal sets share, and the band keys, per text."""
     sizes, keys, bands, ends = [], [], [], [0]
@@ -102,7 +104,7 @@ def sketch(texts: pa.Array) -> pa.Array:
         ["n", "key", "bands"])
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def shingle_set(texts: pa.Array) -> pa.Array:
     """The whole set of shingle hashes, for exact comparison."""
     found = list(shingle_sets(texts))
