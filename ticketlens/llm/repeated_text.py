@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticketlens.llm.bytes_of import mix
 from ticketlens.llm.tables import saved, table
@@ -45,23 +46,30 @@ class _Text:
     def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[first]) * self.down[first])
 
+    def all_hashes(self, count: int, length: int) -> np.ndarray:
+        """Of the `length` bytes from each of the first `count` places."""
+        return mix((self.sums[length:length + count] - self.sums[:count]) * self.down[:count])
+
     def repeats(self) -> np.ndarray:
         """Which starts begin a string that also starts elsewhere in this text."""
-        at = np.arange(self.starts)
-        _, same, count = np.unique(self.hashes(at, at + LENGTH), return_inverse=True, return_counts=True)
-        return count[same] > 1
+        found = self.all_hashes(self.starts, LENGTH)
+        ordered = np.sort(found)
+        twice = ordered[1:][ordered[1:] == ordered[:-1]]
+        return np.isin(found, twice) if len(twice) else np.zeros(self.starts, bool)
 
     def anchors(self) -> np.ndarray:
         """For each start, the first place of the smallest anchor hash within its
         string: equal strings have equal anchors at equal places."""
-        at = np.arange(self.starts + LENGTH - ANCHOR if self.starts else 0)
-        value, width, least = self.hashes(at, at + ANCHOR), 1, at
+        count = self.starts + LENGTH - ANCHOR if self.starts else 0
+        # 32 bits of the hash, then the place, so that one minimum finds both.
+        high = np.uint64(0xFFFFFFFF00000000)
+        least = self.all_hashes(count, ANCHOR) & high | np.arange(count, dtype=np.uint64)
+        width = 1
         while width < STEPS[0]:
             step = min(width, STEPS[0] - width)
-            left, right = least[:-step], least[step:]
-            least = np.where(value[right] < value[left], right, left)
+            least = np.minimum(least[:-step], least[step:])
             width += step
-        return least
+        return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
     def pieces(self, step: int, places: list[dict] | None) -> tuple[np.ndarray, ...]:
         """Runs of starts with one anchor, cut at every `step` from it: a hash of
@@ -74,8 +82,8 @@ class _Text:
                 wanted[p["start"]] += 1
                 wanted[p["start"] + p["n"]] -= 1
             at = np.flatnonzero(np.cumsum(wanted[:-1]) > 0)
-        anchor = anchor[at]
-        part = (anchor - at) // step
+            anchor = anchor[at]
+        part = (anchor - at) // step if step > 1 and step < STEPS[0] else (anchor - at) * (step == 1)
         new = np.ones(len(at), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1]) | (np.diff(at) != 1)
         first = np.flatnonzero(new)
@@ -92,7 +100,11 @@ def _lists(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(arrays, names))
 
 
-@F.arrow_udf("array<struct<core:long,start:int,n:int>>")
+_PLACE = [T.StructField("start", T.IntegerType()), T.StructField("n", T.IntegerType())]
+_CORE, _WHOLE = T.StructField("core", T.LongType()), T.StructField("whole", T.LongType())
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([_CORE, *_PLACE])))
 def _survey(texts: pa.Array) -> pa.Array:
     """All anchors of each text; twice where a string repeats under one anchor."""
     out = []
@@ -104,7 +116,7 @@ def _survey(texts: pa.Array) -> pa.Array:
     return _lists(out, ["core", "start", "n"])
 
 
-@F.arrow_udf("array<struct<core:long,whole:long,start:int,n:int>>")
+@F.arrow_udf(T.ArrayType(T.StructType([_CORE, _WHOLE, *_PLACE])))
 def _cut(texts: pa.Array, places: pa.Array, step: pa.Array) -> pa.Array:
     out = [_Text(t.as_py()).pieces(s.as_py(), p.as_py()) for t, p, s in zip(texts.cast(pa.large_binary()), places, step)]
     return _lists(out, ["core", "whole", "start", "n"])
@@ -124,7 +136,8 @@ def _covered(data: bytes, places: list[dict] | None, copied: bool) -> np.ndarray
     return np.cumsum(edge[:-1]) > 0
 
 
-@F.arrow_udf("struct<kept:binary,n_removed:long,n_spans:long,kept_sha256:string>")
+@F.arrow_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_removed", T.LongType()),
+                           T.StructField("n_spans", T.LongType()), T.StructField("kept_sha256", T.StringType())]))
 def _strip(texts: pa.Array, places: pa.Array, copied: pa.Array) -> pa.Array:
     rows = []
     for t, p, c in zip(texts.cast(pa.large_binary()), places, copied):
@@ -179,7 +192,7 @@ def remove_repeated_text(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     rows = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).select(F.xxhash64("text").alias("text_hash"), "text")
     long_rows = rows.where(F.octet_length("text") >= LENGTH)
-    anchors = long_rows.select("text_hash", _survey("text").alias("a")).select("text_hash", F.inline("a"))
+    anchors = saved(long_rows.select("text_hash", _survey("text").alias("a")).select("text_hash", F.inline("a")), "anchors")
     often = anchors.groupBy("core").agg(F.count("*").alias("seen")).where("seen > 1").select("core")
     places = _places(anchors.join(often, "core"))
 
