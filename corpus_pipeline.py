@@ -30,14 +30,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Keep one document of each group of near copies (similarity 0.8 or more)."""
     gone = near_duplicates(docs, min_similarity=80).where(~F.col("leader")).select(
         F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("text") == F.col("gone_hash"))
+    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_hash"])
     return docs.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
     leaks = find_leaks(docs, table(spark, data_dir, "benchmark")).select("text_hash").distinct()
-    return docs.join(leaks, F.xxhash64("text") == leaks["text_hash"], "left_anti")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_hash"], "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

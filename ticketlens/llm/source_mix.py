@@ -75,15 +75,14 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     ends = min((n // a * total + at[n % a] for n, a, at in zip(blocks, parts, slots)), default=0)
     plan = spark.createDataFrame(
         list(zip(names, blocks, parts, slots)), "mix_source string, blocks long, parts long, slots array<long>")
-    key = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_rank", "in_ratio")])
-    rows = (docs.drop("mix_slot", "mix_rank", "in_ratio")
-            .withColumn("mix_rank", F.xxhash64(F.lit(seed), key)))
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_rank", "in_ratio")])
+    rows = docs.select(whole.alias("row")).withColumn("mix_rank", F.xxhash64(F.lit(seed), "row"))
     block = F.pmod(F.xxhash64("mix_rank"), F.col("blocks"))
     slot = F.floor(block / F.col("parts")) * total + F.get("slots", (block % F.col("parts")).cast("int"))
     # The plan has one row for each source, as many as were counted on the driver.
-    joined = rows.join(F.broadcast(plan), rows[source].eqNullSafe(plan["mix_source"]))
+    joined = rows.join(F.broadcast(plan), F.col("row").getField(source).eqNullSafe(F.col("mix_source")))
     return (joined.withColumn("mix_slot", slot).withColumn("in_ratio", F.col("mix_slot") < ends)
-            .select(*[f"`{c}`" for c in rows.columns if c != "mix_rank"], "mix_slot", "mix_rank", "in_ratio"))
+            .select("row.*", "mix_slot", "mix_rank", "in_ratio"))
 
 
 def in_mix_order(mixed: DataFrame) -> DataFrame:
