@@ -47,8 +47,8 @@ class _Text:
         return mix((self.sums[end] - self.sums[first]) * self.down[first])
 
     def all_hashes(self, count: int, length: int) -> np.ndarray:
-        """Of the `length` bytes from each of the first `count` places."""
-        return mix((self.sums[length:length + count] - self.sums[:count]) * self.down[:count])
+        """Of the `length` bytes from each of the first `count` places; only the high bits are well mixed."""
+        return (self.sums[length:length + count] - self.sums[:count]) * self.down[:count] * np.uint64(0xFF51AFD7ED558CCD)
 
     def repeats(self) -> np.ndarray:
         """Which starts begin a string that also starts elsewhere in this text."""
@@ -75,15 +75,19 @@ class _Text:
         """Runs of starts with one anchor, cut at every `step` from it: a hash of
         the bytes that all strings of a full run share, one of all their bytes,
         the first start and the number of starts."""
-        anchor, at = self.anchors(), np.arange(self.starts)
-        if places is not None:
-            wanted = np.zeros(self.starts + 1, np.int64)
-            for p in places:
-                wanted[p["start"]] += 1
-                wanted[p["start"] + p["n"]] -= 1
-            at = np.flatnonzero(np.cumsum(wanted[:-1]) > 0)
-            anchor = anchor[at]
-        part = (anchor - at) // step if step > 1 and step < STEPS[0] else (anchor - at) * (step == 1)
+        anchor = self.anchors()
+        if places is None and step == STEPS[0]:
+            first = np.append(np.zeros(min(1, self.starts), np.int64), np.flatnonzero(anchor[1:] != anchor[:-1]) + 1)
+            core = anchor[first]
+            n = np.diff(np.append(first, self.starts))
+            return (self.hashes(core, core + ANCHOR), self.hashes(first, first + n - 1 + LENGTH), first, n)
+        wanted = np.zeros(self.starts + 1, np.int64)
+        for p in places or [{"start": 0, "n": self.starts}]:
+            wanted[p["start"]] += 1
+            wanted[p["start"] + p["n"]] -= 1
+        at = np.flatnonzero(np.cumsum(wanted[:-1]) > 0)
+        anchor = anchor[at]
+        part = (anchor - at) // step
         new = np.ones(len(at), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1]) | (np.diff(at) != 1)
         first = np.flatnonzero(new)
@@ -106,14 +110,9 @@ _CORE, _WHOLE = T.StructField("core", T.LongType()), T.StructField("whole", T.Lo
 
 @F.arrow_udf(T.ArrayType(T.StructType([_CORE, *_PLACE])))
 def _survey(texts: pa.Array) -> pa.Array:
-    """All anchors of each text; twice where a string repeats under one anchor."""
-    out = []
-    for value in texts.cast(pa.large_binary()):
-        text = _Text(value.as_py())
-        core, _, first, n = text.pieces(STEPS[0], None)
-        again = np.add.reduceat(text.repeats(), first) > 0 if len(first) else np.zeros(0, bool)
-        out.append(tuple(np.append(x, x[again]) for x in (core, first, n)))
-    return _lists(out, ["core", "start", "n"])
+    """All anchors of each text.  Equal strings of one text have different anchors of equal hash."""
+    pieces = [_Text(t.as_py()).pieces(STEPS[0], None) for t in texts.cast(pa.large_binary())]
+    return _lists([(core, first, n) for core, _, first, n in pieces], ["core", "start", "n"])
 
 
 @F.arrow_udf(T.ArrayType(T.StructType([_CORE, _WHOLE, *_PLACE])))
