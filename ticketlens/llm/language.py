@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -22,7 +23,8 @@ FAST_LEVEL, FINE_LEVEL, DICTIONARIES, NARROW = 6, 19, 4, 0.03
 #: Smallest lead over the second language for an accepted answer.
 MIN_MARGIN = 0.01
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Anything between letters but a single space, which may stay as it is.
+_NOT_LETTERS = re.compile(r"(?! [^\W\d_])[\W\d_]+")
 
 
 def _letters(text: str | None) -> str:
@@ -80,7 +82,9 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, list[bytes]], tex
             data = f" {letters} ".encode()
             sizes = [len(c.compress(data)) for c in fast]
             if len(names) > 1 and sorted(sizes)[1] * (1 - NARROW) < min(sizes):
-                sizes = [sum(len(c.compress(data)) for c in own) for own in fine]
+                near = min(sizes) / (1 - NARROW)  # languages further off stay out
+                sizes = [sum(len(c.compress(data)) for c in own) if size < near else math.inf
+                         for own, size in zip(fine, sizes)]
             best = sizes.index(min(sizes))
             margin = 1 - sizes[best] / min(sizes[:best] + sizes[best + 1:], default=2 * sizes[best])
             return names[best], margin, margin >= MIN_MARGIN

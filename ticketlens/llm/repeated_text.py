@@ -50,13 +50,6 @@ class _Text:
         """Of the `length` bytes from each of the first `count` places; only the high bits are well mixed."""
         return (self.sums[length:length + count] - self.sums[:count]) * self.down[:count] * np.uint64(0xFF51AFD7ED558CCD)
 
-    def repeats(self) -> np.ndarray:
-        """Which starts begin a string that also starts elsewhere in this text."""
-        found = self.all_hashes(self.starts, LENGTH)
-        ordered = np.sort(found)
-        twice = ordered[1:][ordered[1:] == ordered[:-1]]
-        return np.isin(found, twice) if len(twice) else np.zeros(self.starts, bool)
-
     def anchors(self) -> np.ndarray:
         """For each start, the first place of the smallest anchor hash within its
         string: equal strings have equal anchors at equal places."""
@@ -74,15 +67,18 @@ class _Text:
     def pieces(self, step: int, places: list[dict] | None) -> tuple[np.ndarray, ...]:
         """Runs of starts with one anchor, cut at every `step` from it: a hash of
         the bytes that all strings of a full run share, one of all their bytes,
-        the first start and the number of starts."""
+        the first start and the number of starts.  Only runs at `places` if given."""
         anchor = self.anchors()
-        if places is None and step == STEPS[0]:
+        if step == STEPS[0]:
             first = np.append(np.zeros(min(1, self.starts), np.int64), np.flatnonzero(anchor[1:] != anchor[:-1]) + 1)
-            core = anchor[first]
             n = np.diff(np.append(first, self.starts))
+            if places is not None:
+                wanted = np.isin(first, [p["start"] for p in places])
+                first, n = first[wanted], n[wanted]
+            core = anchor[first]
             return (self.hashes(core, core + ANCHOR), self.hashes(first, first + n - 1 + LENGTH), first, n)
         wanted = np.zeros(self.starts + 1, np.int64)
-        for p in places or [{"start": 0, "n": self.starts}]:
+        for p in places or ():
             wanted[p["start"]] += 1
             wanted[p["start"] + p["n"]] -= 1
         at = np.flatnonzero(np.cumsum(wanted[:-1]) > 0)
@@ -123,12 +119,9 @@ def _cut(texts: pa.Array, places: pa.Array, step: pa.Array) -> pa.Array:
 
 def _covered(data: bytes, places: list[dict] | None, copied: bool) -> np.ndarray:
     """Which bytes lie in a repeated string."""
-    text = _Text(data)
-    starts = text.repeats() | (copied and text.starts > 0)
+    if copied and len(data) >= LENGTH:
+        return np.ones(len(data), bool)
     edge = np.zeros(len(data) + 1, np.int64)
-    hit = np.flatnonzero(starts)
-    np.add.at(edge, hit, 1)
-    np.add.at(edge, hit + LENGTH, -1)
     for p in places or ():
         edge[p["start"]] += 1
         edge[p["start"] + p["n"] - 1 + LENGTH] -= 1
@@ -156,7 +149,7 @@ def _places(rows: DataFrame) -> DataFrame:
 
 
 def _repeated_places(texts: DataFrame) -> Iterator[DataFrame]:
-    """(text_hash, start, n): n starts in a row whose strings stand in another text.
+    """(text_hash, start, n): n starts in a row whose strings also start elsewhere.
 
     Every string belongs to the anchor it contains.  Strings of one anchor are
     compared all at once; where texts differ only beside a shared passage, in
