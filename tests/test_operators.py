@@ -77,10 +77,10 @@ def test_lookback_window_is_half_open(spark):
             ("5", "A", "2023-01-08 00:00:00"), ("6", "A", "2023-01-08 00:00:01")]
     df = spark.createDataFrame([(i, k, ts(t)) for i, k, t in rows],
                                "ticket_id string, key string, opened_at timestamp_ntz")
-    for splits in (None, 1, 3, 7):  # finer buckets, as used for hot keys
+    for minutes in (60, 1, 11, 1000, 10080, 99999):  # most do not divide seven days
         got = {r.ticket_id: r.n
-               for r in lookback_counts(df, {"n": "key"}, splits=splits).collect()}
-        assert [got[str(i)] for i in range(1, 7)] == [0, 0, 1, 1, 3, 3], splits
+               for r in lookback_counts(df, {"n": "key"}, bucket_minutes=minutes).collect()}
+        assert [got[str(i)] for i in range(1, 7)] == [0, 0, 1, 1, 3, 3], minutes
 
 
 def test_trailing_mean_excludes_current_by_default(spark):

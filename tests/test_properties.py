@@ -30,8 +30,8 @@ def test_lookback_independent_of_partitioning(spark, sf0001):
     keys = {"d": "district_id", "t": "type"}
     a = lookback_counts(clean, keys).toPandas()
     assert_same(lookback_counts(clean.repartition(7, "type"), keys), a)
-    # Finer time buckets (the hot-key plan) give the same counts.
-    assert_same(lookback_counts(clean, keys, splits=4), a)
+    # Other time buckets give the same counts.
+    assert_same(lookback_counts(clean, keys, bucket_minutes=917), a)
 
 
 def _plan(df) -> str:

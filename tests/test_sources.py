@@ -42,3 +42,21 @@ def test_weather_and_holiday_csv_round_trip(spark, sf0001):
     assert_same(read_weather_csv(spark, f"{out}/weather"), data.weather.toPandas())
     write_holidays_csv(data.holidays, f"{out}/holidays")
     assert_same(read_holidays_csv(spark, f"{out}/holidays"), data.holidays.toPandas())
+
+
+def test_malformed_dates_are_left_out(spark):
+    from ticketlens.sources.holidays import parse_holiday_payloads
+
+    # A made-up response with one broken date.
+    body = '[{"date": "2023-01-01", "localName": "A", "name": "A", "global": true}, {"date": "2023-13-99", "localName": "B"}]'
+    raw = spark.createDataFrame([(1, 2023, "2023-01-01 00:00:00", body)], "fetch_id long, year int, fetched_at string, payload string")
+    assert [r["local_name"] for r in parse_holiday_payloads(raw).collect()] == ["A"]
+
+
+def test_nfc_composes_without_combining_marks(spark):
+    from ticketlens.functions.text import nfc
+
+    # The Angstrom sign, and a Hangul syllable written as its separate letters.
+    row = spark.createDataFrame([("\u212b", "\u1112\u1161\u11ab", "plain")], "a string, b string, c string").select(
+        nfc("a"), nfc("b"), nfc("c")).first()
+    assert tuple(row) == ("\u00c5", "\ud55c", "plain")

@@ -71,3 +71,12 @@ def test_lookback_revisions_equal_batch_counts(spark, sf0001, export):
         read_tickets(spark, f"{sf0001}/tickets.parquet")))
     expected = lookback_counts(clean, st.LOOKBACK_KEYS)
     assert_same(st.lookback_table(spark, root), expected.toPandas())
+
+
+def test_streams_read_a_folder_of_part_files(spark, sf0001, tmp_path):
+    from ticketlens.plans import stream_queries
+
+    export = spark.read.parquet(f"{sf0001}/tickets.parquet")
+    export.repartition(3).write.parquet(f"{tmp_path}/tickets.parquet")
+    got = stream_queries.stream_ticket_state(spark, str(tmp_path))
+    assert got.count() == export.select("ticket_id").distinct().count()

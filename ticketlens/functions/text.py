@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode canonical composition through ICU4J, which ships with Spark.  Only
-# strings holding a combining mark need it, so the reflective call is guarded
-# by a cheap regex test (and NULL never reaches it).
-_COMBINING_MARK = r"\p{M}"
+# Unicode canonical composition through ICU4J, which ships with Spark.  Plain
+# ASCII is composed already, so the reflective call is guarded by a cheap
+# regex test (and NULL never reaches it).
+_NOT_ASCII = r"[^\x00-\x7F]"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,7 +26,7 @@ def nfc(c: str | Column) -> Column:
     composed = F.call_function(
         "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)
     )
-    return F.when(c.rlike(_COMBINING_MARK), composed).otherwise(c)
+    return F.when(c.rlike(_NOT_ASCII), composed).otherwise(c)
 
 
 def squeeze_spaces(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import or_unknown
-from ticketlens.functions.time import MICROS_PER_DAY, epoch_micros
+from ticketlens.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros
 
 
 def lag_columns(df: DataFrame, date_col: str, value: str, lags=(1, 2, 3, 7),
@@ -43,69 +43,46 @@ def trailing_sums(df: DataFrame, date_col: str, value: str, windows=(1, 2, 3, 4,
     return df.withColumns(cols)
 
 
-# A (key, bucket) window partition should stay below this many rows.
-_HOT_PARTITION_ROWS = 2_000_000
-
-
 def lookback_counts(tickets: DataFrame, keys: dict[str, str], ts: str = "opened_at",
                     days: int = 7, targets: DataFrame | None = None,
-                    splits: int | None = None) -> DataFrame:
+                    bucket_minutes: int = 60) -> DataFrame:
     """Per ticket and key: other tickets with the same key opened in [t - days, t).
 
     `keys` maps an output column to a key column (NULL keys become 'unknown').
 
-    Plan, per key kind: every ticket is a +1 event at t; a copy of it is a -1
-    event at t + days.  The running sum of events strictly before t is then
-    #{t' < t} - #{t' < t - days}, the half-open window count, computed in one
-    pass with an unbounded-preceding frame.  Rows are partitioned by
-    (kind, key, time bucket) with buckets of days / `splits`, and each ticket
-    is copied as context into the next `splits` buckets, so a hot key is
-    spread over its time buckets.  `splits` defaults to 1 (week buckets) and
-    grows when the busiest (key, window) would put more than about
-    2 million rows into one partition: finer buckets for more copies.
+    The count is (tickets before t) minus (tickets before t - days).  Each
+    ticket gives one event at t and one probe at t - days, two rows at any
+    size.  Both count the tickets before them within a small (key, time)
+    bucket and add the running total of the key's earlier buckets, which is
+    bounded by the calendar.  Any `bucket_minutes` gives the same counts.
 
     With `targets` given (a ticket_id column), counts are returned only for
     those tickets; context still comes from all of `tickets`.
     """
-    span = days * MICROS_PER_DAY
     base = tickets.select(
         "ticket_id",
         epoch_micros(ts).alias("t"),
         *[or_unknown(F.col(src)).alias(f"k_{out}") for out, src in keys.items()],
     ).where(F.col("t").isNotNull())
     long = base.unpivot(["ticket_id", "t"], [f"k_{o}" for o in keys], "kind", "key")
-    if splits is None:
-        busiest = long.groupBy("kind", "key", F.floor(F.col("t") / F.lit(span))).count().agg(
-            F.max("count")).first()[0] or 0
-        splits = max(1, min(168, -(-2 * busiest // _HOT_PARTITION_ROWS)))
-    width = span // splits
-    long = long.withColumn("bucket", F.floor(F.col("t") / F.lit(width)))
-    # Each row becomes 1 + 2 x splits events with one generator (a single
-    # scan): itself as a target in its bucket, and a +1 / -1 pair of context
-    # events in each of the next `splits` buckets (the -1 placed `days` later).
-    events = [F.struct(F.col("bucket").alias("b"), F.col("t").alias("at"), F.lit(1).alias("w"),
-                       F.lit(True).alias("own"))]
-    for j in range(1, splits + 1):
-        events.append(F.struct((F.col("bucket") + j).alias("b"), F.col("t").alias("at"),
-                               F.lit(1).alias("w"), F.lit(False).alias("own")))
-        events.append(F.struct((F.col("bucket") + j).alias("b"),
-                               (F.col("t") + F.lit(span)).alias("at"),
-                               F.lit(-1).alias("w"), F.lit(False).alias("own")))
-    ev = F.explode(F.array(*events))
-    events_df = long.select("ticket_id", "kind", "key", ev.alias("e")).select(
-        "ticket_id", "kind", "key", F.col("e.b").alias("bucket"), F.col("e.at").alias("t"),
-        F.col("e.w").alias("w"), F.col("e.own").alias("is_target"))
-    frame = (
-        Window.partitionBy("kind", "key", "bucket")
-        .orderBy("t")
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    counted = events_df.withColumn("c", F.coalesce(F.sum("w").over(frame), F.lit(0)))
-    counted = counted.where("is_target")
+    both = F.explode(F.array(
+        F.struct(F.col("t").alias("at"), F.lit(1).alias("opened")),
+        F.struct((F.col("t") - F.lit(days * MICROS_PER_DAY)).alias("at"), F.lit(0).alias("opened"))))
+    width = bucket_minutes * 60 * MICROS_PER_SECOND
+    events = (long.select("ticket_id", "kind", "key", both.alias("e"))
+              .select("ticket_id", "kind", "key", "e.at", "e.opened",
+                      F.floor(F.col("e.at") / F.lit(width)).alias("bucket")))
+    earlier_buckets = (Window.partitionBy("kind", "key").orderBy("bucket")
+                       .rowsBetween(Window.unboundedPreceding, -1))
+    totals = (events.groupBy("kind", "key", "bucket").agg(F.sum("opened").alias("n"))
+              .select("kind", "key", "bucket", F.coalesce(F.sum("n").over(earlier_buckets), F.lit(0)).alias("earlier")))
+    within = Window.partitionBy("kind", "key", "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    counted = events.withColumn("inside", F.coalesce(F.sum("opened").over(within), F.lit(0)))
     if targets is not None:
         counted = counted.join(targets.select("ticket_id"), "ticket_id", "left_semi")
-    # Back to one row per ticket with a single partial hash aggregate.
-    out = counted.groupBy("ticket_id").agg(
-        *[F.max(F.when(F.col("kind") == f"k_{o}", F.col("c"))).alias(f"k_{o}") for o in keys]
+    before = F.col("inside") + F.col("earlier")
+    signed = F.when(F.col("opened") == 1, before).otherwise(-before)
+    out = counted.join(totals, ["kind", "key", "bucket"]).groupBy("ticket_id").agg(
+        *[F.sum(F.when(F.col("kind") == f"k_{o}", signed)).alias(f"k_{o}") for o in keys]
     )
     return out.select("ticket_id", *[F.col(f"k_{o}").cast("long").alias(o) for o in keys])

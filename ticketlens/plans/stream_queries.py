@@ -20,23 +20,29 @@ def _root(spark: SparkSession, data_dir: str, name: str) -> str:
     return storage.work_path(spark, "streams", f"{name}-{tag}")
 
 
-# The export file inside the data folder; the stream watches the folder.
-EXPORT_GLOB = "tickets.parquet"
+def _export(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """The folder to watch and the files to read in it.  The export is a folder
+    of part files, or one file inside the data folder."""
+    path = f"{data_dir.rstrip('/')}/tickets.parquet"
+    return (path, None) if storage.is_folder(spark, path) else (data_dir, "tickets.parquet")
 
 
 def stream_ticket_state(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, data_dir, "ticket_state")
-    st.run_ticket_state(spark, data_dir, root, file_glob=EXPORT_GLOB)
+    source, files = _export(spark, data_dir)
+    st.run_ticket_state(spark, source, root, file_glob=files)
     return st.current_state(spark, root)
 
 
 def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, data_dir, "daily_demand")
-    st.run_daily_demand(spark, data_dir, root, file_glob=EXPORT_GLOB)
+    source, files = _export(spark, data_dir)
+    st.run_daily_demand(spark, source, root, file_glob=files)
     return st.daily_totals(spark, root)
 
 
 def stream_lookback_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, data_dir, "lookback_counts")
-    st.run_lookback_counts(spark, data_dir, root, file_glob=EXPORT_GLOB)
+    source, files = _export(spark, data_dir)
+    st.run_lookback_counts(spark, source, root, file_glob=files)
     return st.lookback_table(spark, root)

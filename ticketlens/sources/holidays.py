@@ -28,7 +28,7 @@ def parse_holiday_payloads(raw: DataFrame, years=(2023, 2024)) -> DataFrame:
         .select(
             "fetch_id",
             "fetched_at",
-            F.to_date("h.date").alias("date"),
+            F.col("h.date").try_cast("date").alias("date"),
             F.col("h.localName").alias("local_name"),
             F.col("h.name").alias("name"),
             F.col("h.global").alias("is_global"),

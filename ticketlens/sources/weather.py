@@ -73,7 +73,7 @@ def parse_weather_payloads(raw: DataFrame, start="2023-01-01", end="2024-12-31")
     good = _decoded(raw).where(F.col("reason").isNull())
     zipped = F.arrays_zip(*[F.col("a_" + k).alias(k) for k in ["time", *PAYLOAD_FIELDS]])
     days = good.select("fetch_id", "fetched_at", F.inline(zipped)).withColumn(
-        "date", F.to_date("time")
+        "date", F.col("time").try_cast("date")
     )
     days = days.where(F.col("date").between(F.lit(lo), F.lit(hi)))
     value_cols = [F.col(src).alias(dst) for src, dst in PAYLOAD_FIELDS.items()]

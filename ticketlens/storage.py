@@ -2,8 +2,8 @@
 
 All writes go below the shared folder that the cluster names in
 `spark.checkpoint.dir`, so a lost executor or a restarted driver finds them
-again.  Only when the session has no such folder (a laptop or a test run)
-does this module create a private one, and it says so in the log.
+again.  Only a local session without such a folder (a laptop or a test run)
+gets a private one, which the log names; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             root = os.path.dirname(current.rstrip("/"))
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ticketlens-checkpoints-")
         _log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
     if not sc.getCheckpointDir():
@@ -60,6 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder, so retries never recompute
     the whole upstream plan and lost executors lose nothing."""
