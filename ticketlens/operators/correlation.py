@@ -24,19 +24,29 @@ def guarded_pearson(x: str, y: str) -> F.Column:
     """Pearson r that is NULL (not an error) for constant input or n < 2."""
     sx, sy = F.stddev_pop(x), F.stddev_pop(y)
     r = F.try_divide(F.covar_pop(x, y), sx * sy)
-    return F.when((F.count(F.lit(1)) >= 2) & (sx > 0) & (sy > 0), r)
+    return F.when((F.count(x) >= 2) & (sx > 0) & (sy > 0), r)
+
+
+def complete_pairs(long: DataFrame, x: str, y: str) -> DataFrame:
+    """Flag rows that have both values in `_pair`; the others lose both."""
+    both = long.withColumn("_pair", F.col(x).isNotNull() & F.col(y).isNotNull())
+    return both.withColumns({c: F.when(F.col("_pair"), F.col(c)) for c in (x, y)})
 
 
 def grouped_correlations(long: DataFrame, by: list[str], x: str = "x", y: str = "y",
                          min_n: int = 2) -> DataFrame:
     """Pearson and Spearman r per group over rows where both values are present.
 
-    Ranks for Spearman are average ranks taken within each group's complete rows.
+    Ranks for Spearman are average ranks taken within each group's complete
+    rows.  A group without any complete row keeps its row, with n = 0.
     """
-    complete = long.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    ranked = complete.withColumn("_rx", average_rank(x, by)).withColumn("_ry", average_rank(y, by))
+    pairs = complete_pairs(long, x, y)
+    among = [*by, "_pair"]
+    ranked = pairs.withColumns({
+        "_rx": F.when(F.col("_pair"), average_rank(x, among)),
+        "_ry": F.when(F.col("_pair"), average_rank(y, among))})
     agg = ranked.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count_if("_pair").alias("n"),
         guarded_pearson(x, y).alias("pearson"),
         guarded_pearson("_rx", "_ry").alias("spearman"),
     )
@@ -76,12 +86,13 @@ def series_weather_correlations(series: DataFrame, weather_days: DataFrame, vari
                                 series_col: str, value_col: str) -> DataFrame:
     """Per (series, variable): n, Pearson and Spearman r with two-sided t p-values.
 
-    r and p are NULL when n < 3 or a side is constant.
+    r and p are NULL when n < 3 or a side is constant; every series has a row
+    for every variable, also one that was never measured.
     """
     w = weather_days.select("date", *variables).unpivot("date", variables, "variable", "y")
-    pairs = series.select("date", series_col, F.col(value_col).cast("double").alias("x")).join(
-        F.broadcast(w), "date"
-    )
+    pairs = series.select("date", series_col, F.col(value_col).cast("double").alias("x"), F.explode(
+        F.array(*[F.lit(v) for v in variables])).alias("variable")).join(
+        F.broadcast(w), ["date", "variable"], "left")
     out = grouped_correlations(pairs, [series_col, "variable"], min_n=3)
     out = out.withColumnRenamed("pearson", "pearson_r").withColumnRenamed("spearman", "spearman_r")
     out = with_t_p_values(out, "pearson_r", "pearson_p")
@@ -166,11 +177,11 @@ def qq_points(residuals: DataFrame, value: str = "residual") -> DataFrame:
 def trend_lines(long: DataFrame, by: str, x: str, y: str) -> DataFrame:
     """Least-squares y = intercept + slope * x per group over complete pairs.
 
-    NULL when there are at most 2 points or x is constant.
+    NULL when there are at most 2 points or x is constant; a group without
+    any complete pair has n = 0.
     """
-    complete = long.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    agg = complete.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
+    agg = complete_pairs(long, x, y).groupBy(by).agg(
+        F.count_if("_pair").alias("n"),
         F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("intercept"),
         F.stddev_pop(x).alias("_sx"),

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+from ticketlens.storage import cut_lineage
 
 
-def sized_lookup(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist a derived lookup table and broadcast it only if it is small.
+def sized_lookup(table: DataFrame) -> DataFrame:
+    """Store a derived lookup table, so that Spark knows its size in bytes.
 
-    Fitted maps (encodings, rates) are aggregates whose row count depends on
-    the data, so their size is measured before deciding; beyond the limit the
-    join falls back to a shuffle join, which AQE can still re-plan.
+    Fitted maps (encodings, rates) are aggregates whose size depends on the
+    data.  Read back from files, they are broadcast when they are below
+    `spark.sql.autoBroadcastJoinThreshold` and joined by shuffle otherwise.
     """
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
-    n = table.count()
-    return F.broadcast(table) if n <= max_rows else table
+    return cut_lineage(table)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.hashing import uniform_hash
 from ticketlens.storage import cut_lineage
 from ticketlens.operators.demand import histogram
+from ticketlens.operators.joins import sized_lookup
 from ticketlens.operators.ranking import exact_percentiles, ordered_scan, top_k_by_bins
 
 DEFAULT_WEIGHTS = {"w_delay": 0.40, "w_urgency": 0.20, "w_equity": 0.25, "w_context": 0.15}
@@ -64,8 +65,9 @@ def priority_components(scored: DataFrame) -> DataFrame:
 
 def equity_from_rates(tickets: DataFrame, rates: DataFrame) -> DataFrame:
     """Equity from a (district_id, rate) table; unknown districts get the plain mean rate."""
+    rates = sized_lookup(rates.select("district_id", "rate"))
     mean_rate = rates.agg(F.avg("rate").alias("_mean_rate"))
-    t = tickets.join(F.broadcast(rates.select("district_id", "rate")), "district_id", "left")
+    t = tickets.join(rates, "district_id", "left")
     t = t.crossJoin(F.broadcast(mean_rate)).withColumn("rate", F.coalesce("rate", "_mean_rate"))
     t = min_max(t, {"equity": 1 - F.col("rate")})
     return t.select("ticket_id", "district_id", "rate", "equity")
@@ -117,10 +119,7 @@ def random_draws(scored: DataFrame, k: int, draws: int = 100, seed: int = 42) ->
     narrow = scored.select("ticket_id", "y_true", "planning_area")
     fan = narrow.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
     fan = fan.withColumn("_u", uniform_hash(seed, F.col("draw"), F.col("ticket_id")))
-    n = narrow.count()
-    bins = int(max(64, min(1 << 16, n // 64)))
-    picked = top_k_by_bins(fan, "_u", ["_u", "ticket_id"], k, ["draw"], bins=bins)
-    return picked.drop("_u")
+    return top_k_by_bins(fan, "_u", ["_u", "ticket_id"], k, ["draw"]).drop("_u")
 
 
 def random_baseline(scored: DataFrame, budget: float = 0.20, draws: int = 100,
@@ -219,8 +218,7 @@ def weight_sensitivity(components: DataFrame, scored: DataFrame, budget: float =
                          .otherwise((F.col("raw") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))))
     keyed = fan.select("weight", "v", "ticket_id", "y_true",
                        (-F.round(F.col("priority_score"), 9)).alias("_neg"))
-    bins = int(max(64, min(1 << 16, n // 64)))
-    picked = top_k_by_bins(keyed, "_neg", ["_neg", "ticket_id"], k, ["weight", "v"], bins=bins,
+    picked = top_k_by_bins(keyed, "_neg", ["_neg", "ticket_id"], k, ["weight", "v"],
                            key_range=(-1.0, 0.0))
     d = base.agg(F.count_if(F.col("y_true") == 0).alias("_d"))
     rec = picked.groupBy("weight", "v").agg(F.count_if(F.col("y_true") == 0).alias("_picked"))

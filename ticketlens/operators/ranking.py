@@ -1,14 +1,10 @@
-"""Exact global ranks and running sums without a single-partition window.
+"""Exact global ranks, running sums, top-k and percentiles without a single-task sort.
 
 An ordered window with no PARTITION BY moves every row into one task.  Here
-the total order is cut into buckets at boundaries read from a small sorted
-sample (the boundaries are collected once, so recomputation after a lost
-executor gives the same buckets); each row's bucket is a pure function of its
-key.  Rows are then ranked with a window partitioned by (group, bucket) and
-shifted by the counts of the earlier buckets of their group, a table with one
-row per (group, bucket).  Every bucket holds a slice of the sample's
-quantiles, so a heavily tied score cannot pile up in one task as long as the
-order ends with a unique key.
+Spark deals the rows out by range, sorts each partition and numbers its rows;
+a small table with the row count of every (group, partition) turns those
+numbers into ranks.  The order ends with a unique key, so ties cannot pile up
+in one partition.
 """
 
 from __future__ import annotations
@@ -16,34 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROWS_PER_BUCKET = 500_000
-_SAMPLE_PER_BUCKET = 64
-_MAX_BUCKETS = 2000
+from ticketlens.storage import cut_lineage
 
-
-def _boundaries(df: DataFrame, keys: list[str], buckets: int, n: int) -> list:
-    if buckets <= 1 or n == 0:
-        return []
-    fraction = min(1.0, _SAMPLE_PER_BUCKET * buckets / n)
-    sample = df.select(*keys).sample(False, fraction, seed=17).orderBy(*keys).collect()
-    if len(sample) < 2:
-        return []
-    step = len(sample) / buckets
-    picks = sorted({int(step * i) for i in range(1, buckets)})
-    return [tuple(sample[p]) for p in picks if p < len(sample)]
-
-
-def _bucket_of(keys: list[str], bounds: list, schema) -> Column:
-    if not bounds:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in schema.fields}
-    key = F.struct(*[F.col(k).alias(f"f{i}") for i, k in enumerate(keys)])
-    lits = [
-        F.struct(*[F.lit(v).cast(types[k]).alias(f"f{i}") for i, (k, v) in enumerate(zip(keys, b))])
-        for b in bounds
-    ]
-    arr = F.array(*lits)
-    return F.size(F.filter(arr, lambda x: x <= key))
+# monotonically_increasing_id keeps the partition above this many low bits.
+_ROW_BITS = 33
 
 
 def ordered_scan(
@@ -59,106 +31,79 @@ def ordered_scan(
     `order` columns are all ascending and must end with a unique key; negate
     a numeric column to rank it descending.  `sums` maps output column ->
     input column; each output is the sum of the input over this row and all
-    rows before it in the same group.
+    rows before it in the same group.  `buckets` sets the number of ranges
+    (default: Spark's number of shuffle partitions).
     """
     group = list(group or [])
     sums = dict(sums or {})
     keys = group + list(order)
-    n = df.count()
-    if buckets is None:
-        # Enough buckets that none holds more than about _ROWS_PER_BUCKET rows.
-        buckets = max(1, min(_MAX_BUCKETS, -(-n // _ROWS_PER_BUCKET)))
-    bounds = _boundaries(df, keys, buckets, n)
-    b = df.withColumn("_bucket", _bucket_of(keys, bounds, df.schema))
-    per_bucket = b.groupBy(*group, "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(src).alias(f"_s_{out}") for out, src in sums.items()]
-    )
+    ranges = df.repartitionByRange(buckets, *keys) if buckets else df.repartitionByRange(*keys)
+    # Stored once: a recomputed range shuffle could number the rows differently.
+    placed = cut_lineage(ranges.sortWithinPartitions(*keys).withColumn(
+        "_at", F.monotonically_increasing_id())).withColumn(
+        "_bucket", F.shiftright("_at", _ROW_BITS))
+    per_bucket = placed.groupBy(*group, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"),
+        *[F.sum(src).alias(f"_s_{out}") for out, src in sums.items()])
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+        Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        *group,
-        "_bucket",
+        *group, "_bucket", "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_s_{out}").over(before), F.lit(0)).alias(f"_o_{out}") for out in sums],
     )
-    within = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = b.withColumn("_rn", F.row_number().over(within))
-    for out, src in sums.items():
-        ranked = ranked.withColumn(f"_c_{out}", F.sum(src).over(running))
-    # One row per (group, bucket): bounded by groups x buckets.
+    running = Window.partitionBy(*group, "_bucket").orderBy("_at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = placed.withColumns({f"_c_{out}": F.sum(src).over(running)
+                                 for out, src in sums.items()}) if sums else placed
+    # Groups are contiguous ranges: at most (groups + buckets) rows to broadcast.
     ranked = ranked.join(F.broadcast(offsets), [*group, "_bucket"])
-    ranked = ranked.withColumn(rank_col, (F.col("_off") + F.col("_rn")).cast("long"))
-    for out in sums:
-        ranked = ranked.withColumn(out, F.col(f"_o_{out}") + F.col(f"_c_{out}"))
-    drop = ["_bucket", "_rn", "_off"] + [c for out in sums for c in (f"_o_{out}", f"_c_{out}")]
-    return ranked.drop(*drop)
+    added = {rank_col: (F.col("_off") + F.col("_at") - F.col("_first") + 1).cast("long")}
+    added |= {out: F.col(f"_o_{out}") + F.col(f"_c_{out}") for out in sums}
+    return ranked.select(*[c for c in df.columns if c not in added],
+                         *[c.alias(name) for name, c in added.items()])
 
 
 def top_k_by_bins(df: DataFrame, key: str, order: list[str], k, group: list[str],
-                  bins: int | None = None, key_range: tuple[float, float] = (0.0, 1.0)
-                  ) -> DataFrame:
+                  bins: int = 1024, key_range: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
     """The first k rows of each group along `order`, without sorting the groups.
 
     `key` is a numeric column in `key_range` that orders rows like `order`
-    does (ties allowed; `order` must end with a unique column).  One hash
-    aggregate histograms the key per group; the bin in which each group
-    reaches k rows is found on that small table (one row per group, read
-    once); rows before it are taken whole, and only the rows of that single
-    bin are ranked exactly - with a plain window when the bin is small, else
-    with `ordered_scan`, so heavy ties in one bin are still spread out.
+    does (ties allowed; `order` must end with a unique column).  `k` is a
+    number, or a table (group..., _k) with one row per group.  A histogram of
+    the key finds the bin in which each group reaches its k-th row; only that
+    bin is ranked, which gives the k-th row itself.  The result is `df`
+    filtered by one comparison with that row, so nothing else is stored.
     """
-    spark = df.sparkSession
-    if isinstance(k, DataFrame):
-        # One k per group: a (group..., _k) table with one row per group.
-        k_col = F.col("_k")
-        k_table = k
-    else:
-        if k <= 0:
-            return df.limit(0)
-        k_col = F.lit(int(k))
-        k_table = None
     lo, hi = key_range
-    if bins is None:
-        n_hint = df.count()
-        bins = int(max(64, min(1 << 16, n_hint // 64)))
-    b = F.least(F.greatest(F.floor((F.col(key) - F.lit(lo)) / F.lit(hi - lo) * bins), F.lit(0)),
-                F.lit(bins - 1)).cast("int")
-    binned = df.withColumn("_bin", b)
+    b = F.floor((F.col(key) - F.lit(lo)) / F.lit(hi - lo) * bins)
+    binned = df.withColumn("_bin", F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1)).cast("int"))
     hist = binned.groupBy(*group, "_bin").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_bin").rowsBetween(
-        Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    if k_table is not None:
-        hist = hist.join(F.broadcast(k_table), group)
-    # Where each group's k-th row falls (every row when a group is short).
-    cut = hist.where((F.col("_before") < k_col) & (F.col("_before") + F.col("_n") >= k_col)
-                     ).select(*group, F.col("_bin").alias("_cut"),
-                              (k_col - F.col("_before")).cast("long").alias("_need"),
-                              F.col("_n").alias("_edge"))
-    totals = hist.groupBy(*group).agg(F.sum("_n").alias("_total"),
-                                      F.max(k_col).alias("_kk"))
-    short = totals.where(F.col("_total") < F.col("_kk"))
-    cut = cut.unionByName(short.select(*group, F.lit(bins).alias("_cut"),
-                                       F.lit(0).cast("long").alias("_need"),
-                                       F.lit(0).cast("long").alias("_edge")))
-    # One row per group: read once, so the histogram is not recomputed below.
-    cut_rows = cut.collect()
-    if not cut_rows:
-        return df.limit(0)
-    cut_df = F.broadcast(spark.createDataFrame(cut_rows, cut.schema))
-    largest_edge = max(r["_edge"] for r in cut_rows)
-    joined = binned.join(cut_df, group) if group else binned.crossJoin(cut_df)
-    whole = joined.where(F.col("_bin") < F.col("_cut"))
-    edge = joined.where(F.col("_bin") == F.col("_cut"))
-    if largest_edge <= _ROWS_PER_BUCKET:
-        edge = edge.withColumn(
-            "_r", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    else:
-        edge = ordered_scan(edge, order, group=group, rank_col="_r")
-    edge = edge.where(F.col("_r") <= F.col("_need")).drop("_r")
-    return whole.unionByName(edge).drop("_bin", "_cut", "_need", "_edge")
+    hist = hist.join(k, group) if isinstance(k, DataFrame) else hist.withColumn("_k", F.lit(int(k)))
+    upto = Window.partitionBy(*group).orderBy("_bin").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_upto", F.sum("_n").over(upto))
+    # One row per group: the bin of its k-th row, or none if it has fewer rows.
+    reached = (F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_n") < F.col("_k"))
+    cuts = cut_lineage(hist.groupBy(*group).agg(
+        (F.sum("_n") <= F.max("_k")).alias("_whole"),
+        F.max(F.when(reached, F.col("_bin"))).alias("_cut"),
+        F.max(F.when(reached, F.col("_k") - F.col("_upto") + F.col("_n"))).alias("_need")))
+    edge = _by_group(binned, cuts, group).where(
+        ~F.col("_whole") & (F.col("_bin") == F.col("_cut"))).select(*group, *order, "_need")
+    kth = ordered_scan(edge, order, group=group, rank_col="_r").where(
+        F.col("_r") == F.col("_need")).select(*group, F.struct(*order).alias("_last"))
+    limits = (cuts.join(kth, group, "left") if group else cuts.join(kth, how="left")).select(
+        *group, "_whole", "_last")
+    return _by_group(df, limits, group).where(
+        F.col("_whole") | (F.struct(*order) <= F.col("_last"))).select(df.columns)
+
+
+def _by_group(df: DataFrame, per_group: DataFrame, group: list[str]) -> DataFrame:
+    """Join a table with one row per group (a single row without groups)."""
+    if group:
+        return df.join(F.broadcast(per_group), group)
+    return df.crossJoin(F.broadcast(per_group))
 
 
 _SKETCH_ACCURACY = 10_000
@@ -170,12 +115,12 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float],
     """Exact percentiles with linear interpolation, without gathering a group.
 
     Spark's exact `percentile` buffers every value of a group in one task.
-    Here a quantile sketch (rank error at most n / accuracy) first brackets
-    the two order statistics each percentile needs; rows below the bracket
-    are only counted, and only the rows inside it (about 6 n / accuracy per
-    percentile, or the whole group when it holds at most 2 x accuracy rows)
-    are ranked exactly.  Returns (group..., p, value); NULL values
-    are ignored, and a group with no value gives no row.
+    Here rows are first counted per distinct value, so ties are one row.  A
+    quantile sketch (rank error at most n / accuracy) brackets the two order
+    statistics each percentile needs; values below the bracket only add to a
+    count, and running counts over the values inside it give the exact ranks.
+    Returns (group..., p, value); NULL values are ignored, and a group with no
+    value gives no row.
     """
     group = list(group or [])
     v = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -184,38 +129,37 @@ def exact_percentiles(df: DataFrame, value: str, probs: list[float],
     sketch = v.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", edges, accuracy).alias("_edges"))
-    rows = []
-    for p in probs:
+    # Up to twice the sketch accuracy the bracket is the whole group; above,
+    # the sketch's rank error leaves it wide enough.
+    small = F.col("_n") <= 2 * accuracy
+
+    def bracket(p: float) -> Column:
         lo_i = edges.index(min(1.0, max(0.0, p - margin)))
         hi_i = edges.index(min(1.0, max(0.0, p + margin)))
         pos = (F.col("_n") - 1) * F.lit(float(p))
-        # Small groups (up to twice the sketch accuracy) are ranked whole; for
-        # larger ones the sketch's rank error leaves the bracket wide enough.
-        small = F.col("_n") <= 2 * accuracy
-        rows.append(sketch.select(
-            *group, F.lit(float(p)).alias("p"),
-            F.when(small, F.lit(float("-inf"))).otherwise(F.element_at("_edges", lo_i + 1))
-            .alias("_lo"),
-            F.when(small, F.lit(float("inf"))).otherwise(F.element_at("_edges", hi_i + 1))
-            .alias("_hi"),
-            F.floor(pos).cast("long").alias("_k1"),
-            F.ceil(pos).cast("long").alias("_k2"), (pos - F.floor(pos)).alias("_frac")))
-    brackets = rows[0]
-    for r in rows[1:]:
-        brackets = brackets.unionByName(r)
+        return F.struct(
+            F.lit(float(p)).alias("p"),
+            F.when(small, F.lit(float("-inf"))).otherwise(F.col("_edges")[lo_i]).alias("_lo"),
+            F.when(small, F.lit(float("inf"))).otherwise(F.col("_edges")[hi_i]).alias("_hi"),
+            F.floor(pos).cast("long").alias("_k1"), F.ceil(pos).cast("long").alias("_k2"),
+            (pos - F.floor(pos)).alias("_frac"))
+
     # One row per (group, percentile).
-    joined = v.join(F.broadcast(brackets), group) if group else v.crossJoin(
-        F.broadcast(brackets))
-    below = joined.groupBy(*group, "p").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*group, "p").orderBy("_v")
-    ranked = inside.withColumn("_r", F.row_number().over(w) - 1).join(below, [*group, "p"])
-    ranked = ranked.withColumn("_rank", F.col("_r") + F.col("_below"))
-    picked = ranked.where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
-    out = picked.groupBy(*group, "p").agg(
-        F.max(F.when(F.col("_rank") == F.col("_k1"), F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_rank") == F.col("_k2"), F.col("_v"))).alias("_b"),
-        F.first("_frac").alias("_frac"))
+    brackets = sketch.select(*group, F.inline(F.array(*[bracket(p) for p in probs])))
+    counts = v.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    joined = _by_group(counts, brackets, group).where(F.col("_v") <= F.col("_hi"))
+    # All values below the bracket become one row that carries their count.
+    held = joined.groupBy(*group, "p", "_k1", "_k2", "_frac", F.when(
+        F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v")).agg(F.sum("_c").alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(*group, "p").orderBy(F.col("_v").asc_nulls_first())
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = held.withColumn("_end", upto)
+
+    def at(rank: str) -> Column:
+        inside = (F.col(rank) < F.col("_end")) & (F.col(rank) >= F.col("_end") - F.col("_c"))
+        return F.max(F.when(inside, F.col("_v")))
+
+    out = ranked.groupBy(*group, "p").agg(at("_k1").alias("_a"), at("_k2").alias("_b"),
+                                          F.first("_frac").alias("_frac"))
     return out.select(*group, "p", (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac"))
                       .alias("value"))

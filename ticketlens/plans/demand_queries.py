@@ -114,7 +114,8 @@ def type_rain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of each top type's daily count on precipitation."""
     data = TicketData.of(spark, data_dir)
     series = demand.daily_top_type_counts(data.clean, 10)
-    pairs = series.join(F.broadcast(data.weather.select("date", "precipitation_sum")), "date")
+    pairs = series.join(F.broadcast(data.weather.select("date", "precipitation_sum")), "date",
+                        "left")
     pairs = pairs.withColumn("y", F.col("n_tickets").cast("double"))
     return correlation.trend_lines(pairs, "type", "precipitation_sum", "y")
 
@@ -134,7 +135,8 @@ def rain_accumulation_scan(spark: SparkSession, data_dir: str, windows=(1, 2, 3,
         "date", F.col("type").alias("series"), F.col("n_tickets").cast("double").alias("x")
     )
     series = total.unionByName(types)
-    pairs = series.join(F.broadcast(rain_long), "date").withColumnRenamed("rain", "y")
+    series = series.withColumn("w", F.explode(F.array(*[F.lit(w) for w in windows])))
+    pairs = series.join(F.broadcast(rain_long), ["date", "w"], "left").withColumnRenamed("rain", "y")
     corr = correlation.grouped_correlations(pairs, ["series", "w"], min_n=3)
     corr = corr.select("series", F.col("w").cast("int").alias("w"), "n",
                        F.col("spearman").alias("rho"))

@@ -7,7 +7,6 @@ stand-in scorer (`standin_scores`), which these queries use by default.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,7 +129,7 @@ def random_baseline(spark: SparkSession, data_dir: str, budget: float = 0.20, dr
 
 def _selection(scored: DataFrame, budget: float, draws: int, seed: int) -> DataFrame:
     k = priority.queue_size(scored.count(), budget)
-    return priority.random_draws(scored, k, draws, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    return priority.random_draws(scored, k, draws, seed)
 
 
 def territorial_coverage(spark: SparkSession, data_dir: str, budget: float = 0.20,
@@ -147,7 +146,7 @@ def strategy_comparison(spark: SparkSession, data_dir: str, budget: float = 0.20
     scored = scored_tickets(spark, data_dir)
     queue = priority.priority_queue(
         priority.priority_score(shared_components(spark, data_dir)), budget)
-    queue = queue.persist(StorageLevel.MEMORY_AND_DISK)
+    queue = storage.cut_lineage(queue)
     sel = _selection(scored, budget, draws, seed)
     return priority.strategy_comparison(
         priority.budget_metrics(queue, scored),
@@ -209,7 +208,7 @@ def prioritize_scored(scored: DataFrame, budget: float = 0.20, out_root: str | N
         "ticket_id", "p_delay", "urgency", "equity", "context", "priority_score", "rank",
         (F.col("rank") <= k).alias("selected"))
     if out_root:
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        out = storage.cut_lineage(out)
         queue = out.where("selected").select("rank", "ticket_id", "priority_score")
         queue.write.mode("overwrite").parquet(f"{out_root}/priority_queue")
         sel = _selection(scored, budget, draws, seed)

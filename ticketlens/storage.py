@@ -69,7 +69,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder, so retries never recompute
-    the whole upstream plan and lost executors lose nothing."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write `df` to the shared folder and start later plans from the files.
+
+    A retry never recomputes the upstream plan, a lost executor loses nothing,
+    and each later plan reads only the columns and row groups it needs.
+    """
+    path = fresh_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
