@@ -84,13 +84,6 @@ def ticket_attributes(clean: DataFrame) -> DataFrame:
     )
 
 
-def territory_levels(clean: DataFrame, districts: DataFrame) -> DataFrame:
-    """The three parent territory levels of each ticket, 'unknown' when missing."""
-    d = F.broadcast(districts.select("district_id", *TERRITORIAL))
-    t = clean.select("ticket_id", "district_id").join(d, "district_id", "left")
-    return t.select("ticket_id", *[or_unknown(c).alias(c) for c in TERRITORIAL])
-
-
 def training_rain_p95(labels_with_date: DataFrame, weather: DataFrame, q: float = 0.95):
     """Exact p95 of precipitation over distinct weather days opened on by training tickets."""
     train_days = labels_with_date.where(F.col("split") == "train").select(
@@ -122,11 +115,6 @@ def tickets_with_weather(clean: DataFrame, labels_with_date: DataFrame, weather:
 # ---------------------------------------------------------------- encodings
 
 
-def level_table(attributes: DataFrame, territory: DataFrame) -> DataFrame:
-    """ticket_id plus the seven encoded categorical levels."""
-    return attributes.select("ticket_id", *CATEGORICAL).join(territory, "ticket_id")
-
-
 def _long_levels(df: DataFrame, extra: list[str]) -> DataFrame:
     return df.select("ticket_id", *extra, *ENCODED).unpivot(
         ["ticket_id", *extra], ENCODED, "column", "level"
@@ -212,15 +200,10 @@ def encode_wide(rows: DataFrame, mapping: DataFrame, prior: DataFrame | None = N
     return out
 
 
-def district_rate_fit(labels: DataFrame, attributes: DataFrame,
-                      label: str = "resolved") -> tuple[DataFrame, DataFrame]:
+def district_rate_fit(train: DataFrame, label: str = "resolved") -> tuple[DataFrame, DataFrame]:
     """Unsmoothed training rate per district id, and the training prior g."""
-    train = labels.where(F.col("split") == "train").select("ticket_id", label).join(
-        attributes.select("ticket_id", "district_id"), "ticket_id"
-    )
     rates = train.groupBy("district_id").agg(F.avg(label).alias("rate"))
-    prior = train.agg(F.avg(label).alias("g"))
-    return rates, prior
+    return rates, train.agg(F.avg(label).alias("g"))
 
 
 def district_rate_apply(df: DataFrame, rates: DataFrame, prior: DataFrame) -> DataFrame:

@@ -54,12 +54,10 @@ def agency_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of the training feature matrix before scaling."""
-    from ticketlens.plans.resolution import ResolutionInputs
+    from ticketlens.plans.resolution import feature_set
 
-    ri = ResolutionInputs.of(TicketData.of(spark, data_dir))
-    train = ri.numeric.where(F.col("split") == "train")
-    return describe_columns(train, ["latitude", "longitude", "temp_max", "temp_min", "temp_mean",
-                                    "precipitation_sum", "rain_sum", "windspeed_max"],
+    fs = feature_set(spark, data_dir)
+    return describe_columns(fs.unscaled.where(F.col("split") == "train"), fs.feature_columns,
                             name="feature")
 
 

@@ -102,8 +102,7 @@ def equity_from_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equity of test tickets from the training district-rate table."""
     ri = ResolutionInputs.of(TicketData.of(spark, data_dir))
     rates, _ = ri.district_rates
-    test = ri.labeled.where(F.col("split") == "test").select("ticket_id").join(
-        ri.attributes.select("ticket_id", "district_id"), "ticket_id")
+    test = ri.of_split("test").select("ticket_id", "district_id")
     return priority.equity_from_rates(test, rates)
 
 

@@ -67,48 +67,35 @@ class ResolutionInputs:
     def labeled(self) -> DataFrame:
         return self.labels.where(F.col("split").isNotNull())
 
-    @cached_property
-    def attributes(self) -> DataFrame:
-        return fx.ticket_attributes(self.data.clean)
-
-    @cached_property
-    def territory(self) -> DataFrame:
-        return fx.territory_levels(self.data.clean, self.data.districts)
-
     @cached_property
     def weather(self) -> DataFrame:
         return fx.tickets_with_weather(self.data.clean, self.labels, self.data.weather)
 
     @cached_property
-    def levels(self) -> DataFrame:
-        return fx.level_table(self.attributes, self.territory)
+    def rows(self) -> DataFrame:
+        """Labeled tickets with every feature that needs no fitting."""
+        return self.data.keep(feature_rows(self.data))
+
+    def of_split(self, split: str) -> DataFrame:
+        return self.rows.where(F.col("split") == split)
 
     @cached_property
     def numeric(self) -> DataFrame:
         """Labeled tickets with the eight numeric columns (before completion)."""
-        lab = self.labeled.select("ticket_id", "split")
-        return (
-            lab.join(self.attributes.select("ticket_id", "latitude", "longitude"), "ticket_id")
-            .join(self.weather.select("ticket_id", *fx.NUMERIC[2:]), "ticket_id")
-        )
-
-    @cached_property
-    def train_levels(self) -> DataFrame:
-        train = self.labeled.where(F.col("split") == "train").select("ticket_id", "resolved")
-        return train.join(self.levels, "ticket_id")
+        return self.rows.select("ticket_id", "split", *fx.NUMERIC)
 
     @cached_property
     def encoder(self):
-        return fx.target_encode_fit(self.train_levels)
+        return fx.target_encode_fit(self.of_split("train"))
 
     @cached_property
     def folds(self) -> DataFrame:
-        train = self.labeled.where(F.col("split") == "train").select("ticket_id", "resolved")
+        train = self.of_split("train").select("ticket_id", "resolved", *fx.ENCODED)
         return _assign_folds(train, k=5, seed=42, stratify="resolved")
 
     @cached_property
     def district_rates(self):
-        return fx.district_rate_fit(self.labeled, self.attributes)
+        return fx.district_rate_fit(self.of_split("train"))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> ResolutionInputs:
@@ -161,25 +148,19 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_encode_oof(spark: SparkSession, data_dir: str) -> DataFrame:
-    ri = _inputs(spark, data_dir)
-    train = ri.folds.join(ri.levels, "ticket_id")
-    return fx.target_encode_oof(train)
+    return fx.target_encode_oof(_inputs(spark, data_dir).folds)
 
 
 def target_encode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     ri = _inputs(spark, data_dir)
     mapping, prior = ri.encoder
-    test = ri.labeled.where(F.col("split") == "test").select("ticket_id").join(ri.levels,
-                                                                                 "ticket_id")
-    return fx.target_encode_apply(test, mapping, prior)
+    return fx.target_encode_apply(ri.of_split("test"), mapping, prior)
 
 
 def district_resolution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     ri = _inputs(spark, data_dir)
     rates, prior = ri.district_rates
-    lab = ri.labeled.select("ticket_id", "split").join(
-        ri.attributes.select("ticket_id", "district_id"), "ticket_id"
-    )
+    lab = ri.rows.select("ticket_id", "split", "district_id")
     return fx.district_rate_apply(lab, rates, prior).select("ticket_id", "split", "district_id",
                                                             "rate")
 
@@ -211,11 +192,21 @@ class FeatureSet:
 
     matrix: DataFrame
     feature_columns: list[str]
+    unscaled: DataFrame
     fitted: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def feature_rows(data: TicketData) -> DataFrame:
-    """Labeled tickets with every per-ticket feature that needs no fitting.
+def open_tickets(data: TicketData) -> DataFrame:
+    """Tickets that are still open: split 'open' and no label."""
+    return data.clean.where(F.col("closed_at").isNull()).withColumns(
+        {"split": F.lit("open"), "resolved": F.lit(None).cast("int")})
+
+
+def feature_rows(data: TicketData, tickets: DataFrame | None = None,
+                 rain_p95: DataFrame | None = None) -> DataFrame:
+    """Tickets (default: the labeled ones) with every feature that needs no fitting.
+
+    `rain_p95` is the extreme-rain threshold, by default that of the training days.
 
     One pass over the clean tickets with broadcast lookups of the day-level
     tables (weather, holiday distance) and the district dimension, so no
@@ -227,10 +218,13 @@ def feature_rows(data: TicketData) -> DataFrame:
         "open_date", F.col("is_holiday").cast("int").alias("is_holiday"),
         "days_since_last_holiday", "days_until_next_holiday"))
     dist = F.broadcast(data.districts.select("district_id", *fx.TERRITORIAL))
-    p95 = F.broadcast(fx.training_rain_p95(ri.labels, data.weather))
+    if rain_p95 is None:
+        rain_p95 = fx.training_rain_p95(ri.labels, data.weather)
+    p95 = F.broadcast(rain_p95)
     cal = calendar.calendar_columns("opened_at")
-    lab = fx.with_labels(data.clean).where(F.col("split").isNotNull())
-    j = lab.join(w, "open_date", "left").join(hol, "open_date", "left").join(
+    if tickets is None:
+        tickets = fx.with_labels(data.clean).where(F.col("split").isNotNull())
+    j = tickets.join(w, "open_date", "left").join(hol, "open_date", "left").join(
         dist, "district_id", "left").crossJoin(p95)
     unknown = F.lit("unknown")
     return j.select(
@@ -253,6 +247,40 @@ def feature_rows(data: TicketData) -> DataFrame:
     )
 
 
+def with_context(data: TicketData, encoded: DataFrame, rates: DataFrame,
+                 prior: DataFrame) -> DataFrame:
+    """Add the fitted district rate and the 7-day load to encoded rows."""
+    lookup = sized_lookup(rates.select("district_id",
+                                       F.col("rate").alias("district_resolution_rate")))
+    m = encoded.join(lookup, "district_id", "left").crossJoin(F.broadcast(prior))
+    m = m.withColumn("district_resolution_rate",
+                     F.coalesce("district_resolution_rate", "g")).drop("g")
+    load = _lookback_counts(data.clean, {"district_count_7d": "district_id",
+                                         "type_count_7d": "type"})
+    return m.join(load, "ticket_id").withColumn("planning_area", F.col("raw_planning_area"))
+
+
+def with_gaps_flagged(m: DataFrame, flags: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add the fitted missing flags; returns the rows and the feature columns."""
+    flagged = [r["column"] for r in flags.where("flagged").orderBy("column").collect()]
+    columns = BASE_FEATURES + [f"{c}_missing" for c in flagged]
+    m = fx.add_missing_flags(m, flagged)
+    return m.withColumns({c: F.col(c).cast("double") for c in columns}), columns
+
+
+def scoring_features(data: TicketData, tickets: DataFrame | None,
+                     fitted: dict[str, DataFrame]) -> tuple[DataFrame, list[str]]:
+    """Feature rows of tickets that no statistic was fitted on, from stored state."""
+    rows = feature_rows(data, tickets, fitted["rain_p95"])
+    encoded = fx.encode_wide(rows, fitted["encoding"].select("column", "level", "value"),
+                             prior=fitted["encoding_prior"])
+    m = with_context(data, encoded, fitted["district_rates"], fitted["district_prior"])
+    m, columns = with_gaps_flagged(m, fitted["missing_flags"])
+    m = fx.median_apply(m, fitted["medians"])
+    m = fx.scaler_apply(m, fitted["scaler"], fx.scaled_columns(columns))
+    return m.select("ticket_id", "split", "resolved", *columns, *CONTEXT), columns
+
+
 def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
     """Labeled, encoded, imputed and scaled matrices for both splits.
 
@@ -266,7 +294,8 @@ def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
     """
     keep = storage.cut_lineage if checkpoint else (lambda df: df)
     # Both are read by several fits and lookups below: materialize them once.
-    rows = keep(feature_rows(data))
+    rain_p95 = keep(fx.training_rain_p95(ResolutionInputs.of(data).labels, data.weather))
+    rows = keep(feature_rows(data, rain_p95=rain_p95))
     train = keep(_assign_folds(rows.where(F.col("split") == "train"), k=5, seed=42,
                                stratify="resolved"))
     test = rows.where(F.col("split") == "test")
@@ -276,27 +305,16 @@ def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
     test_enc = fx.encode_wide(test, mapping.select("column", "level", "value"), prior=prior)
     m = train_enc.unionByName(test_enc)
 
-    rates = train.groupBy("district_id").agg(F.avg("resolved").alias("rate"))
-    rate_prior = train.agg(F.avg("resolved").alias("g"))
-    rate_lookup = sized_lookup(rates.select("district_id",
-                                            F.col("rate").alias("district_resolution_rate")))
-    m = m.join(rate_lookup, "district_id", "left").crossJoin(F.broadcast(rate_prior))
-    m = m.withColumn("district_resolution_rate",
-                     F.coalesce("district_resolution_rate", "g")).drop("g")
-    load = _lookback_counts(data.clean, {"district_count_7d": "district_id",
-                                         "type_count_7d": "type"})
-    m = m.join(load, "ticket_id").withColumn("planning_area", F.col("raw_planning_area"))
+    rates, rate_prior = fx.district_rate_fit(train)
+    m = with_context(data, m, rates, rate_prior)
 
     # The joined matrix feeds four fits and the final projection: materialize it once.
     m = keep(m)
     flags = fx.missing_flags_fit(m)
-    flagged = [r["column"] for r in flags.where("flagged").select("column").collect()]
-    m = fx.add_missing_flags(m, flagged)
+    unscaled, feature_columns = with_gaps_flagged(m, flags)
     medians = fx.median_fit(m)
-    m = fx.median_apply(m, medians)
-    feature_columns = BASE_FEATURES + [f"{c}_missing" for c in flagged]
+    m = fx.median_apply(unscaled, medians)
     to_scale = fx.scaled_columns(feature_columns)
-    m = m.withColumns({c: F.col(c).cast("double") for c in feature_columns})
     scaler = fx.scaler_fit(m, to_scale)
     m = fx.scaler_apply(m, scaler, to_scale)
     m = keep(m.select("ticket_id", "split", "resolved", *feature_columns, *CONTEXT))
@@ -305,19 +323,33 @@ def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
     return FeatureSet(
         matrix=m,
         feature_columns=feature_columns,
+        unscaled=unscaled,
         fitted={
             "encoding": mapping, "encoding_prior": prior, "district_rates": rates,
             "district_prior": rate_prior, "missing_flags": flags, "medians": medians,
-            "scaler": scaler,
+            "scaler": scaler, "rain_p95": rain_p95,
         },
     )
 
 
+FITTED_TABLES = ["encoding", "encoding_prior", "district_rates", "district_prior",
+                 "missing_flags", "medians", "scaler", "rain_p95"]
+
+
+def store_fitted(fs: FeatureSet, root: str) -> None:
+    """Write every fitted table, so that later sessions can score new tickets."""
+    for name in FITTED_TABLES:
+        fs.fitted[name].write.mode("overwrite").parquet(f"{root}/{name}")
+
+
+def load_fitted(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(f"{root}/{name}") for name in FITTED_TABLES}
+
+
 def store_feature_set(fs: FeatureSet, root: str) -> None:
     """Write the matrix partitioned by split and every fitted table beside it."""
     fs.matrix.write.mode("overwrite").partitionBy("split").parquet(f"{root}/matrix")
-    for name, df in fs.fitted.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{root}/fitted/{name}")
+    store_fitted(fs, f"{root}/fitted")
 
 
 def feature_set(spark: SparkSession, data_dir: str) -> FeatureSet:
@@ -338,44 +370,24 @@ def standin_scored(ri: ResolutionInputs) -> DataFrame:
 
     y_proba = round(min(1, subtype encoding x district rate / g), 9).
     """
-    data = ri.data
-    lab = ri.labeled
     mapping, prior = ri.encoder
-    test = lab.where(F.col("split") == "test").select("ticket_id", F.col("resolved").alias("y_true"))
-    test_levels = test.select("ticket_id").join(ri.levels, "ticket_id")
-    sub_enc = fx.target_encode_apply(test_levels, mapping, prior).where(
-        F.col("column") == "subtype"
-    ).select("ticket_id", F.col("value").alias("subtype_encoded"))
-    rates, rate_prior = ri.district_rates
-    drate = fx.district_rate_apply(
-        test.select("ticket_id").join(ri.attributes.select("ticket_id", "district_id"),
-                                      "ticket_id"),
-        rates, rate_prior,
-    ).select("ticket_id", "district_id", F.col("rate").alias("district_rate"))
-    num = ri.numeric
-    filled = fx.median_apply(num, fx.median_fit(num)).select("ticket_id", "precipitation_sum")
-    wflags = ri.weather.select("ticket_id", "is_extreme_rain", "is_extreme_heat")
-    terr = data.clean.select("ticket_id", "district_id").join(
-        F.broadcast(data.districts.select("district_id", "planning_area")), "district_id", "left"
-    ).select("ticket_id", "planning_area")
-    attrs = ri.attributes.select("ticket_id", "type")
-    hour = data.clean.select("ticket_id", F.hour("opened_at").alias("hour"))
-    g = F.broadcast(prior)
-    s = (
-        test.join(sub_enc, "ticket_id").join(drate, "ticket_id").crossJoin(g)
-        .withColumn("y_proba", F.round(F.least(F.lit(1.0), F.col("subtype_encoded")
-                                               * F.col("district_rate") / F.col("g")), 9))
-    )
-    s = s.withColumn("y_pred", (F.col("y_proba") >= 0.5).cast("int"))
-    s = (
-        s.join(filled, "ticket_id").join(wflags, "ticket_id").join(terr, "ticket_id")
-        .join(attrs, "ticket_id").join(hour, "ticket_id")
-    )
+    rates, _ = ri.district_rates
+    subtypes = sized_lookup(mapping.where(F.col("column") == "subtype").select(
+        F.col("level").alias("subtype"), F.col("value").alias("subtype_encoded")))
+    districts = sized_lookup(rates.select("district_id", F.col("rate").alias("district_rate")))
+    rain = ["precipitation_sum"]
+    test = fx.median_apply(ri.of_split("test"), fx.median_fit(ri.rows, rain), rain)
+    s = test.join(subtypes, "subtype", "left").join(districts, "district_id", "left").crossJoin(
+        F.broadcast(prior))
+    s = s.withColumns({c: F.coalesce(c, "g") for c in ("subtype_encoded", "district_rate")})
+    s = s.withColumn("y_proba", F.round(F.least(
+        F.lit(1.0), F.col("subtype_encoded") * F.col("district_rate") / F.col("g")), 9))
     return s.select(
-        "ticket_id", F.col("y_true").cast("int").alias("y_true"), "y_proba",
-        F.col("y_pred").cast("int").alias("y_pred"), "subtype_encoded", "district_rate",
-        "precipitation_sum", "is_extreme_rain", "is_extreme_heat", "planning_area", "district_id",
-        "type", F.col("hour").cast("int").alias("hour"),
+        "ticket_id", F.col("resolved").cast("int").alias("y_true"), "y_proba",
+        (F.col("y_proba") >= 0.5).cast("int").alias("y_pred"), "subtype_encoded", "district_rate",
+        "precipitation_sum", "is_extreme_rain", "is_extreme_heat",
+        F.col("raw_planning_area").alias("planning_area"), "district_id", "type",
+        F.col("hour").cast("int").alias("hour"),
     )
 
 

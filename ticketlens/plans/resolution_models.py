@@ -23,7 +23,15 @@ from ticketlens import storage
 from ticketlens.operators import explain, metrics, models
 from ticketlens.plans.inputs import TicketData
 from ticketlens.plans.prioritization import model_comparison
-from ticketlens.plans.resolution import FeatureSet, feature_set, store_feature_set
+from ticketlens.plans.resolution import (
+    FeatureSet,
+    feature_set,
+    load_fitted,
+    open_tickets,
+    scoring_features,
+    store_feature_set,
+    store_fitted,
+)
 
 
 
@@ -38,13 +46,14 @@ def _split(fs: FeatureSet, name: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, data_dir: str, name: str, fit):
-    """Fit once per session and folder; save the model to the store."""
+    """Fit once per session and folder; save the model and its feature state."""
     data = TicketData.of(spark, data_dir)
     key = f"model:{name}"
     if key not in data.derived:
         model = fit()
         path = f"{model_store(spark, data_dir)}/{name}"
         model.write().overwrite().save(path)
+        store_fitted(feature_set(spark, data_dir), f"{path}_features")
         data.derived[key] = (model, path)
     return data.derived[key]
 
@@ -189,8 +198,8 @@ def train_resolution_models(spark: SparkSession, data_dir: str) -> DataFrame:
     selection fold (never the test year), and write its test predictions.
 
     Candidates are fitted on four fifths of the training year and compared on
-    the remaining fifth; the chosen candidate, as fitted there, scores the
-    test year and is saved as the chosen model.
+    the remaining fifth; the chosen one is fitted again on the whole training
+    year, scores the test year and is saved as the chosen model.
     """
     fs = feature_set(spark, data_dir)
     feats = fs.feature_columns
@@ -230,8 +239,8 @@ def train_resolution_models(spark: SparkSession, data_dir: str) -> DataFrame:
     comparison = storage.cut_lineage(comparison)
     comparison.write.mode("overwrite").parquet(f"{root}/comparison")
     chosen = comparison.where("is_best").select("model").first()[0]
-    model = fitted[chosen]
-    spark.createDataFrame([(chosen, f"{root}/selection/{chosen}", type(model).__name__)],
+    model, path = _fitted(spark, data_dir, chosen, lambda: candidates[chosen](_split(fs, "train")))
+    spark.createDataFrame([(chosen, path, type(model).__name__)],
                           "model string, path string, kind string").coalesce(1).write.mode(
         "overwrite").parquet(f"{root}/chosen")
     test = _split(fs, "test").withColumn("y_true", F.col("resolved").cast("int"))
@@ -250,30 +259,34 @@ _MODEL_KINDS = {
 }
 
 
-def load_chosen_model(spark: SparkSession, data_dir: str):
-    """The model train_resolution_models chose, or None when it has not run."""
+def stored_model(spark: SparkSession, data_dir: str):
+    """The saved model and its path: the one `train_resolution_models` chose,
+    or else the 'deep' boosted model, fitted now if the store has none."""
     root = model_store(spark, data_dir)
-    if not storage.is_complete(spark, f"{root}/chosen"):
-        return None
-    row = spark.read.parquet(f"{root}/chosen").first()
-    return _MODEL_KINDS[row["kind"]].load(row["path"])
+    if storage.is_complete(spark, f"{root}/chosen"):
+        row = spark.read.parquet(f"{root}/chosen").first()
+        return _MODEL_KINDS[row["kind"]].load(row["path"]), row["path"]
+    path = f"{root}/boosted_deep"
+    if not storage.is_complete(spark, f"{path}_features/rain_p95"):
+        _fitted(spark, data_dir, "boosted_deep", _boosted(spark, data_dir, "deep"))
+    return GBTClassificationModel.load(path), path
 
 
-def score_tickets(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Batch scoring with a model loaded back from the model store.
+def score_tickets(spark: SparkSession, data_dir: str, threshold: float = 0.5,
+                  still_open: bool = False) -> DataFrame:
+    """Score the test year's tickets, or those still open, from the model store.
 
-    The model chosen by `train_resolution_models` is used when the store has
-    one; otherwise the saved 'deep' boosted model.
+    The model, encodings, rates, medians, flags and scaler are all read back,
+    so a new session scores tickets without fitting anything.
     """
-    fs = feature_set(spark, data_dir)
-    loaded = load_chosen_model(spark, data_dir)
-    if loaded is None:
-        _, path = _fitted(spark, data_dir, "boosted_deep", _boosted(spark, data_dir, "deep"))
-        loaded = GBTClassificationModel.load(path)
-    test = _split(fs, "test")
-    out = models.predict_proba(loaded, test, fs.feature_columns, threshold).select(
-        "ticket_id", "y_proba", "y_pred")
-    out.write.mode("overwrite").parquet(f"{model_store(spark, data_dir)}/scored_tickets")
+    data = TicketData.of(spark, data_dir)
+    model, path = stored_model(spark, data_dir)
+    rows, columns = scoring_features(data, open_tickets(data) if still_open else None,
+                                     load_fitted(spark, f"{path}_features"))
+    kind = "open" if still_open else "test"
+    out = data.keep(models.predict_proba(model, rows.where(F.col("split") == kind), columns, threshold).select(
+        "ticket_id", "y_proba", "y_pred"))
+    out.write.mode("overwrite").parquet(f"{model_store(spark, data_dir)}/scored_{kind}")
     return out
 
 
