@@ -3,8 +3,8 @@
 `TicketData.of(spark, data_dir)` reads the four landed tables from
 `<data_dir>/<name>.parquet` and exposes the cleaned forms later jobs start
 from.  One instance is shared per session and folder, and the tables most
-jobs start from (clean tickets, weather days) are checkpointed into the
-shared checkpoint folder: later plans start from a short lineage, nothing is
+jobs start from (clean tickets, weather days) are written to the shared
+checkpoint folder: later plans read only the columns they use, nothing is
 pinned in executor memory, and a lost executor costs no recomputation.
 """
 
