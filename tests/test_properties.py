@@ -8,6 +8,7 @@ from tests.helpers import assert_same
 from ticketlens.operators.windows import lookback_counts
 from ticketlens.plans import prioritization as pq
 from ticketlens.sources import merge_ticket_versions, read_tickets, upsert_versions
+from ticketlens.storage import cut_lineage
 
 
 def test_merge_ignores_row_order_and_batching(spark, sf0001):
@@ -50,12 +51,21 @@ def _windows_on_one_partition(plan: str) -> int:
 
 
 def test_ticket_level_rankings_never_use_a_single_partition(spark, sf0001, monkeypatch):
-    # Make the small test table span several rank buckets, as a large one would.
+    # Ranks are read from stored tables, so the plans that write those count too.
     from ticketlens.operators import ranking
 
-    monkeypatch.setattr(ranking, "_ROWS_PER_BUCKET", 50)
+    written = []
+
+    def store(df):
+        written.append(_plan(df))
+        return cut_lineage(df)
+
+    monkeypatch.setattr(ranking, "cut_lineage", store)
     for q in (pq.priority_queue, pq.gain_curve, pq.random_baseline, pq.roc_curve):
-        assert _windows_on_one_partition(_plan(q(spark, sf0001))) == 0, q.__name__
+        written.clear()
+        plans = [_plan(q(spark, sf0001)), *written]
+        assert [_windows_on_one_partition(p) for p in plans] == [0] * len(plans), q.__name__
+        assert any("rangepartitioning" in p for p in written), q.__name__
 
 
 def test_no_python_udf_in_core_ticket_plans(spark, sf0001):
@@ -70,8 +80,6 @@ def test_test_labels_never_change_a_feature(spark, sf0001):
     from ticketlens.plans.inputs import TicketData
     from ticketlens.plans.resolution import build_feature_set
 
-    from ticketlens.storage import cut_lineage
-
     base = TicketData(spark, sf0001)
     flipped = TicketData(spark, sf0001)
     # Every test-year ticket closes 30 days later: its label changes, nothing else.
