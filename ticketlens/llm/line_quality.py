@@ -20,6 +20,7 @@ FIT_DOCUMENTS = 4000
 MIN_SCORE = 0.3
 
 _SYMBOLS = re.compile(r"[^\w\s.,;:'\"()!?-]|[!?]{2,}")
+_DIGIT = re.compile(r"\d")
 _UPPER = re.compile(r"[^\W\d_a-zß-öø-ÿ]")
 
 
@@ -30,7 +31,7 @@ def _line(line: str) -> list[float]:
     again = sum(a == b for a, b in zip(words, words[1:])) / n
     letters = sum(map(len, words))
     return [len(_SYMBOLS.findall(line)) / n, len(_UPPER.findall(line)) / chars, again,
-            len(set(words)) / n, min(2.0, letters / n / 10), sum(c.isdigit() for c in line[:2000]) / min(chars, 2000),
+            len(set(words)) / n, min(2.0, letters / n / 10), len(_DIGIT.findall(line)) / chars,
             float(line.rstrip()[-1:] in set(".!?:;\"')")), min(1.0, n / 20)]
 
 
