@@ -59,6 +59,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_pairs_are_found_in_a_family_of_form_letters(spark):
+    # Similarity is 0.84 between any two letters and 0.87 between the two of a pair.
+    form = words(187, 20)
+    texts = [(2 * i + j, f"{form} {words(3, 1000 + i)} {words(14, 2000 + 2 * i + j)}") for i in range(100) for j in (0, 1)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(frame(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i, _ in texts}
+
+
 def test_repeated_text_matches_byte_scan(spark):
     shared, other = words(60, 3), words(40, 4)
     texts = [(1, words(50, 5) + shared + words(20, 6)), (2, shared[30:] + words(9, 7)), (3, other), (4, other),

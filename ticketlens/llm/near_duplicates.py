@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm.components import connected_components
@@ -11,31 +11,86 @@ from ticketlens.llm.tables import saved, table
 
 #: Smallest linked similarity, in hundredths.
 MIN_SIMILARITY = 85
+#: Hubs of a bucket in the first round after the stars, about, and the growth of
+#: their number from round to round.
+HUBS = 16
 
 
-def _candidates(sketches: DataFrame, min_similarity: int) -> DataFrame:
-    """Pairs (u, v) of different sets worth comparing.
-
-    Every shared bucket becomes two stars rather than all its pairs: one
-    around the member that shares most buckets with others (the original
-    among its edited copies), one around a member drawn anew for each bucket,
-    so that two documents which meet in several buckets also meet as hub and
-    ray.  Pairs grow with the documents, not with the square of a group.
-    """
+def _members(sketches: DataFrame) -> DataFrame:
+    """(bucket, key, n) of every bucket that different sets share."""
     rows = sketches.where("n > 0").select("key", "n", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b")
-    members = saved(rows.join(shared.select("bucket"), "bucket").distinct(), "bucket-members")
+    return saved(rows.join(shared.select("bucket"), "bucket").distinct(), "bucket-members")
+
+
+def _pairs(members: DataFrame, hubs: DataFrame, min_similarity: int, apart: Column) -> DataFrame:
+    """Pairs (u, v) of a bucket's hub and its members whose set sizes allow a link."""
+    alike = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * min_similarity
+    return (members.join(hubs, "bucket").where(apart & alike)
+            .select(F.least("key", "hub.key").alias("u"), F.greatest("key", "hub.key").alias("v")).distinct())
+
+
+def _stars(members: DataFrame, min_similarity: int) -> DataFrame:
+    """Two stars for every bucket: one around the member that shares most
+    buckets with others (the original among its edited copies), one around a
+    member drawn anew for each bucket.  They link most groups with few pairs."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     reach = members.join(sizes, "bucket").groupBy("key").agg(F.sum("size").alias("reach"))
-    ranked = members.join(reach, "key")
-    hubs = ranked.groupBy("bucket").agg(
+    hubs = members.join(reach, "key").groupBy("bucket").agg(
         F.max(F.struct("reach", "key", "n")).alias("widest"),
         F.min(F.struct(F.xxhash64("bucket", "key").alias("draw"), "key", "n")).alias("drawn"))
     hub = F.explode(F.array(F.struct("widest.key", "widest.n"), F.struct("drawn.key", "drawn.n")))
-    pairs = members.join(hubs.select("bucket", hub.alias("hub")), "bucket").where("key <> hub.key")
-    alike = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * min_similarity
-    return (pairs.where(alike)
-            .select(F.least("key", "hub.key").alias("u"), F.greatest("key", "hub.key").alias("v")).distinct())
+    return _pairs(members, hubs.select("bucket", hub.alias("hub")), min_similarity, F.col("key") != F.col("hub.key"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
+    """The pairs whose whole sets are alike."""
+    return (pairs.join(sets.select(F.col("key").alias("u"), F.col("shingles").alias("x")), "u")
+            .join(sets.select(F.col("key").alias("v"), F.col("shingles").alias("y")), "v")
+            .withColumn("both", F.size(F.array_intersect("x", "y")))
+            .where(F.col("both") * 100 >= (F.size("x") + F.size("y") - F.col("both")) * min_similarity)
+            .select("u", "v"))
+
+
+def _with_root(rows: DataFrame, groups: DataFrame, key: str, root: str) -> DataFrame:
+    found = groups.select(F.col("node").alias(key), F.col("root").alias(root))
+    return rows.join(found, key, "left").withColumn(root, F.coalesce(root, key))
+
+
+def _linked_groups(members: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
+    """(node, root) of all sets that links connect, as if every pair that
+    shares a bucket had been compared.
+
+    The stars come first.  In a bucket that they leave in several groups, each
+    member outside the largest one (its home) then becomes a hub in its turn
+    and meets all members of other groups.  Groups only grow, so of two members
+    that end apart, one was never at home and has met the other.  The number of
+    hubs grows from round to round, as most groups join early.
+    """
+    tried = saved(_stars(members, min_similarity), "candidate-pairs")
+    groups = connected_components(_confirmed(tried, sets, min_similarity))
+    parts = _with_root(members, groups, "key", "root").groupBy("bucket", "root").agg(F.count("*").alias("part"))
+    split = (parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("part").alias("size"),
+                                         F.max(F.struct("part", "root")).alias("largest"))
+             # The stars hold every pair of a bucket of two.
+             .where("parts > 1 and size > 2").select("bucket", "size", F.col("largest.root").alias("home")))
+    # By key alone: a member is hub in all its buckets at about the same time, so pairs repeat.
+    turn = F.floor(F.pmod(F.xxhash64("key"), F.lit(1 << 31)) / F.lit(1 << 31) * F.col("size"))
+    rest = saved(members.join(split, "bucket").select("bucket", "key", "n", "home", turn.alias("turn")), "split-buckets")
+    last = rest.agg(F.max("turn")).first()[0]
+    start, end = 0, HUBS
+    while last is not None and start <= last:
+        placed = _with_root(_with_root(rest, groups, "key", "root"), groups, "home", "home_root")
+        hubs = (placed.where((F.col("turn") >= start) & (F.col("turn") < end) & (F.col("root") != F.col("home_root")))
+                .select("bucket", F.struct("key", "n", "root").alias("hub")))
+        pairs = _pairs(placed, hubs, min_similarity, F.col("root") != F.col("hub.root"))
+        pairs = saved(pairs.join(tried, ["u", "v"], "left_anti"), "candidate-pairs")
+        links = saved(_confirmed(pairs, sets, min_similarity), "new-links")
+        if not links.isEmpty():
+            groups = connected_components(groups.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(links))
+        tried = tried.unionByName(pairs)
+        start, end = end, end * HUBS
+    return groups
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -60,20 +115,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                      .select("doc_id", "text_hash", "s.*"), "sketches")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
 
-    pairs = saved(_candidates(sketches, min_similarity), "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("key")).distinct()
+    members = _members(sketches)
+    wanted = members.select("key").distinct()
     chosen = sketches.join(wanted, "key").groupBy("key").agg(F.min(order).alias("c")).select("c.*", "key")
     same = (rows["doc_id"].eqNullSafe(chosen["doc_id"])) & (rows["text_hash"] == chosen["text_hash"])
     texts = rows.join(chosen, same).select("key", "text")
     sets = saved(texts.select("key", shingle_set("text").alias("shingles")), "shingle-sets")
-    shared = F.size(F.array_intersect("x", "y"))
-    links = (pairs.join(sets.select(F.col("key").alias("u"), F.col("shingles").alias("x")), "u")
-             .join(sets.select(F.col("key").alias("v"), F.col("shingles").alias("y")), "v")
-             .withColumn("both", shared)
-             .where(F.col("both") * 100 >= (F.size("x") + F.size("y") - F.col("both")) * min_similarity)
-             .select("u", "v"))
-
-    groups = connected_components(links)
+    groups = _linked_groups(members, sets, min_similarity)
     placed = (sketches.join(groups, sketches["key"] == groups["node"], "left")
               .select("doc_id", "text_hash", "n", F.coalesce("root", "key").alias("root")))
     worded = placed.where("n > 0")
