@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ticketlens.llm.decontamination import find_leaks
@@ -15,6 +16,7 @@ from ticketlens.llm.line_quality import fit_line_field, marginals, score_quality
 from ticketlens.llm.near_duplicates import near_duplicates
 from ticketlens.llm.pseudonyms import pseudonymize
 from ticketlens.llm.repeated_text import remove_repeated_text
+from ticketlens.llm.shingles import band_keys
 from ticketlens.llm.source_mix import cycle, mix_sources
 from ticketlens.llm.toxicity import AIMED, NEGATED, REPORTED, HostileGrammar, fit_grammar, score_toxicity
 
@@ -67,6 +69,15 @@ def test_pairs_are_found_in_a_family_of_form_letters(spark):
     assert got == {i: i - i % 2 for i, _ in texts}
 
 
+@pytest.mark.parametrize("size", [5, 6, 7])
+def test_short_texts_share_a_band_with_their_shortened_copy(size):
+    draw, lost = np.random.default_rng(size), 0
+    for _ in range(1000):
+        whole = draw.integers(0, 1 << 64, size, dtype=np.uint64)
+        lost += not (band_keys(np.sort(whole)) == band_keys(np.sort(whole[:-1]))).any()
+    assert lost <= 5  # the band formula expects 0.6 at most
+
+
 def test_repeated_text_matches_byte_scan(spark):
     shared, other = words(60, 3), words(40, 4)
     texts = [(1, words(50, 5) + shared + words(20, 6)), (2, shared[30:] + words(9, 7)), (3, other), (4, other),

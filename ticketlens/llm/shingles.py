@@ -25,6 +25,8 @@ _BAND = _rng.integers(1, 1 << 63, BANDS, dtype=np.uint64)
 _BIN_START = (np.arange(BINS, dtype=np.float64) / BINS * 2.0**64).astype(np.uint64)
 #: Where an empty bin looks for a value: its own fixed random order of bins.
 _DONORS = _rng.integers(0, BINS, (64, BINS))
+#: The rest of that order, for the bins of short texts that meet none filled so far.
+_LATER = _rng.random((BINS, BINS))
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +83,10 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         if not empty.any():
             break
         donor = np.where(empty, tries, donor)
-    donor = np.where(filled[donor], donor, np.flatnonzero(filled)[0])
+    empty = np.flatnonzero(~filled[donor])
+    if len(empty):
+        full = np.flatnonzero(filled)
+        donor[empty] = full[_LATER[np.ix_(empty, full)].argmin(axis=1)]
     values = shingles[at[donor]].reshape(BANDS, ROWS)
     return mix((mix(values) * _ROW).sum(axis=1, dtype=np.uint64) ^ _BAND)
 
