@@ -154,6 +154,13 @@ def test_mix_keeps_every_row(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_fills_every_block(spark):
+    docs = spark.createDataFrame([(i, "a" if i % 3 else None) for i in range(3000)], "doc_id long, source string")
+    sizes = Counter((r["source"], r["mix_slot"]) for r in mix_sources(docs, block_docs=64).collect())
+    for name, n in (("a", 2000), (None, 1000)):
+        assert [c for (s, _), c in sorted(sizes.items(), key=lambda x: x[0][1]) if s == name] == [64] * (n // 64) + [n % 64]
+
+
 def test_language_of_odd_texts(spark):
     labelled = spark.createDataFrame([(i, " ".join(random.Random(i).choices(w.split(), k=60)), g) for i in range(60) for g, w in (
         ("en", "the and of with which house water people under there"), ("de", "der und das nicht welche haus wasser leute unter"))],

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm.tables import table
+from ticketlens.operators.ranking import ordered_scan
 
 #: Documents in a block, and slots in one cycle of the schedule (about).
 BLOCK_DOCS = 64
@@ -54,12 +55,13 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     gets the smallest weight given, so nothing is dropped.  Without `weights`
     a source weighs as the square root of its number of documents, which
     lifts small sources.  Weights are rounded to parts of about `cycle_slots`,
-    one at least.  A null source is a source of its own.  Rows are dealt to
-    the blocks of their source by a hash, so blocks hold `block_docs` rows on
-    average and repeated rows share a block.  An empty table stays empty.
+    one at least.  A null source is a source of its own.  The rows of a source
+    are numbered in the order of a hash and cut into blocks of exactly
+    `block_docs` rows; only its last block may hold fewer.  An empty table
+    stays empty.
 
-    Only the number of documents of each source reaches the driver; a block's
-    slot follows from its number, so no task sees a whole source.
+    Only the number of documents of each source reaches the driver; rows are
+    numbered range by range, so no task sees a whole source.
     """
     spark = docs.sparkSession
     counts = {r["s"]: r["n"] for r in docs.groupBy(F.col(source).alias("s")).agg(F.count("*").alias("n")).collect()}
@@ -74,14 +76,16 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     total = sum(parts)
     ends = min((n // a * total + at[n % a] for n, a, at in zip(blocks, parts, slots)), default=0)
     plan = spark.createDataFrame(
-        list(zip(names, blocks, parts, slots)), "mix_source string, blocks long, parts long, slots array<long>")
+        list(zip(range(len(names)), names, parts, slots)), "place int, mix_source string, parts long, slots array<long>")
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_rank", "in_ratio")])
     rows = docs.select(whole.alias("row")).withColumn("mix_rank", F.xxhash64(F.lit(seed), "row"))
-    block = F.pmod(F.xxhash64("mix_rank"), F.col("blocks"))
-    slot = F.floor(block / F.col("parts")) * total + F.get("slots", (block % F.col("parts")).cast("int"))
     # The plan has one row for each source, as many as were counted on the driver.
-    joined = rows.join(F.broadcast(plan), F.col("row").getField(source).eqNullSafe(F.col("mix_source")))
-    return (joined.withColumn("mix_slot", slot).withColumn("in_ratio", F.col("mix_slot") < ends)
+    placed = rows.join(F.broadcast(plan.select("place", "mix_source")),
+                       F.col("row").getField(source).eqNullSafe(F.col("mix_source"))).select("row", "mix_rank", "place")
+    ranked = ordered_scan(placed, ["mix_rank"], group=["place"]).join(F.broadcast(plan), "place")
+    block = F.floor((F.col("rank") - 1) / block_docs)
+    slot = F.floor(block / F.col("parts")) * total + F.get("slots", (block % F.col("parts")).cast("int"))
+    return (ranked.withColumn("mix_slot", slot).withColumn("in_ratio", F.col("mix_slot") < ends)
             .select("row.*", "mix_slot", "mix_rank", "in_ratio"))
 
 
