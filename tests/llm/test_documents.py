@@ -17,7 +17,7 @@ from ticketlens.llm.near_duplicates import near_duplicates
 from ticketlens.llm.pseudonyms import pseudonymize
 from ticketlens.llm.repeated_text import remove_repeated_text
 from ticketlens.llm.shingles import band_keys
-from ticketlens.llm.source_mix import cycle, mix_sources
+from ticketlens.llm.source_mix import cycle, mix_sources, mixed_documents
 from ticketlens.llm.toxicity import AIMED, NEGATED, REPORTED, HostileGrammar, fit_grammar, score_toxicity
 
 SCHEMA = "doc_id long, text string, n long, score double, key string"
@@ -161,6 +161,13 @@ def test_mix_fills_every_block(spark):
         assert [c for (s, _), c in sorted(sizes.items(), key=lambda x: x[0][1]) if s == name] == [64] * (n // 64) + [n % 64]
 
 
+def test_mixed_documents_are_whole(spark, tmp_path):
+    docs = frame(spark, [(i, words(9, i)) for i in range(50)]).withColumnRenamed("key", "source")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = mixed_documents(spark, str(tmp_path))
+    assert Counter(got.select(docs.columns).collect()) == Counter(docs.collect())
+
+
 def test_language_of_odd_texts(spark):
     labelled = spark.createDataFrame([(i, " ".join(random.Random(i).choices(w.split(), k=60)), g) for i in range(60) for g, w in (
         ("en", "the and of with which house water people under there"), ("de", "der und das nicht welche haus wasser leute unter"))],

@@ -95,7 +95,6 @@ def in_mix_order(mixed: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents' places in an order that mixes the sources by the square
-    root of their sizes."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "source")
-    return in_mix_order(mix_sources(docs))
+    """All documents in an order that mixes the sources by the square root of
+    their sizes."""
+    return in_mix_order(mix_sources(table(spark, data_dir, "documents")))
