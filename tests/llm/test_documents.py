@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
@@ -10,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ticketlens.llm.decontamination import find_leaks
+from ticketlens.llm.decontamination import MASKS, find_leaks
 from ticketlens.llm.language import fit_dictionaries, identify_language
 from ticketlens.llm.line_quality import fit_line_field, marginals, score_quality
 from ticketlens.llm.near_duplicates import near_duplicates
@@ -111,6 +112,21 @@ def test_leaks_survive_substitutions(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_masks_meet_every_accepted_overlap():
+    ones = [[i for i, m in enumerate(mask) if m == "1"] for mask in MASKS]
+    for size in (8, 9):
+        for equal in map(set, itertools.combinations(range(2 * size), size)):
+            assert any(all(at + i in equal for i in mask) for mask in ones for at in equal)
+
+
+def test_leaks_of_short_and_much_changed_items(spark):
+    item, short = words(16, 30), words(3, 31)
+    changed = " ".join(w if i % 2 else "other" for i, w in enumerate(item.split()))
+    docs = frame(spark, [(1, f"{words(9, 32)} {changed}"), (2, f"{words(5, 33)} {short}."), (3, short.rsplit(" ", 1)[0])])
+    items = spark.createDataFrame([(7, item), (8, short)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"], r["words"]) for r in find_leaks(docs, items).collect()} == {(1, 7, 8), (2, 8, 3)}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # All personal data below is made up for the test.
     card, text = "4111111111111111", "mail ann.b@site.example.org, +1 (202) 555-0147, 10.20.30.40, born 1984-02-29, card {}; ok 2.0"
@@ -180,9 +196,6 @@ def test_language_of_odd_texts(spark):
 
 
 def test_forward_backward_matches_enumeration():
-    import itertools
-
-    import numpy as np
     unary, link = np.array([0.3, -1.0, 2.0, 0.7, -0.2]), np.array([[0.5, -0.3], [0.1, 0.9]])
     p, pairs = marginals(unary, link, np.array([3, 0, 2]))
     for start, n in ((0, 3), (3, 2)):
