@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.components import connected_components
+from ticketlens.llm.hot_keys import attach
 from ticketlens.llm.shingles import shingle_set, sketch
 from ticketlens.llm.tables import saved, table
 
 #: Smallest linked similarity, in hundredths.
 MIN_SIMILARITY = 85
-#: Hubs of a bucket in the first round after the stars, about, and the growth of
-#: their number from round to round.
-HUBS = 16
 
 
 def _members(sketches: DataFrame) -> DataFrame:
@@ -23,13 +21,6 @@ def _members(sketches: DataFrame) -> DataFrame:
     return saved(rows.join(shared.select("bucket"), "bucket").distinct(), "bucket-members")
 
 
-def _pairs(members: DataFrame, hubs: DataFrame, min_similarity: int, apart: Column) -> DataFrame:
-    """Pairs (u, v) of a bucket's hub and its members whose set sizes allow a link."""
-    alike = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * min_similarity
-    return (members.join(hubs, "bucket").where(apart & alike)
-            .select(F.least("key", "hub.key").alias("u"), F.greatest("key", "hub.key").alias("v")).distinct())
-
-
 def _stars(members: DataFrame, min_similarity: int) -> DataFrame:
     """Two stars for every bucket: one around the member that shares most
     buckets with others (the original among its edited copies), one around a
@@ -40,7 +31,9 @@ def _stars(members: DataFrame, min_similarity: int) -> DataFrame:
         F.max(F.struct("reach", "key", "n")).alias("widest"),
         F.min(F.struct(F.xxhash64("bucket", "key").alias("draw"), "key", "n")).alias("drawn"))
     hub = F.explode(F.array(F.struct("widest.key", "widest.n"), F.struct("drawn.key", "drawn.n")))
-    return _pairs(members, hubs.select("bucket", hub.alias("hub")), min_similarity, F.col("key") != F.col("hub.key"))
+    alike = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * min_similarity
+    return (members.join(hubs.select("bucket", hub.alias("hub")), "bucket").where((F.col("key") != F.col("hub.key")) & alike)
+            .select(F.least("key", "hub.key").alias("u"), F.greatest("key", "hub.key").alias("v")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
@@ -52,45 +45,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_similarity: int) -> DataFr
             .select("u", "v"))
 
 
-def _with_root(rows: DataFrame, groups: DataFrame, key: str, root: str) -> DataFrame:
-    found = groups.select(F.col("node").alias(key), F.col("root").alias(root))
-    return rows.join(found, key, "left").withColumn(root, F.coalesce(root, key))
+def _rare_pairs(sets: DataFrame, min_similarity: int) -> DataFrame:
+    """Pairs (u, v) of sets with different roots that can be alike, none missing.
+
+    Each set's shingles are ordered from rare to common.  Two sets of n and m
+    shingles that share at least k of them share one of the first n - k + 1 of
+    one and m - k + 1 of the other.  So texts that agree in a form and differ
+    in what was filled in do not meet, however many there are.
+    """
+    postings = saved(sets.select("key", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")),
+                     "postings")
+    common = postings.groupBy("shingle").agg(F.count("*").alias("holders"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("holders", "shingle"))
+    first = saved(postings.join(common, "shingle").withColumn("place", place)
+                  .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * min_similarity / 100) + 1)
+                  .where("holders > 1").select("shingle", "key", "root", "n", "place"), "first-shingles")
+    # Of two sets with different roots, one is outside the largest group that has the shingle.
+    home = (first.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle")
+            .agg(F.max_by("root", F.struct("size", "root")).alias("home"), F.count("*").alias("roots")).where("roots > 1"))
+    x = first.join(home, "shingle").where("root <> home").alias("x")
+    shared = F.ceil((F.col("x.n") + F.col("y.n")) * min_similarity / (100 + min_similarity))
+    near = (F.col("x.place") <= F.col("x.n") - shared + 1) & (F.col("y.place") <= F.col("y.n") - shared + 1)
+    return (x.join(first.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & near)
+            .select(F.least("x.key", "y.key").alias("u"), F.greatest("x.key", "y.key").alias("v")).distinct())
 
 
 def _linked_groups(members: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
     """(node, root) of all sets that links connect, as if every pair that
     shares a bucket had been compared.
 
-    The stars come first.  In a bucket that they leave in several groups, each
-    member outside the largest one (its home) then becomes a hub in its turn
-    and meets all members of other groups.  Groups only grow, so of two members
-    that end apart, one was never at home and has met the other.  The number of
-    hubs grows from round to round, as most groups join early.
+    The stars come first and join most groups.  The sets of a bucket that they
+    leave in several groups are then compared wherever their rare shingles
+    allow a link.
     """
-    tried = saved(_stars(members, min_similarity), "candidate-pairs")
-    groups = connected_components(_confirmed(tried, sets, min_similarity))
-    parts = _with_root(members, groups, "key", "root").groupBy("bucket", "root").agg(F.count("*").alias("part"))
-    split = (parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("part").alias("size"),
-                                         F.max(F.struct("part", "root")).alias("largest"))
+    groups = connected_components(_confirmed(saved(_stars(members, min_similarity), "candidate-pairs"), sets, min_similarity))
+    placed = (members.join(groups.withColumnRenamed("node", "key"), "key", "left")
+              .select("bucket", "key", F.coalesce("root", "key").alias("root")))
+    split = (placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("root").alias("a"), F.max("root").alias("b"))
              # The stars hold every pair of a bucket of two.
-             .where("parts > 1 and size > 2").select("bucket", "size", F.col("largest.root").alias("home")))
-    # By key alone: a member is hub in all its buckets at about the same time, so pairs repeat.
-    turn = F.floor(F.pmod(F.xxhash64("key"), F.lit(1 << 31)) / F.lit(1 << 31) * F.col("size"))
-    rest = saved(members.join(split, "bucket").select("bucket", "key", "n", "home", turn.alias("turn")), "split-buckets")
-    last = rest.agg(F.max("turn")).first()[0]
-    start, end = 0, HUBS
-    while last is not None and start <= last:
-        placed = _with_root(_with_root(rest, groups, "key", "root"), groups, "home", "home_root")
-        hubs = (placed.where((F.col("turn") >= start) & (F.col("turn") < end) & (F.col("root") != F.col("home_root")))
-                .select("bucket", F.struct("key", "n", "root").alias("hub")))
-        pairs = _pairs(placed, hubs, min_similarity, F.col("root") != F.col("hub.root"))
-        pairs = saved(pairs.join(tried, ["u", "v"], "left_anti"), "candidate-pairs")
-        links = saved(_confirmed(pairs, sets, min_similarity), "new-links")
-        if not links.isEmpty():
-            groups = connected_components(groups.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(links))
-        tried = tried.unionByName(pairs)
-        start, end = end, end * HUBS
-    return groups
+             .where("size > 2 and a <> b"))
+    open_sets = sets.join(placed.join(split.select("bucket"), "bucket").select("key", "root").distinct(), "key")
+    pairs = saved(_rare_pairs(open_sets, min_similarity), "candidate-pairs")
+    links = saved(_confirmed(pairs, sets, min_similarity), "new-links")
+    if links.isEmpty():
+        return groups
+    return connected_components(groups.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(links))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -122,13 +121,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     texts = rows.join(chosen, same).select("key", "text")
     sets = saved(texts.select("key", shingle_set("text").alias("shingles")), "shingle-sets")
     groups = _linked_groups(members, sets, min_similarity)
-    placed = (sketches.join(groups, sketches["key"] == groups["node"], "left")
-              .select("doc_id", "text_hash", "n", F.coalesce("root", "key").alias("root")))
-    worded = placed.where("n > 0")
-    first = worded.groupBy("root").agg(F.min(order).alias("first"))
-    grouped = worded.join(first, "root").select(
-        "doc_id", "text_hash", F.col("n").alias("n_shingles"),
-        F.col("first.doc_id").alias("component_id"), (order == F.col("first")).alias("leader"))
+    placed = saved(sketches.where("n > 0").join(groups, sketches["key"] == groups["node"], "left")
+                   .select("doc_id", "text_hash", F.col("n").alias("n_shingles"), F.coalesce("root", "key").alias("root")),
+                   "placed-documents")
+    first = saved(placed.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("members")), "leaders")
+    grouped = attach(placed, first, "root", "members").select(
+        "doc_id", "text_hash", "n_shingles", F.col("first.doc_id").alias("component_id"), (order == F.col("first")).alias("leader"))
     alone = sketches.where("n = 0").select(
         "doc_id", "text_hash", F.col("n").alias("n_shingles"),
         F.col("doc_id").alias("component_id"), F.lit(True).alias("leader"))
