@@ -7,7 +7,18 @@ import math
 
 import numpy as np
 
-from ticketlens.operators.explain import Tree, ensemble_shap, tree_shap
+from pyspark.sql import functions as F
+
+from ticketlens.operators import models
+from ticketlens.operators.explain import (
+    TABLE_FEATURES,
+    Tree,
+    ensemble_shap,
+    leaf_rules,
+    read_ensemble,
+    shap_values,
+    tree_shap,
+)
 
 
 def _random_tree(rng, depth, n_features):
@@ -63,6 +74,34 @@ def test_tree_shap_equals_brute_force_and_adds_up():
         assert np.allclose(tree.expected_value() + fast.sum(axis=1), tree.predict(x), atol=1e-9)
 
 
+def test_deep_paths_equal_brute_force():
+    rng = np.random.default_rng(5)
+    tree = _random_tree(rng, 12, 9)
+    assert max(len(zeros) for *_, zeros, _ in leaf_rules(tree)) > TABLE_FEATURES
+    x = rng.normal(size=(3, 9))
+    for row, got in zip(x, tree_shap(tree, x, 9)):
+        assert np.allclose(got, _brute(tree, row, 9), atol=1e-9)
+
+
+def test_saved_models_add_up_to_their_margin(spark, tmp_path):
+    rng = np.random.default_rng(6)  # made-up training rows
+    names = [f"f{i}" for i in range(10)]
+    x = rng.normal(size=(400, 10))
+    y = (x[:, 0] * x[:, 1] + x[:, 2:].sum(axis=1) * 0.5 + rng.normal(size=400) > 0).astype(int)
+    rows = spark.createDataFrame([(str(i), *map(float, r), int(t)) for i, (r, t) in enumerate(zip(x, y))],
+                                 "ticket_id string, " + ", ".join(f"{n} double" for n in names) + ", resolved int")
+    fits = {"forest": (models.forest_classifier(rows, names, trees=5), 1.0),
+            "boosted": (models.boosted_classifier(rows, names, trees=3, maxDepth=9), 2.0)}
+    for name, (model, scale) in fits.items():
+        model.write().save(f"{tmp_path}/{name}")
+        trees, weights = read_ensemble(spark, f"{tmp_path}/{name}")
+        found = shap_values(rows, trees, weights, names, scale=scale).groupBy("ticket_id").agg(
+            (F.first("base_value") + F.sum("shap_value")).alias("margin"))
+        both = models.predict_proba(model, rows, names).join(found, "ticket_id").toPandas()
+        margin = both["margin"] if name == "forest" else 1 / (1 + np.exp(-both["margin"]))
+        assert len(both) == 400 and np.abs(margin - both["y_proba"]).max() < 1e-6
+
+
 def test_unused_feature_gets_zero_and_ensemble_is_weighted():
     rng = np.random.default_rng(3)
     trees = [_random_tree(rng, 3, 3) for _ in range(3)]

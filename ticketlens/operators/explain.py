@@ -2,11 +2,16 @@
 
 MLlib has no SHAP.  The fitted ensemble is read from its saved form (one row
 per node: children, split, prediction, training row count), which is small
-and bounded by the model's size, and shipped to every task.  Each Arrow batch
-of feature rows is then explained with the path-dependent Tree SHAP algorithm
-of Lundberg, Erion and Lee (2018), vectorised over the rows of the batch: the
-path of split features is shared by all rows, only the 0/1 "row follows this
-branch" fractions differ, so every path operation is one numpy expression.
+and bounded by the model's size, and shipped to every task.  There, each leaf
+adds to the features on its path: a row either follows the path at a feature
+(o = 1) or not (o = 0), and z is the share of training rows that follow it.
+The Shapley weights are integrals of polynomials, so feature k of a leaf gets
+
+    value * (o_k - z_k) * integral over t in [0, 1] of
+        the product over the other features j of (t * o_j + (1 - t) * z_j)
+
+which a few Gauss-Legendre points give exactly.  The work per leaf and row
+grows with the square of the path's length, at any depth.
 """
 
 from __future__ import annotations
@@ -58,15 +63,21 @@ class Tree:
 
 
 def read_ensemble(spark: SparkSession, model_path: str) -> tuple[list[Tree], list[float]]:
-    """Trees and tree weights of a saved MLlib tree-ensemble model."""
+    """Trees and tree weights of a saved MLlib tree-ensemble model.
+
+    A leaf's value is its prediction in boosted trees and the share of class 1
+    in a classification forest, whose weights then average the trees.
+    """
     nodes = spark.read.parquet(f"{model_path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount",
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.impurityStats",
         "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
         "nodeData.split.leftCategoriesOrThreshold",
     ).toPandas()
     # treesMetadata rows: (tree id, tree metadata JSON, tree weight).
     meta = spark.read.parquet(f"{model_path}/treesMetadata").toPandas()
     weights = dict(zip(meta.iloc[:, 0], meta.iloc[:, -1]))
+    # Two class counts in a node of a classifier, three moments in one of a regression tree.
+    votes = len(nodes["impurityStats"].iloc[0]) == 2
     trees, tw = [], []
     for tid, g in nodes.groupby("treeID"):
         g = g.sort_values("id")
@@ -80,106 +91,58 @@ def read_ensemble(spark: SparkSession, model_path: str) -> tuple[list[Tree], lis
         for r in g.itertuples(index=False):
             i = int(r.id)
             left[i], right[i] = int(r.leftChild), int(r.rightChild)
-            val[i], cov[i] = float(r.prediction), float(r.rawCount)
+            val[i] = float(r.impurityStats[1] / sum(r.impurityStats)) if votes else float(r.prediction)
+            cov[i] = float(r.rawCount)
             if r.leftChild >= 0:
                 feat[i] = int(r.featureIndex)
                 thr[i] = float(r.leftCategoriesOrThreshold[0])
         trees.append(Tree(left, right, feat, thr, val, cov))
-        tw.append(float(weights[tid]))
+        tw.append(1.0 / len(weights) if votes else float(weights[tid]))
     return trees, tw
 
 
-def _extend(path, zero, one, feature):
-    """Grow the path by one split (EXTEND); weights are arrays over rows."""
-    d = len(path["w"])
-    path["f"].append(feature)
-    path["z"].append(zero)
-    path["o"].append(one)
-    path["w"].append(np.ones_like(one, dtype=float) if d == 0 else np.zeros_like(one, dtype=float))
-    w = path["w"]
-    for i in range(d - 1, -1, -1):
-        w[i + 1] = w[i + 1] + one * w[i] * (i + 1) / (d + 1)
-        w[i] = zero * w[i] * (d - i) / (d + 1)
-
-
-def _unwound_sum(path, i):
-    """Sum of path weights with element i unwound, without changing the path."""
-    d = len(path["w"]) - 1
-    one, zero = path["o"][i], path["z"][i]
-    w = path["w"]
-    nz = one != 0
-    safe_one = np.where(nz, one, 1.0)
-    total = np.zeros_like(w[0])
-    n = w[d].copy()
-    for j in range(d - 1, -1, -1):
-        tmp = n * (d + 1) / ((j + 1) * safe_one)
-        t_nz = total + tmp
-        n = np.where(nz, w[j] - tmp * zero * (d - j) / (d + 1), n)
-        safe_zero = np.where(zero != 0, zero, 1.0)
-        t_z = np.where(zero != 0, total + (w[j] / safe_zero) * (d + 1) / (d - j), total)
-        total = np.where(nz, t_nz, t_z)
-    return total
-
-
-def _leaf_tables(zeros: np.ndarray) -> np.ndarray:
-    """Attribution tables of L leaves that share a path length m.
-
-    zeros: (L, m) zero fractions.  Returns (L, 2^m, m): for each leaf, each
-    follow pattern of its m path features and each feature, the unwound path
-    weight times (one - zero).  All leaves are computed together; EXTEND and
-    the unwound sums broadcast over (leaf, pattern).
+#: Leaves with at most this many path features keep the result of every pattern.
+TABLE_FEATURES = 6
+
+
+def _path_shares(zeros: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """What each feature of a path gets of its leaf's value, for each pattern.
+
+    Bit k of a pattern is set when the row follows the path at feature k;
+    `zeros` are the shares of training rows that do.
     """
-    n_leaves, m = zeros.shape
-    patterns = ((np.arange(2 ** m)[:, None] >> np.arange(m)[None, :]) & 1).astype(float)
-    path = {"f": [], "z": [], "o": [], "w": []}
-    _extend(path, 1.0, np.ones((1, 2 ** m)), -1)
-    for k in range(m):
-        _extend(path, zeros[:, k:k + 1], patterns[None, :, k], k)
-    tables = np.zeros((n_leaves, 2 ** m, m))
-    for k in range(m):
-        s = _unwound_sum(path, k + 1)
-        tables[:, :, k] = np.broadcast_to(s, (n_leaves, 2 ** m)) * (
-            patterns[None, :, k] - zeros[:, k:k + 1])
-    return tables
+    m = len(zeros)
+    points, weights = np.polynomial.legendre.leggauss(m // 2 + 1)
+    t = (points + 1) / 2
+    follows = (patterns[:, None] >> np.arange(m) & 1).astype(float)
+    terms = t * follows[:, :, None] + (1 - t) * zeros[:, None]
+    others = terms.prod(axis=1, keepdims=True) / terms
+    return (others @ (weights / 2)) * (follows - zeros)
 
 
 def leaf_rules(tree: Tree) -> list[tuple]:
-    """Compiled rules of every leaf: (features, conditions, table).
+    """Every leaf as (value, features, conditions, zeros, table).
 
-    A repeated feature on a path acts as one path element whose zero
-    fraction is the product of its cover ratios and whose one fraction is 1
-    only when the row meets all of its conditions.  A leaf's contribution to
-    each of its m features therefore depends only on which of them the row
-    follows: 2^m patterns, tabulated once per leaf.
+    A repeated feature on a path acts as one: its share of training rows is the
+    product of its splits' shares, and a row follows it only when it meets all
+    its conditions.  What a leaf gives depends on the pattern of followed
+    features alone; short paths have a table of all patterns.
     """
     leaves = []
-
-    def walk(j, conds: dict, zeros: dict):
+    stack = [(0, {}, {})]
+    while stack:
+        j, conds, zeros = stack.pop()
         if tree.is_leaf(j):
-            feats = list(conds)
-            leaves.append((float(tree.value[j]), feats, [conds[f] for f in feats],
-                           [zeros[f] for f in feats]))
-            return
+            if conds:
+                z = np.array(list(zeros.values()))
+                table = _path_shares(z, np.arange(1 << len(z))) if len(z) <= TABLE_FEATURES else None
+                leaves.append((float(tree.value[j]), np.array(list(conds)), list(conds.values()), z, table))
+            continue
         f, thr = int(tree.feature[j]), float(tree.threshold[j])
         for child, left in ((int(tree.left[j]), True), (int(tree.right[j]), False)):
-            c2 = {k: list(v) for k, v in conds.items()}
-            z2 = dict(zeros)
-            c2.setdefault(f, []).append((f, thr, left))
-            z2[f] = z2.get(f, 1.0) * tree.cover[child] / tree.cover[j]
-            walk(child, c2, z2)
-
-    walk(0, {}, {})
-    rules = []
-    by_len: dict[int, list] = {}
-    for leaf in leaves:
-        by_len.setdefault(len(leaf[1]), []).append(leaf)
-    for m, group in by_len.items():
-        if m == 0:
-            continue
-        tables = _leaf_tables(np.array([g[3] for g in group], dtype=float))
-        for (value, feats, conds, _), table in zip(group, tables):
-            rules.append((np.asarray(feats, dtype=np.int64), conds, value * table))
-    return rules
+            below = {**conds, f: [*conds.get(f, []), (f, thr, left)]}
+            stack.append((child, below, {**zeros, f: zeros.get(f, 1.0) * tree.cover[child] / tree.cover[j]}))
+    return leaves
 
 
 def _pattern(conditions, x: np.ndarray) -> np.ndarray:
@@ -197,14 +160,17 @@ def tree_shap(tree: Tree, x: np.ndarray, n_features: int,
               rules: list[tuple] | None = None) -> np.ndarray:
     """Path-dependent SHAP values (rows x features) of one tree's output.
 
-    `rules` are the tree's compiled leaf tables (computed when omitted).
+    `rules` are the tree's leaves (found when omitted).
     """
     if rules is None:
         rules = leaf_rules(tree)
     phi = np.zeros((x.shape[0], n_features))
-    for features, conditions, table in rules:
-        if features.size:
-            phi[:, features] += table[_pattern(conditions, x)]
+    for value, features, conditions, zeros, table in rules:
+        patterns = _pattern(conditions, x)
+        if table is None:
+            found, patterns = np.unique(patterns, return_inverse=True)
+            table = _path_shares(zeros, found)
+        phi[:, features] += value * table[patterns]
     return phi
 
 
@@ -227,8 +193,7 @@ def shap_values(df: DataFrame, trees: list[Tree], weights: list[float], features
     log-odds margin 2F of its probability 1 / (1 + exp(-2F)).
     """
     spark = df.sparkSession
-    # Leaf tables are computed once here; their size is bounded by the model
-    # (trees x leaves x 2^depth), not by the data.
+    # The leaves are found once here; their number is bounded by the model, not by the data.
     compiled = [leaf_rules(t) for t in trees]
     arrays = [(t.left, t.right, t.feature, t.threshold, t.value, t.cover) for t in trees]
     payload = spark.sparkContext.broadcast((arrays, compiled, list(weights), list(features),
