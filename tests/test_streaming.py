@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pyarrow.parquet as pq
@@ -69,8 +70,25 @@ def test_lookback_revisions_equal_batch_counts(spark, sf0001, export):
     root = _run_in_two_stops(st.run_lookback_counts, spark, export)
     clean = normalize_tickets(merge_ticket_versions(
         read_tickets(spark, f"{sf0001}/tickets.parquet")))
-    expected = lookback_counts(clean, st.LOOKBACK_KEYS)
-    assert_same(st.lookback_table(spark, root), expected.toPandas())
+    expected = lookback_counts(clean, st.LOOKBACK_KEYS).toPandas()
+    assert_same(st.lookback_table(spark, root), expected)
+    few = clean.where("crc32(ticket_id) % 40 = 0").select("ticket_id")
+    assert_same(st.lookback_table(spark, root, targets=few), expected[expected["ticket_id"].isin(few.toPandas()["ticket_id"])])
+
+
+def test_a_late_version_changes_only_its_own_hours(spark, tmp_path):
+    def version(ticket, day, updated, kind="a"):
+        return (ticket, dt.datetime(2024, 1, day, 12), dt.datetime(2024, 2, updated), "1", kind)
+
+    columns = "ticket_id string, opened_at timestamp_ntz, updated_at timestamp_ntz, district_id string, type string"
+    batches = [[version("x", 1, 2), version("y", 5, 2), version("z", 9, 2)], [version("w", 4, 3), version("x", 1, 3, "b")],
+               [version("w", 4, 3), version("y", 6, 1)]]
+    for n in (0, 1, 1, 2):  # the second batch is replayed, as after a stop
+        st.write_hour_differences(spark.createDataFrame(batches[n], columns), n, str(tmp_path))
+    changed = [{(r["kind"][:4], r["key"], r["n"]) for r in spark.read.parquet(f"{tmp_path}/hours/batch={n}").collect()} for n in (1, 2)]
+    assert changed == [{("dist", "1", 1), ("type", "a", 1), ("type", "a", -1), ("type", "b", 1)}, set()]
+    got = {r["ticket_id"]: (r["district_count_7d"], r["type_count_7d"]) for r in st.lookback_table(spark, str(tmp_path)).collect()}
+    assert got == {"x": (0, 0), "w": (1, 0), "y": (2, 1), "z": (2, 2)}
 
 
 def test_streams_read_a_folder_of_part_files(spark, sf0001, tmp_path):

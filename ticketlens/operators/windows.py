@@ -8,7 +8,7 @@ running sums instead of re-aggregating a sliding frame per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import or_unknown
@@ -43,9 +43,29 @@ def trailing_sums(df: DataFrame, date_col: str, value: str, windows=(1, 2, 3, 4,
     return df.withColumns(cols)
 
 
+def _keyed_times(tickets: DataFrame, keys: dict[str, str], ts: str) -> DataFrame:
+    """(ticket_id, t, kind, key): one row per ticket and key column; NULL keys are 'unknown'."""
+    base = tickets.select(
+        "ticket_id",
+        epoch_micros(ts).alias("t"),
+        *[or_unknown(F.col(src)).alias(out) for out, src in keys.items()],
+    ).where(F.col("t").isNotNull())
+    return base.unpivot(["ticket_id", "t"], list(keys), "kind", "key")
+
+
+def _bucket(time: Column, minutes: int) -> Column:
+    return F.floor(time / F.lit(minutes * 60 * MICROS_PER_SECOND))
+
+
+def bucket_counts(tickets: DataFrame, keys: dict[str, str], ts: str = "opened_at", bucket_minutes: int = 60) -> DataFrame:
+    """(kind, key, bucket, n): tickets of each key in each stretch of time."""
+    return (_keyed_times(tickets, keys, ts).groupBy("kind", "key", _bucket(F.col("t"), bucket_minutes).alias("bucket"))
+            .agg(F.count("*").alias("n")))
+
+
 def lookback_counts(tickets: DataFrame, keys: dict[str, str], ts: str = "opened_at",
                     days: int = 7, targets: DataFrame | None = None,
-                    bucket_minutes: int = 60) -> DataFrame:
+                    bucket_minutes: int = 60, counts: DataFrame | None = None) -> DataFrame:
     """Per ticket and key: other tickets with the same key opened in [t - days, t).
 
     `keys` maps an output column to a key column (NULL keys become 'unknown').
@@ -57,32 +77,31 @@ def lookback_counts(tickets: DataFrame, keys: dict[str, str], ts: str = "opened_
     bounded by the calendar.  Any `bucket_minutes` gives the same counts.
 
     With `targets` given (a ticket_id column), counts are returned only for
-    those tickets; context still comes from all of `tickets`.
+    those tickets; of the others, only those in the same buckets as a target's
+    two times are compared with it.  `counts` are the `bucket_counts` of all
+    tickets, for callers that keep them stored.
     """
-    base = tickets.select(
-        "ticket_id",
-        epoch_micros(ts).alias("t"),
-        *[or_unknown(F.col(src)).alias(f"k_{out}") for out, src in keys.items()],
-    ).where(F.col("t").isNotNull())
-    long = base.unpivot(["ticket_id", "t"], [f"k_{o}" for o in keys], "kind", "key")
+    if counts is None:
+        counts = bucket_counts(tickets, keys, ts, bucket_minutes)
+    place = ["kind", "key", "bucket"]
     both = F.explode(F.array(
         F.struct(F.col("t").alias("at"), F.lit(1).alias("opened")),
         F.struct((F.col("t") - F.lit(days * MICROS_PER_DAY)).alias("at"), F.lit(0).alias("opened"))))
-    width = bucket_minutes * 60 * MICROS_PER_SECOND
-    events = (long.select("ticket_id", "kind", "key", both.alias("e"))
-              .select("ticket_id", "kind", "key", "e.at", "e.opened",
-                      F.floor(F.col("e.at") / F.lit(width)).alias("bucket")))
+    events = (_keyed_times(tickets, keys, ts).select("ticket_id", "kind", "key", both.alias("e"))
+              .select("ticket_id", "kind", "key", "e.at", "e.opened", _bucket(F.col("e.at"), bucket_minutes).alias("bucket")))
+    if targets is not None:
+        asked = events.join(targets.select("ticket_id").distinct(), "ticket_id", "left_semi").select(*place).distinct()
+        events = events.join(asked, place, "left_semi")
     earlier_buckets = (Window.partitionBy("kind", "key").orderBy("bucket")
                        .rowsBetween(Window.unboundedPreceding, -1))
-    totals = (events.groupBy("kind", "key", "bucket").agg(F.sum("opened").alias("n"))
-              .select("kind", "key", "bucket", F.coalesce(F.sum("n").over(earlier_buckets), F.lit(0)).alias("earlier")))
-    within = Window.partitionBy("kind", "key", "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    totals = (counts.select(*place, "n").unionByName(events.select(*place, F.lit(0).cast("long").alias("n")))
+              .groupBy(*place).agg(F.sum("n").alias("n"))
+              .select(*place, F.coalesce(F.sum("n").over(earlier_buckets), F.lit(0)).alias("earlier")))
+    within = Window.partitionBy(*place).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     counted = events.withColumn("inside", F.coalesce(F.sum("opened").over(within), F.lit(0)))
     if targets is not None:
         counted = counted.join(targets.select("ticket_id"), "ticket_id", "left_semi")
     before = F.col("inside") + F.col("earlier")
     signed = F.when(F.col("opened") == 1, before).otherwise(-before)
-    out = counted.join(totals, ["kind", "key", "bucket"]).groupBy("ticket_id").agg(
-        *[F.sum(F.when(F.col("kind") == f"k_{o}", signed)).alias(f"k_{o}") for o in keys]
-    )
-    return out.select("ticket_id", *[F.col(f"k_{o}").cast("long").alias(o) for o in keys])
+    return counted.join(totals, place).groupBy("ticket_id").agg(
+        *[F.sum(F.when(F.col("kind") == out, signed)).cast("long").alias(out) for out in keys])

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.operators.cleaning import normalize_tickets
-from ticketlens.storage import cut_lineage
+from ticketlens.storage import cut_lineage, stamp
 from ticketlens.sources import (
     holiday_set,
     load_districts,
@@ -48,9 +48,11 @@ class TicketData:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, start: str = DEFAULT_START,
            end: str = DEFAULT_END, years=DEFAULT_YEARS) -> "TicketData":
-        """The shared instance for this session, folder and analysis span."""
-        key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), str(start),
-               str(end), tuple(years))
+        """The shared instance for this session, folder and analysis span, as
+        long as the export's files stay the same."""
+        folder = data_dir.rstrip("/")
+        key = (spark.sparkContext.applicationId, id(spark), folder, str(start), str(end), tuple(years),
+               stamp(spark, f"{folder}/tickets.parquet"))
         if key not in _SHARED:
             _SHARED[key] = cls(spark, data_dir, start, end, years)
         return _SHARED[key]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens import storage
+from ticketlens import schema, storage
 from ticketlens.functions.text import trim_code
 from ticketlens.operators import cleaning, territory
 from ticketlens.operators.clusters import spatial_clusters as _spatial_clusters
@@ -16,11 +18,26 @@ from ticketlens.sources import (
     holidays as holiday_source,
     weather as weather_source,
 )
+from ticketlens.sources.state_table import StateTable
+
+
+def ticket_table(spark: SparkSession, data_dir: str) -> StateTable:
+    """The stored current-state table of a folder's export."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return StateTable(spark, storage.work_path(spark, "state", tag), schema.TICKETS)
 
 
 def merge_ticket_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state: one row per ticket, the newest exported version."""
-    return TicketData.of(spark, data_dir).current
+    """Current state: one row per ticket, the newest exported version.
+
+    The export is upserted into a stored table, which later sessions read as
+    it is; it is merged again only when the export's files have changed.
+    """
+    table, data = ticket_table(spark, data_dir), TicketData.of(spark, data_dir)
+    now = storage.stamp(spark, data.path("tickets"))
+    if table.manifest()["source"] != now:
+        table.merge(data.versions, source=now)
+    return table.read()
 
 
 def extract_tickets_range(spark: SparkSession, data_dir: str, start: str = "2023-01-01",

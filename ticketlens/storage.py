@@ -68,6 +68,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when files are added to a table or replaced."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return "absent"
+    size = fs.getContentSummary(hpath)
+    return f"{fs.getFileStatus(hpath).getModificationTime()}-{size.getLength()}-{size.getFileCount()}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder and start later plans from the files.
 

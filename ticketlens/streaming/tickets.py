@@ -4,21 +4,18 @@ The export is read as a file stream in stored (export) order: versions of a
 ticket and exact repeats arrive separately, some weeks late.  Three jobs
 keep tables current:
 
-* ticket state - every micro-batch appends its newest version per ticket to
-  a change log under `batch=<id>`; the current-state table is the change log
-  merged by newest updated_at.  The merge is associative, idempotent and
-  order-free, so replaying a batch after a restart rewrites the same folder
-  and never double-applies anything.
-* daily demand - each batch compares its newest version per ticket with the
-  ticket's day as of the earlier batches (a narrow change log) and emits
-  -1/+1 day deltas only when a ticket is first seen or moves to another
-  day; the daily table sums the deltas.
-* lookback counts - after each batch the 7-day counts are recomputed only
-  for tickets whose (key, 7-day bucket) neighbourhood changed, with context
-  read from the current state, and written as that batch's revisions.
-
-Each writer uses `foreachBatch` with the batch id in the output path, so the
-sink is exactly-once together with the query checkpoint.
+* ticket state - every micro-batch is upserted into a `StateTable`.
+* daily demand - tickets that a batch adds or moves to another day change the
+  stored totals of those days by +1 and -1.
+* lookback counts - tickets that a batch adds, or moves to another time or key,
+  change the stored counts of their own hours by +1 and -1.  The seven-day load
+  of any ticket follows from the hour counts, so a late ticket corrects all
+  loads that it falls in without touching them.
+
+The last two keep each ticket's place in a narrow `StateTable` and read from it
+only the buckets of the batch's tickets.  Every output names its batch id, and
+a batch that is replayed after a stop starts from the state before it, so
+together with the query checkpoint no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -29,8 +26,8 @@ from pyspark.sql import types as T
 
 from ticketlens import schema, storage
 from ticketlens.functions.text import fold, or_unknown, trim_code
-from ticketlens.functions.time import MICROS_PER_DAY, epoch_micros
-from ticketlens.operators.windows import lookback_counts
+from ticketlens.operators.windows import bucket_counts, lookback_counts
+from ticketlens.sources.state_table import StateTable
 from ticketlens.sources.tickets import merge_ticket_versions
 
 LOOKBACK_KEYS = {"district_count_7d": "district_id", "type_count_7d": "type"}
@@ -59,27 +56,13 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return handle
 
 
-# ---------------------------------------------------------------- state
+def ticket_table(spark: SparkSession, root: str) -> StateTable:
+    return StateTable(spark, f"{root}/table", schema.TICKETS)
 
 
-def write_changes(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Append one batch's newest version per ticket to the change log (idempotent)."""
-    merge_ticket_versions(batch).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
-
-
-def current_state(spark: SparkSession, root: str, before_batch: int | None = None) -> DataFrame:
-    """Current-state table: the change log merged to the newest version per ticket.
-
-    With `before_batch`, only batches with a smaller id are applied (the state
-    a batch started from, also when that batch is being replayed).
-    """
-    if not storage.path_exists(spark, f"{root}/changes"):
-        return spark.createDataFrame([], schema.TICKETS)
-    log = spark.read.parquet(f"{root}/changes")
-    if before_batch is not None:
-        log = log.where(F.col("batch") < F.lit(int(before_batch)))
-    return merge_ticket_versions(log.select(*schema.TICKET_COLUMNS)).select(
-        *schema.TICKET_COLUMNS)
+def current_state(spark: SparkSession, root: str) -> DataFrame:
+    """The current-state table that `run_ticket_state` maintains: one row per ticket."""
+    return ticket_table(spark, root).read()
 
 
 def run_ticket_state(spark: SparkSession, source: str, root: str,
@@ -87,59 +70,53 @@ def run_ticket_state(spark: SparkSession, source: str, root: str,
                      file_glob: str | None = None):
     """Maintain the current-state ticket table from the export stream."""
     stream = ticket_stream(spark, source, max_files_per_trigger, file_glob)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: write_changes(df, bid, root))
+    writer = stream.writeStream.foreachBatch(lambda df, bid: ticket_table(spark, root).merge(df, batch=bid))
     return _run(writer, f"{root}/_checkpoint", available_now)
 
 
+def _write_differences(batch: DataFrame, batch_id: int, places: StateTable, count, out: str) -> None:
+    """Store by how much a batch changes counts, then the tickets' new places.
+
+    `count` turns ticket places into rows with a count n.  A ticket whose
+    newest version is new counts +1 at its place and -1 at the one it had
+    before this batch.
+    """
+    new = storage.cut_lineage(merge_ticket_versions(batch).select(*places.schema.names))
+    old = storage.cut_lineage(places.read_like(new, before_batch=batch_id))
+    known = old.select("ticket_id", F.col("updated_at").alias("known_at"))
+    newer = new.join(known, "ticket_id", "left").where("known_at IS NULL OR updated_at > known_at").drop("known_at")
+    gone = old.join(newer.select("ticket_id"), "ticket_id", "left_semi")
+    changes = count(newer).unionByName(count(gone).withColumn("n", -F.col("n")))
+    keys = [c for c in changes.columns if c != "n"]
+    (changes.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0")
+     .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+    places.merge(new, batch=batch_id)
+
+
+def _summed(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Stored differences added up: the current counts."""
+    declared = T.StructType.fromDDL(f"{columns}, n long")
+    found = spark.read.schema(declared).parquet(path) if storage.path_exists(spark, path) else spark.createDataFrame([], declared)
+    return found.groupBy(*declared.names[:-1]).agg(F.sum("n").alias("n")).where("n > 0")
+
+
 # --------------------------------------------------------- daily demand
 
-_DELTA_SCHEMA = T.StructType([
-    T.StructField("date", T.DateType()),
-    T.StructField("delta", T.LongType()),
-])
 
+def _places(spark: SparkSession, root: str, columns: str) -> StateTable:
+    return StateTable(spark, f"{root}/places", T.StructType.fromDDL(f"ticket_id string, updated_at timestamp_ntz, {columns}"))
 
-def write_day_deltas(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Move changed tickets between days: -1 on the old day, +1 on the new one.
 
-    The batch's newest version per ticket is compared with the ticket's day
-    as of the earlier batches (a narrow change log of ticket_id, updated_at,
-    partition_date, merged on read); only tickets whose newest version is new
-    produce deltas.  Both outputs are keyed by batch id, so a replay rewrites
-    them identically.
-    """
-    spark = batch.sparkSession
-    newest = F.max_by(F.struct("updated_at", "partition_date"), F.col("updated_at"))
-    new = batch.groupBy("ticket_id").agg(newest.alias("n")).select(
-        "ticket_id", F.col("n.updated_at").alias("updated_at"),
-        F.col("n.partition_date").alias("partition_date"))
-    new = storage.cut_lineage(new)
-    if storage.path_exists(spark, f"{root}/days"):
-        log = spark.read.parquet(f"{root}/days").where(F.col("batch") < F.lit(int(batch_id)))
-        prev = log.join(new.select("ticket_id"), "ticket_id", "left_semi").groupBy(
-            "ticket_id").agg(newest.alias("p")).select(
-            "ticket_id", F.col("p.updated_at").alias("old_at"),
-            F.col("p.partition_date").alias("old_day"))
-    else:
-        prev = spark.createDataFrame([], "ticket_id string, old_at timestamp_ntz, old_day date")
-    changed = new.join(prev, "ticket_id", "left").where(
-        F.col("old_at").isNull() | (F.col("updated_at") > F.col("old_at")))
-    moves = changed.select(F.explode(F.array(
-        F.struct(F.col("partition_date").alias("date"), F.lit(1).cast("long").alias("delta")),
-        F.struct(F.col("old_day").alias("date"), F.lit(-1).cast("long").alias("delta")),
-    )).alias("m")).select("m.*").where(F.col("date").isNotNull())
-    moves.groupBy("date").agg(F.sum("delta").alias("delta")).write.mode("overwrite").parquet(
-        f"{root}/deltas/batch={batch_id}")
-    new.write.mode("overwrite").parquet(f"{root}/days/batch={batch_id}")
+def write_day_differences(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Move changed tickets between days: -1 on the old day, +1 on the new one."""
+    places = _places(batch.sparkSession, root, "partition_date date")
+    _write_differences(batch, batch_id, places, lambda tickets: tickets.where("partition_date IS NOT NULL").groupBy(
+        F.col("partition_date").alias("date")).agg(F.count("*").alias("n")), f"{root}/days")
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The daily table: summed deltas per day, days with a positive count."""
-    if not storage.path_exists(spark, f"{root}/deltas"):
-        return spark.createDataFrame([], "date date, total_tickets bigint")
-    d = spark.read.schema(_DELTA_SCHEMA).parquet(f"{root}/deltas")
-    return d.groupBy("date").agg(F.sum("delta").cast("long").alias("total_tickets")).where(
-        F.col("total_tickets") > 0)
+    """The daily table: days that have tickets, with their number."""
+    return _summed(spark, f"{root}/days", "date date").withColumnRenamed("n", "total_tickets")
 
 
 def run_daily_demand(spark: SparkSession, source: str, root: str,
@@ -147,71 +124,36 @@ def run_daily_demand(spark: SparkSession, source: str, root: str,
                      file_glob: str | None = None):
     stream = ticket_stream(spark, source, max_files_per_trigger, file_glob).select(
         "ticket_id", "updated_at", "partition_date")
-    writer = stream.writeStream.foreachBatch(lambda df, bid: write_day_deltas(df, bid, root))
+    writer = stream.writeStream.foreachBatch(lambda df, bid: write_day_differences(df, bid, root))
     return _run(writer, f"{root}/_checkpoint", available_now)
 
 
 # ------------------------------------------------------ lookback counts
 
+_LOAD_PLACE = "opened_at timestamp_ntz, district_id string, type string"
+
 
-def _keyed(df: DataFrame, days: int) -> DataFrame:
-    span = days * MICROS_PER_DAY
-    return df.select(
-        "ticket_id", "opened_at",
-        or_unknown(trim_code("district_id")).alias("district_id"),
-        or_unknown(fold("type")).alias("type"),
-        F.floor(epoch_micros("opened_at") / F.lit(span)).alias("bucket"),
-    )
-
-
-def write_lookback_revisions(batch: DataFrame, batch_id: int, root: str, days: int = 7) -> None:
-    """Apply a batch to the state and recount every ticket whose window it touches."""
-    spark = batch.sparkSession
-    before = current_state(spark, root, before_batch=batch_id)
-    write_changes(batch, batch_id, root)
-    after = current_state(spark, root)
-    changed_ids = merge_ticket_versions(batch).select("ticket_id")
-    old = _keyed(before.join(changed_ids, "ticket_id", "left_semi"), days)
-    new = _keyed(after.join(changed_ids, "ticket_id", "left_semi"), days)
-    touched = old.unionByName(new)
-    # A ticket at t sits in the windows of tickets in [t, t + days]: its own
-    # bucket and the next one.
-    shifted = [touched.withColumn("bucket", F.col("bucket") + s) for s in (0, 1)]
-    touched = shifted[0].unionByName(shifted[1])
-    state = _keyed(after, days)
-    targets = state.join(touched.select("district_id", "bucket").distinct(),
-                         ["district_id", "bucket"], "left_semi").unionByName(
-        state.join(touched.select("type", "bucket").distinct(), ["type", "bucket"], "left_semi")
-    ).select("ticket_id").distinct()
-    tgt = state.join(targets, "ticket_id", "left_semi")
-    # Context: every ticket sharing a target's key in its bucket or the one before.
-    parts = []
-    for key in ("district_id", "type"):
-        cells = tgt.select(key, "bucket").unionByName(
-            tgt.select(key, (F.col("bucket") - 1).alias("bucket"))).distinct()
-        parts.append(state.join(cells, [key, "bucket"], "left_semi"))
-    ctx = parts[0].unionByName(parts[1]).distinct()
-    counts = lookback_counts(ctx, LOOKBACK_KEYS, days=days, targets=targets)
-    counts.withColumn("batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
-        f"{root}/revisions/batch={batch_id}")
-
-
-def lookback_table(spark: SparkSession, root: str) -> DataFrame:
-    """Latest revision of each ticket's counts."""
-    if not storage.path_exists(spark, f"{root}/revisions"):
-        return spark.createDataFrame([], "ticket_id string, district_count_7d bigint, "
-                                         "type_count_7d bigint")
-    r = spark.read.parquet(f"{root}/revisions")
-    latest = F.max_by(F.struct("district_count_7d", "type_count_7d"), F.col("batch"))
-    return r.groupBy("ticket_id").agg(latest.alias("c")).select(
-        "ticket_id", F.col("c.district_count_7d").cast("long").alias("district_count_7d"),
-        F.col("c.type_count_7d").cast("long").alias("type_count_7d"))
+def write_hour_differences(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Change the stored hour counts of the tickets that a batch adds or moves."""
+    keyed = batch.select("ticket_id", "updated_at", "opened_at", or_unknown(trim_code("district_id")).alias("district_id"),
+                         or_unknown(fold("type")).alias("type"))
+    _write_differences(keyed, batch_id, _places(batch.sparkSession, root, _LOAD_PLACE),
+                       lambda tickets: bucket_counts(tickets, LOOKBACK_KEYS), f"{root}/hours")
+
+
+def lookback_table(spark: SparkSession, root: str, targets: DataFrame | None = None, days: int = 7) -> DataFrame:
+    """District and type load in the `days` before each ticket, late arrivals included.
+
+    With `targets` (a ticket_id column), only for those tickets: their loads
+    come from the stored hour counts and the tickets of the first and last hour.
+    """
+    return lookback_counts(_places(spark, root, _LOAD_PLACE).read(), LOOKBACK_KEYS, days=days, targets=targets,
+                           counts=_summed(spark, f"{root}/hours", "kind string, key string, bucket long"))
 
 
 def run_lookback_counts(spark: SparkSession, source: str, root: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                        days: int = 7, file_glob: str | None = None):
+                        file_glob: str | None = None):
     stream = ticket_stream(spark, source, max_files_per_trigger, file_glob)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: write_lookback_revisions(df, bid, root, days))
+    writer = stream.writeStream.foreachBatch(lambda df, bid: write_hour_differences(df, bid, root))
     return _run(writer, f"{root}/_checkpoint", available_now)
