@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Leaves have no penalty in MLlib.  What keeps 200 trees from learning noise are
+#: the least gain of a split and the few features that a node may choose from;
+#: both were chosen by the AUC of held-out training folds.
 BOOSTED_PRESETS = {
-    "deep": {"maxDepth": 6, "stepSize": 0.3, "minInstancesPerNode": 1},
-    "wide": {"maxDepth": 5, "stepSize": 0.1, "minInstancesPerNode": 20},
+    "deep": {"maxDepth": 6, "stepSize": 0.3, "minInstancesPerNode": 10, "minInfoGain": 0.02, "featureSubsetStrategy": "sqrt"},
+    "wide": {"maxDepth": 5, "stepSize": 0.1, "minInstancesPerNode": 20, "minInfoGain": 0.003, "featureSubsetStrategy": "sqrt"},
 }
 
 
@@ -105,10 +108,14 @@ def forest_classifier(train: DataFrame, features: list[str], label: str = "resol
 
 def boosted_classifier(train: DataFrame, features: list[str], preset: str = "deep",
                        label: str = "resolved", trees: int = 200, seed: int = 42,
-                       **overrides):
+                       validation: str | None = None, **overrides):
+    """Log-loss boosting with `trees` trees.  With `validation`, a boolean
+    column, its rows are not learned from and end the fit once they stop gaining."""
     params = {**BOOSTED_PRESETS[preset], **overrides}
     gbt = GBTClassifier(featuresCol="features", labelCol=label, maxIter=trees, seed=seed,
                         lossType="logistic", **params)
+    if validation:
+        gbt = gbt.setValidationIndicatorCol(validation).setParams(validationTol=0.0)
     return gbt.fit(assemble(train, features))
 
 

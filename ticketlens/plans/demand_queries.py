@@ -147,6 +147,23 @@ def rain_accumulation_scan(spark: SparkSession, data_dir: str, windows=(1, 2, 3,
     ).select("series", "w", "n", "rho", "p", "best")
 
 
+def district_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district: Spearman correlation of its daily tickets with the day's rain."""
+    data = TicketData.of(spark, data_dir)
+    days = data.keep(_daily(data).where("precipitation_sum IS NOT NULL").select("date", F.col("precipitation_sum").alias("y")))
+    counts = data.clean.groupBy("district_id", F.col("partition_date").alias("date")).agg(F.count("*").alias("n"))
+    # Every district on every day: bounded by the dimension and the calendar.
+    names = data.districts.select("district_id", "district_name")
+    series = (names.select("district_id").crossJoin(F.broadcast(days)).join(counts, ["district_id", "date"], "left")
+              .withColumn("x", F.coalesce("n", F.lit(0)).cast("double")))
+    found = correlation.grouped_correlations(series, ["district_id"], min_n=3).select(
+        "district_id", F.col("n").alias("n_days"), F.col("spearman").alias("spearman_r"))
+    total = series.groupBy("district_id").agg(F.sum("x").cast("long").alias("n_tickets"))
+    out = names.join(total, "district_id", "left").join(found, "district_id", "left").fillna(0, ["n_tickets", "n_days"])
+    return correlation.with_t_p_values(out, "spearman_r", "spearman_p", "n_days").select(
+        "district_id", "district_name", "n_tickets", "n_days", "spearman_r", "spearman_p")
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 DAILY_DEMAND_WEATHER_SQL = with_inputs("""
 SELECT d.date, d.total_tickets, w.temp_max, w.temp_min, w.temp_mean, w.precipitation_sum,

@@ -7,12 +7,22 @@ stand-in scorer (`standin_scores`), which these queries use by default.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens import storage
 from ticketlens.operators import metrics, priority
-from ticketlens.plans.resolution import STANDIN_CTES_SQL, ResolutionInputs
+from ticketlens.plans.resolution import (
+    STANDIN_CTES_SQL,
+    STANDIN_STATE,
+    ResolutionInputs,
+    feature_rows,
+    open_tickets,
+    standin_scored,
+    standin_state,
+)
 from ticketlens.plans.inputs import TicketData, with_inputs
 
 
@@ -234,6 +244,32 @@ def prioritize_tickets(spark: SparkSession, data_dir: str, budget: float = 0.20)
     return prioritize_scored(aligned, budget, out_root=out_root)
 
 
+def triage_open_tickets(spark: SparkSession, data_dir: str, budget: float = 0.20,
+                        predictions: DataFrame | None = None) -> DataFrame:
+    """The daily triage job: every ticket still open, ranked into the attention queue.
+
+    Encodings, rates, medians and thresholds are those fitted on training
+    tickets by the first run and stored; later runs only read them.  The chance
+    of on-time closing is `y_proba` of `predictions` (ticket_id, y_proba), as
+    `score_tickets` gives it for open tickets, or else the stand-in formula's.
+    The ranked table is also written below the shared folder.
+    """
+    data = TicketData.of(spark, data_dir)
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    root = storage.work_path(spark, "triage", tag)
+    if not storage.is_complete(spark, f"{root}/state/rain_p95"):  # the last one written
+        for name, fitted in standin_state(ResolutionInputs.of(data)).items():
+            fitted.write.mode("overwrite").parquet(f"{root}/state/{name}")
+    state = {name: spark.read.parquet(f"{root}/state/{name}") for name in STANDIN_STATE}
+    scored = standin_scored(feature_rows(data, open_tickets(data), state["rain_p95"]), state)
+    if predictions is not None:
+        scored = scored.drop("y_proba").join(predictions.select("ticket_id", "y_proba"), "ticket_id")
+    scored = storage.cut_lineage(scored)
+    queue = storage.cut_lineage(scored.select("ticket_id", "planning_area").join(prioritize_scored(scored, budget), "ticket_id"))
+    queue.write.mode("overwrite").parquet(f"{root}/queue")
+    return queue
+
+
 # Reference SQL (DuckDB) for the evaluation queries over the stand-in scores.
 CONFUSION_MATRIX_SQL = with_inputs(STANDIN_CTES_SQL + """
 , s AS (SELECT y_true, CAST(y_proba >= 0.5 AS INTEGER) AS y_pred FROM standin)

@@ -9,6 +9,7 @@ split, so they describe what an agent would have seen.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -61,7 +62,7 @@ class ResolutionInputs:
     @cached_property
     def scored(self) -> DataFrame:
         """Stand-in scored test tickets (see `standin_scored`)."""
-        return self.data.keep(standin_scored(self))
+        return self.data.keep(standin_scored(self.of_split("test"), standin_state(self)))
 
     @cached_property
     def labeled(self) -> DataFrame:
@@ -151,18 +152,30 @@ def target_encode_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.target_encode_oof(_inputs(spark, data_dir).folds)
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str, fitted: DataFrame) -> DataFrame:
+    """Write a fitted table where later jobs find it, and read it from there."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    path = storage.work_path(spark, "fitted", tag, name)
+    fitted.write.mode("overwrite").parquet(path)
+    return spark.read.schema(fitted.schema).parquet(path)
+
+
 def target_encode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encodings of test tickets; the fitted levels and prior are stored."""
     ri = _inputs(spark, data_dir)
     mapping, prior = ri.encoder
-    return fx.target_encode_apply(ri.of_split("test"), mapping, prior)
+    return fx.target_encode_apply(ri.of_split("test"), _stored(spark, data_dir, "encoding", mapping),
+                                  _stored(spark, data_dir, "encoding_prior", prior))
 
 
 def district_resolution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's district rate; the fitted rates are stored."""
     ri = _inputs(spark, data_dir)
     rates, prior = ri.district_rates
     lab = ri.rows.select("ticket_id", "split", "district_id")
-    return fx.district_rate_apply(lab, rates, prior).select("ticket_id", "split", "district_id",
-                                                            "rate")
+    return fx.district_rate_apply(lab, _stored(spark, data_dir, "district_rates", rates),
+                                  _stored(spark, data_dir, "district_prior", prior)).select(
+        "ticket_id", "split", "district_id", "rate")
 
 
 def missing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,14 +183,17 @@ def missing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric columns with gaps filled; the fitted medians are stored."""
     num = _inputs(spark, data_dir).numeric
-    return fx.median_apply(num, fx.median_fit(num)).select("ticket_id", "split", *fx.NUMERIC)
+    medians = _stored(spark, data_dir, "medians", fx.median_fit(num))
+    return fx.median_apply(num, medians).select("ticket_id", "split", *fx.NUMERIC)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric columns on the training scale; the fitted scaler is stored."""
     num = _inputs(spark, data_dir).numeric
     filled = fx.median_apply(num, fx.median_fit(num))
-    scaler = fx.scaler_fit(filled, fx.NUMERIC)
+    scaler = _stored(spark, data_dir, "scaler", fx.scaler_fit(filled, fx.NUMERIC))
     return fx.scaler_apply(filled, scaler, fx.NUMERIC).select("ticket_id", "split", *fx.NUMERIC)
 
 
@@ -365,18 +381,27 @@ def build_ticket_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_set(spark, data_dir).matrix
 
 
-def standin_scored(ri: ResolutionInputs) -> DataFrame:
-    """Deterministic stand-in scores for test tickets (evaluation fixtures).
+STANDIN_STATE = ["subtypes", "prior", "rates", "medians", "rain_p95"]
+
+
+def standin_state(ri: ResolutionInputs) -> dict[str, DataFrame]:
+    """What the stand-in formula takes from training tickets."""
+    mapping, prior = ri.encoder
+    return {"subtypes": mapping.where(F.col("column") == "subtype").select(
+                F.col("level").alias("subtype"), F.col("value").alias("subtype_encoded")),
+            "prior": prior,
+            "rates": ri.district_rates[0].select("district_id", F.col("rate").alias("district_rate")),
+            "medians": fx.median_fit(ri.rows, ["precipitation_sum"]),
+            "rain_p95": fx.training_rain_p95(ri.labels, ri.data.weather)}
+
+
+def standin_scored(rows: DataFrame, state: dict[str, DataFrame]) -> DataFrame:
+    """Deterministic stand-in scores of feature rows (evaluation fixtures).
 
     y_proba = round(min(1, subtype encoding x district rate / g), 9).
     """
-    mapping, prior = ri.encoder
-    rates, _ = ri.district_rates
-    subtypes = sized_lookup(mapping.where(F.col("column") == "subtype").select(
-        F.col("level").alias("subtype"), F.col("value").alias("subtype_encoded")))
-    districts = sized_lookup(rates.select("district_id", F.col("rate").alias("district_rate")))
-    rain = ["precipitation_sum"]
-    test = fx.median_apply(ri.of_split("test"), fx.median_fit(ri.rows, rain), rain)
+    subtypes, districts, prior = sized_lookup(state["subtypes"]), sized_lookup(state["rates"]), state["prior"]
+    test = fx.median_apply(rows, state["medians"], ["precipitation_sum"])
     s = test.join(subtypes, "subtype", "left").join(districts, "district_id", "left").crossJoin(
         F.broadcast(prior))
     s = s.withColumns({c: F.coalesce(c, "g") for c in ("subtype_encoded", "district_rate")})

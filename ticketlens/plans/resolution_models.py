@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens import storage
+from ticketlens.functions.hashing import uniform_hash
 from ticketlens.operators import explain, metrics, models
 from ticketlens.plans.inputs import TicketData
 from ticketlens.plans.prioritization import model_comparison
@@ -34,6 +35,11 @@ from ticketlens.plans.resolution import (
 )
 
 
+#: Labeled tickets that a forest learns from.  Its trees grow with their rows and
+#: are gathered in the driver, so the fit needs a bound; scoring has none.
+FOREST_ROWS = 1_000_000
+#: Labeled tickets that the search for boosted-tree settings compares them on.
+TUNING_ROWS = 200_000
 
 
 def model_store(spark: SparkSession, data_dir: str) -> str:
@@ -70,9 +76,14 @@ def _logistic(spark, data_dir):
     return lambda: models.logistic_baseline(_split(fs, "train"), fs.feature_columns)
 
 
+def at_most(rows: DataFrame, bound: int, seed: int = 42) -> DataFrame:
+    """About `bound` of the rows, drawn by ticket_id; all of them when they are fewer."""
+    return rows.where(uniform_hash(seed, "ticket_id") < bound / max(1, rows.count()))
+
+
 def _forest(spark, data_dir):
     fs = feature_set(spark, data_dir)
-    return lambda: models.forest_classifier(_split(fs, "train"), fs.feature_columns)
+    return lambda: models.forest_classifier(at_most(_split(fs, "train"), FOREST_ROWS), fs.feature_columns)
 
 
 def _boosted(spark, data_dir, preset):
@@ -149,48 +160,48 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 def tune_boosted(spark: SparkSession, data_dir: str, trials: int = 50, k: int = 5,
-                 seed: int = 42, trees: tuple[int, int] = (100, 500)) -> DataFrame:
+                 seed: int = 42, trees: tuple[int, int] = (100, 500), max_rows: int = TUNING_ROWS) -> DataFrame:
     """Seeded random search maximising CV AUC, then a refit on all training rows.
 
+    Every fit sets a tenth of its rows aside and ends when they stop gaining,
+    so most fits need far fewer trees than their limit.  Settings are compared
+    on about `max_rows` training tickets; the best one is fitted again on all
+    of them, with as many trees as its folds needed on average.
+
     Returns one row per trial (its settings and mean AUC) with the chosen one
-    flagged; the refitted model is saved as 'boosted_tuned'.
+    flagged; the refitted model is saved as 'boosted_tuned'.  The search runs
+    once per session and folder.
     """
-    fs = feature_set(spark, data_dir)
-    train = storage.cut_lineage(_folds(spark, data_dir, k))
+    data, fs = TicketData.of(spark, data_dir), feature_set(spark, data_dir)
+    key = f"tuning:{trials}:{k}:{seed}:{trees}:{max_rows}"
+    if key in data.derived:
+        return data.derived[key]
+    held = uniform_hash(seed + 1, "ticket_id") < 0.1
+    train = storage.cut_lineage(at_most(_folds(spark, data_dir, k), max_rows).withColumn("held", held))
+
     def trial(params: dict):
-        n_trees = params.pop("maxIter")
-        res = cv_auc(train, fs.feature_columns, k, lambda tr: models.boosted_classifier(
-            tr, fs.feature_columns, "deep", trees=n_trees, **params))
-        return n_trees, params, res.select("mean_auc").first()[0]
+        limit, used = params.pop("maxIter"), []
+
+        def fit(rows: DataFrame):
+            model = models.boosted_classifier(rows, fs.feature_columns, "deep", trees=limit, validation="held", **params)
+            used.append(model.getNumTrees)
+            return model
+
+        mean_auc = cv_auc(train, fs.feature_columns, k, fit).select("mean_auc").first()[0]
+        return limit, max(1, round(sum(used) / len(used))), params, mean_auc
 
     grid = models.random_param_maps(trials, seed, trees)
     done = in_parallel(spark, {i: (lambda p=p: trial(dict(p))) for i, p in enumerate(grid)})
-    rows = []
-    for i in range(len(grid)):
-        n_trees, params, mean_auc = done[i]
-        rows.append((i, n_trees, params["maxDepth"], params["stepSize"],
-                     params["subsamplingRate"], float(params["featureSubsetStrategy"]),
-                     params["minInstancesPerNode"], params["minInfoGain"], mean_auc))
-    best = max(rows, key=lambda r: (r[-1] if r[-1] is not None else -1.0, -r[0]))
-    _, trees, depth, step, sub, feat, mleaf, gain, _ = best
+    best = max(done, key=lambda i: (done[i][3] if done[i][3] is not None else -1.0, -i))
+    _, needed, params, _ = done[best]
     _fitted(spark, data_dir, "boosted_tuned", lambda: models.boosted_classifier(
-        _split(fs, "train"), fs.feature_columns, "deep", trees=trees, maxDepth=depth,
-        stepSize=step, subsamplingRate=sub, featureSubsetStrategy=f"{feat:.3f}",
-        minInstancesPerNode=mleaf, minInfoGain=gain))
-    df = spark.createDataFrame(rows, "trial int, trees int, max_depth int, step_size double, "
-                                     "subsampling_rate double, feature_share double, "
-                                     "min_rows_per_leaf int, min_info_gain double, "
-                                     "mean_auc double")
-    return df.withColumn("chosen", F.col("trial") == best[0])
-
-
-def tune_boosted_small(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosted-tree search on a small budget: 3 seeded trials, 2 folds, 20-60 trees."""
-    data = TicketData.of(spark, data_dir)
-    if "tuning" not in data.derived:
-        data.derived["tuning"] = data.keep(
-            tune_boosted(spark, data_dir, trials=3, k=2, trees=(20, 60)))
-    return data.derived["tuning"]
+        _split(fs, "train"), fs.feature_columns, "deep", trees=needed, **params))
+    rows = [(i, limit, used, p["maxDepth"], p["stepSize"], p["subsamplingRate"], float(p["featureSubsetStrategy"]),
+             p["minInstancesPerNode"], p["minInfoGain"], auc, i == best) for i, (limit, used, p, auc) in sorted(done.items())]
+    data.derived[key] = data.keep(spark.createDataFrame(
+        rows, "trial int, trees int, trees_used int, max_depth int, step_size double, subsampling_rate double, "
+              "feature_share double, min_rows_per_leaf int, min_info_gain double, mean_auc double, chosen boolean"))
+    return data.derived[key]
 
 
 def train_resolution_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,12 +218,12 @@ def train_resolution_models(spark: SparkSession, data_dir: str) -> DataFrame:
     fit_part = folds.where(F.col("fold") != 0)
     select_part = folds.where(F.col("fold") == 0).withColumn("y_true",
                                                              F.col("resolved").cast("int"))
-    tune_boosted_small(spark, data_dir)
+    tune_boosted(spark, data_dir)
     _, tuned_path = TicketData.of(spark, data_dir).derived["model:boosted_tuned"]
     tuned = GBTClassificationModel.load(tuned_path)
     candidates = {
         "logistic": lambda tr: models.logistic_baseline(tr, feats),
-        "forest": lambda tr: models.forest_classifier(tr, feats),
+        "forest": lambda tr: models.forest_classifier(at_most(tr, FOREST_ROWS), feats),
         "boosted_deep": lambda tr: models.boosted_classifier(tr, feats, "deep"),
         "boosted_wide": lambda tr: models.boosted_classifier(tr, feats, "wide"),
         "boosted_tuned": lambda tr: models.boosted_classifier(
@@ -296,15 +307,21 @@ def native_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.native_importance(model.featureImportances, fs.feature_columns, spark)
 
 
+def _attributions(spark: SparkSession, data_dir: str, model, path: str) -> DataFrame:
+    """SHAP values of the test tickets, in log-odds for boosted trees and in
+    shares of the probability for a forest."""
+    fs = feature_set(spark, data_dir)
+    trees, weights = explain.read_ensemble(spark, path)
+    scale = 2.0 if isinstance(model, GBTClassificationModel) else 1.0
+    return TicketData.of(spark, data_dir).keep(
+        explain.shap_values(_split(fs, "test"), trees, weights, fs.feature_columns, scale=scale))
+
+
 def _shap(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TicketData.of(spark, data_dir)
     if "shap" not in data.derived:
-        fs = feature_set(spark, data_dir)
-        _, path = _fitted(spark, data_dir, "boosted_deep", _boosted(spark, data_dir, "deep"))
-        trees, weights = explain.read_ensemble(spark, path)
-        test = _split(fs, "test")
-        data.derived["shap"] = data.keep(
-            explain.shap_values(test, trees, weights, fs.feature_columns, scale=2.0))
+        data.derived["shap"] = _attributions(
+            spark, data_dir, *_fitted(spark, data_dir, "boosted_deep", _boosted(spark, data_dir, "deep")))
     return data.derived["shap"]
 
 
@@ -326,16 +343,20 @@ def compare_importance(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
                                       shap_importance(spark, data_dir, top), top)
 
 
-def explain_resolution_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Native and SHAP importances, dependence data and the error analysis, written out."""
-    root = storage.fresh_path(spark, "explanation")
-    shap = _shap(spark, data_dir)
-    imp = explain.shap_importance(shap, 10)
-    explain.shap_dependence(shap, imp, 3).write.mode("overwrite").parquet(f"{root}/dependence")
-    native_importance(spark, data_dir).write.mode("overwrite").parquet(f"{root}/native")
-    fs = feature_set(spark, data_dir)
-    preds = _predictions(spark, data_dir, "boosted_deep", _boosted(spark, data_dir, "deep"),
-                         keep=["y_true", "hour", "district_id", "type"])
-    metrics.error_analysis(preds).write.mode("overwrite").parquet(f"{root}/errors")
-    del fs
-    return compare_importance(spark, data_dir)
+def explain_resolution_model(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Explain the model that `train_resolution_models` chose, or else the 'deep' boosted one.
+
+    Writes its native importances, SHAP dependence data and error analysis,
+    and returns both rankings of its features side by side.
+    """
+    root, fs = storage.fresh_path(spark, "explanation"), feature_set(spark, data_dir)
+    model, path = stored_model(spark, data_dir)
+    shap = _attributions(spark, data_dir, model, path)
+    importance = storage.cut_lineage(explain.shap_importance(shap, top))
+    explain.shap_dependence(shap, importance, 3).write.mode("overwrite").parquet(f"{root}/dependence")
+    native = explain.native_importance(model.featureImportances, fs.feature_columns, spark)
+    native.write.mode("overwrite").parquet(f"{root}/native")
+    test = _split(fs, "test").withColumn("y_true", F.col("resolved").cast("int"))
+    errors = models.predict_proba(model, test, fs.feature_columns, keep=["y_true", "hour", "district_id", "type"])
+    metrics.error_analysis(errors).write.mode("overwrite").parquet(f"{root}/errors")
+    return explain.compare_importance(native, importance, top)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketlens import schema, storage
 from ticketlens.functions.text import trim_code
-from ticketlens.operators import cleaning, territory
+from ticketlens.operators import cleaning, repeats, territory
 from ticketlens.operators.clusters import spatial_clusters as _spatial_clusters
 from ticketlens.operators.sampling import sample_n
 from ticketlens.plans.inputs import TicketData, with_inputs
@@ -40,6 +40,11 @@ def merge_ticket_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def repeat_requests(spark: SparkSession, data_dir: str, radius: float = 100.0) -> DataFrame:
+    """Tickets that report a problem within `radius` metres whose ticket is still open."""
+    return repeats.repeat_requests(TicketData.of(spark, data_dir).clean, radius)
+
+
 def extract_tickets_range(spark: SparkSession, data_dir: str, start: str = "2023-01-01",
                           end: str = "2024-12-31") -> DataFrame:
     """Cached, partition-pruned extract of the export for [start, end]."""
