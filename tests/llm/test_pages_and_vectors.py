@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
+
+import pytest
 
 from ticketlens.llm.page_text import extract_main_text, main_text
 from ticketlens.llm.top_matches import top_matches, whole_vectors
@@ -29,6 +32,33 @@ def test_plain_and_broken_pages():
     assert main_text(f"<article><p>{long}</p></article>") == long.strip()
 
 
+@pytest.mark.parametrize("name", ["layout with-sidebar", "content no-sidebar", "widget", "sidebar"])
+def test_a_name_does_not_remove_the_article(name):
+    page = f'<body><div class="{name}"><p>First long paragraph, of the text.</p><p>Second one, as long.</p></div><p>x</p></body>'
+    assert main_text(page).startswith("First long paragraph, of the text.\n\nSecond one, as long.")
+
+
+def test_names_that_say_furniture_or_comments():
+    text = "<p>The text of the page, with a <span class='search-term'>word</span> marked.</p><p>It goes on, for a while.</p>"
+    for name in ("site-footer", "left-sidebar", "cookie-notice", "ad"):
+        got = main_text(f"<div>{text}<div class='{name}'><p>Not part, of the text.</p></div></div>")
+        assert got == "The text of the page, with a word marked.\n\nIt goes on, for a while."
+    talk = "<p>What a long comment, longer than all of the text, honestly.</p>" * 9
+    assert "comment" not in main_text(f"<div>{text}<div class='comments'>{talk}</div></div>")
+
+
+def test_headings_beside_the_text_stay():
+    body = "<div><p>A paragraph, long enough to count.</p><p>Another, just as long as that.</p></div>"
+    assert main_text(f"<body><div><h1>Title</h1><h2>Lead</h2>{body}</div></body>").startswith("Title\n\nLead\n\nA paragraph")
+    assert main_text(f"<body><h1>Site</h1><article>{body}</article></body>").startswith("A paragraph")
+
+
+def test_deep_nesting_takes_linear_time():
+    start = time.perf_counter()
+    assert main_text("<div>word " * 50_000).count("word") > 0
+    assert time.perf_counter() - start < 20  # quadratic work would take minutes
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, PAGE, "old"), (2, PAGE, "old")], "page_id long, html string, text string")
     got = extract_main_text(pages).collect()

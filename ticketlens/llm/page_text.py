@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -32,41 +32,71 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 #: Elements that never belong to the main text.
 CHROME = frozenset("nav footer aside form menu dialog button".split())
-#: Words in class, id or role that mark page furniture and reader comments.
-FURNITURE = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
-                      "cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice popup promo "
-                      "related replies search share sharing sidebar social sponsor sponsored subscribe toolbar "
-                      "widget".split())
+#: Words in class, id or role that mark page furniture.
+FURNITURE = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies footer "
+                      "login menu modal nav navbar navigation newsletter notice popup promo related search share sharing "
+                      "sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that mark reader comments.
+COMMENTS = frozenset("comment comments disqus replies".split())
+#: Words that may stand beside those above without changing what they mean, as in "site-footer".
+QUALIFIERS = frozenset("area bar block bottom box buttons container content form global inner item left links list main page "
+                       "post primary right section site top wrapper".split())
 #: How much more an element says about being the main text than a plain one.
 ARTICLE = {"article": 8.0, "main": 4.0}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def _marks(attrs: str, words: frozenset) -> bool:
+    """Whether a class, id or role as a whole says one of the words: "cookie-notice"
+    and "left-sidebar" do, "with-sidebar" and "search-term" do not."""
+    for value in _NAMES.findall(attrs):
+        for name in "".join(value).lower().split():
+            parts = set(re.findall("[a-z]+", name))
+            if not words.isdisjoint(parts) and parts <= FURNITURE | COMMENTS | QUALIFIERS:
+                return True
+    return False
+
+
+@dataclass
+class _Element:
+    """An open element.  `node` is its tag path, shared by all elements with the
+    same path; `named` is the outermost element that its name makes furniture."""
+    tag: str
+    node: int
+    chrome: bool
+    named: int | None
 
 
 @dataclass
 class _Block:
-    path: tuple[str, ...]
+    node: int
     chrome: bool
+    named: int | None
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def _blocks(page: str) -> list[_Block]:
-    """The page's blocks of text in page order, each with its path of elements."""
-    stack: list[tuple[str, bool]] = []  # element, whether it or one above is furniture
+def _blocks(page: str) -> tuple[list[_Block], list[tuple[int, str]]]:
+    """The page's blocks of text in page order, and its tag paths as
+    (path of the element around, tag).  Path 0 is the page itself."""
+    stack = [_Element("", 0, False, None)]
+    paths, known = [(0, "")], {}
+    opened: Counter = Counter()
     blocks, fresh = [], True
 
     def close(upto: int) -> None:
         nonlocal fresh
-        fresh |= any(t not in INLINE for t, _ in stack[upto:])
+        fresh |= any(e.tag not in INLINE for e in stack[upto:])
+        opened.subtract(e.tag for e in stack[upto:])
         del stack[upto:]
 
-    for m in _TOKEN.finditer(page):
+    for place, m in enumerate(_TOKEN.finditer(page)):
         raw, end, name, attrs = m[1], m[2], m[3], m[4]
         if name:
             name = name.lower()
             if end:
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-                if at is not None:
-                    close(at)
+                if opened[name] > 0:
+                    close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name))
                 continue
             if name in VOID:
                 if name == "hr":
@@ -76,30 +106,56 @@ def _blocks(page: str) -> list[_Block]:
                 continue
             if name not in INLINE:
                 fresh = True
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == "p"), None)
-                if at is not None and all(t in INLINE for t, _ in stack[at + 1:]):
-                    close(at)
-                while stack and stack[-1][0] in ENDS.get(name, ()):
+                if opened["p"] > 0:
+                    at = next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag not in INLINE)
+                    if stack[at].tag == "p":
+                        close(at)
+                while stack[-1].tag in ENDS.get(name, ()):
                     close(len(stack) - 1)
-            above = stack[-1][1] if stack else False
-            inside = any(t in ARTICLE for t, _ in stack)
-            own = name in CHROME or name == "header" and not inside
+            above = stack[-1]
+            chrome = above.chrome or name in CHROME or name == "header" and not any(opened[t] > 0 for t in ARTICLE)
+            named = above.named
             if name not in ("html", "body", "article", "main") and "=" in attrs:
-                words = " ".join(a or b or c for a, b, c in _NAMES.findall(attrs)).lower()
-                own |= not FURNITURE.isdisjoint(re.split(r"[^a-z]+", words))
-            stack.append((name, above or own))
+                chrome |= _marks(attrs, COMMENTS)
+                if named is None and _marks(attrs, FURNITURE):
+                    named = place
+            node = above.node
+            if name not in INLINE:
+                if (node, name) not in known:
+                    known[node, name] = len(paths)
+                    paths.append((node, name))
+                node = known[node, name]
+            stack.append(_Element(name, node, chrome, named))
+            opened[name] += 1
         elif raw is None and not m[0].startswith(("<!", "<?", "</")):
+            here = stack[-1]
             if fresh and not m[0].isspace():
-                path = tuple(t for t, _ in stack if t not in INLINE)
-                blocks.append(_Block(path, bool(stack) and stack[-1][1]))
+                blocks.append(_Block(here.node, here.chrome, here.named))
                 fresh = False
             if not fresh:
                 # An inline piece of furniture inside a block is left out alone.
-                if not stack or not stack[-1][1] or blocks[-1].chrome:
+                if (not here.chrome or blocks[-1].chrome) and here.named == blocks[-1].named:
                     blocks[-1].text.append(m[0])
-                if any(t == "a" for t, _ in stack):
+                if opened["a"] > 0:
                     blocks[-1].linked += len(m[0])
-    return blocks
+    return blocks, paths
+
+
+def _readable(page: str) -> tuple[list[tuple[int, str, int]], list[tuple[int, str]]]:
+    """(path, text, characters outside links) of the blocks that are no furniture."""
+    blocks, paths = _blocks(page)
+    in_head = [False] * len(paths)
+    for node, (around, tag) in enumerate(paths):
+        in_head[node] = in_head[around] or tag == "head"
+    found, size = [], Counter()
+    for b in blocks:
+        text = " ".join(html.unescape("".join(b.text)).split())
+        if text and not b.chrome and not in_head[b.node]:
+            found.append((b, text))
+            size[b.named] += len(text)
+    # A name cannot make furniture of the element that holds most of the page's text.
+    most = {named for named, n in size.items() if named is None or 2 * n > size.total()}
+    return [(b.node, text, max(0, len(text) - b.linked)) for b, text in found if b.named in most], paths
 
 
 def main_text(page: str | None) -> str:
@@ -108,36 +164,58 @@ def main_text(page: str | None) -> str:
     For every root-to-leaf tag path: the mean length of its blocks outside
     links and their punctuation.  A path's ratio is smoothed with that of the
     element around it, so short headings share the weight of the paragraphs
-    beside them; paths under half of the page's best element go.
+    beside them; paths under half of the page's best element go.  Headings
+    right before the chosen text stay with it, unless it has an element of its
+    own for articles.  The time grows with the page's length, at any nesting.
     """
-    blocks = []
-    for b in _blocks(page or ""):
-        text = " ".join(html.unescape("".join(b.text)).split())
-        if text and not b.chrome and "head" not in b.path:
-            blocks.append((b.path, text, max(0, len(text) - b.linked)))
-    ratio: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, free in blocks:
-        own = ratio[path]
+    blocks, paths = _readable(page or "")
+    ratio: dict[int, list[float]] = defaultdict(lambda: [0, 0, 0])
+    for node, text, free in blocks:
+        own = ratio[node]
         own[0] += free
         own[1] += len(_PUNCTUATION.findall(text))
         own[2] += 1
-    around: dict[tuple, float] = defaultdict(float)
-    for path, (length, marks, n) in ratio.items():
+    article = [0] * len(paths)  # the nearest article element, the path's own included
+    for node, (around, tag) in enumerate(paths):
+        article[node] = node if tag in ARTICLE else article[around]
+    weight: dict[int, float] = defaultdict(float)
+    for node, (length, marks, n) in ratio.items():
         fused = length * (1 + marks / n) ** 0.5
-        for depth in range(1, len(path) + 1):
-            if depth == len(path) - 1 or path[depth - 1] in ARTICLE or len(path) == 1:
-                around[path[:depth]] += fused * ARTICLE.get(path[depth - 1], 1.0)
-        if not path:
-            around[path] += fused
-    best = max(around.values(), default=0.0)
-    chosen = [p for p, value in around.items() if value >= best / 2]
-    return "\n\n".join(text for path, text, _ in blocks if any(path[:len(p)] == p for p in chosen))
+        share = {paths[node][0] or node}
+        if article[node]:
+            share |= {article[node], article[paths[article[node]][0]] or article[node]}
+        for element in share:
+            weight[element] += fused * ARTICLE.get(paths[element][1], 1.0)
+    best = max(weight.values(), default=0.0)
+    chosen = [False] * len(paths)
+    for node, (around, _) in enumerate(paths):
+        chosen[node] = node in weight and weight[node] >= best / 2 or node > 0 and chosen[around]
+
+    kept, after = [], None
+    for node, text, _ in reversed(blocks):
+        around, tag = paths[node]
+        if chosen[node]:
+            after = node
+        elif after is None or tag not in HEADINGS or article[after] or not _holds(paths, around, after):
+            after = None
+            continue
+        kept.append(text)
+    return "\n\n".join(reversed(kept))
+
+
+def _holds(paths: list[tuple[int, str]], outer: int, inner: int) -> bool:
+    """Whether path `inner` lies below path `outer`; a path's number is larger than those above it."""
+    while inner > outer:
+        inner = paths[inner][0]
+    return inner == outer
 
 
 def extract_main_text(pages: DataFrame, markup: str = "html") -> DataFrame:
     """All columns of `pages` but `markup`, and the article as `text` (which
     replaces a column of that name).  A page that is null, empty or without an
-    article has the text ''.  Whole pages are read, whatever their length."""
+    article has the text ''.  Whole pages are read, whatever their length.
+    Rows that repeat a page give the same text; an empty table gives an empty
+    result."""
 
     @F.pandas_udf("string")
     def extract(column: pd.Series) -> pd.Series:
