@@ -81,10 +81,22 @@ def _ip(v: Column, key: str) -> Column:
                for h in "lr" for high in (True, False)]))
 
 
+def _digits(v: Column) -> Column:
+    return F.regexp_replace(v, r"\D", "")
+
+
+def _written_like(v: Column, digits: Column) -> Column:
+    """`digits` with the spaces, hyphens and brackets of `v`, which has as many."""
+    def char(c: Column, i: Column) -> Column:
+        return F.when(c.between("0", "9"), F.substr(digits, F.length(_digits(F.substr(v, F.lit(1), i))) + 1, F.lit(1))).otherwise(c)
+    return F.array_join(F.transform(F.split(v, ""), char), "")
+
+
 def _phone(v: Column, key: str) -> Column:
-    """The number after its country code."""
+    """The number after its country code, however it is written."""
     code = F.regexp_extract(v, r"^\+\d{1,3}(?=[ .(-])", 0)
-    return F.concat(code, permute_text(F.substr(v, F.length(code) + 1), key))
+    number = F.substr(v, F.length(code) + 1)
+    return F.concat(code, _written_like(number, permute_text(_digits(number), key)))
 
 
 def _valid(digits: Column) -> Column:
@@ -93,19 +105,35 @@ def _valid(digits: Column) -> Column:
 
 def _card(v: Column, key: str) -> Column:
     """All digits but the last, then the last that makes the number valid again."""
-    body = permute_text(F.substr(v, F.lit(1), F.length(v) - 1), key)
-    digits = F.regexp_replace(body, r"\D", "")
-    last = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: _valid(F.concat(digits, d.cast("string"))))[0]
-    return F.when(_valid(F.regexp_replace(v, r"\D", "")), F.concat(body, last.cast("string"))).otherwise(v)
+    digits = _digits(v)
+    body = permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
+    last = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: _valid(F.concat(body, d.cast("string"))))[0]
+    return F.when(_valid(digits), _written_like(v, F.concat(body, last.cast("string")))).otherwise(v)
 
 
 def _date(v: Column, key: str) -> Column:
+    """Another day in the same format.
+
+    A date with slashes is month-first only if it cannot be day-first, that is
+    after the 12th.  Such a day is permuted until it falls after a 12th again,
+    so it stays one of its kind and never meets the pseudonym of another date.
+    """
+    first = F.lit("1900-01-01").cast("date")
+
+    def date(day: Column) -> Column:
+        return F.date_add(first, day.cast("int"))
+
+    def permuted(day: Column) -> Column:
+        return _permute_pair(F.floor(day / _SIDE), day % _SIDE, _SIDE, key, lambda s: s["l"] * _SIDE + s["r"])
+
     out = v
     for form in reversed(DATES):
-        day = F.datediff(F.try_to_timestamp(v, F.lit(form)).cast("date"), F.lit("1900-01-01").cast("date"))
-        moved = _permute_pair(F.floor(day / _SIDE), day % _SIDE, _SIDE, key, lambda s: F.date_format(
-            F.date_add(F.lit("1900-01-01").cast("date"), (s["l"] * _SIDE + s["r"]).cast("int")), form))
-        out = F.when(day.between(0, _SIDE * _SIDE - 1), moved).otherwise(out)
+        day = F.datediff(F.try_to_timestamp(v, F.lit(form)).cast("date"), first)
+        moved = permuted(day)
+        if form == "MM/dd/yyyy":  # two in five days miss, so 64 turns are never used up
+            moved = F.aggregate(F.sequence(F.lit(1), F.lit(64)), moved,
+                                lambda x, _: F.when(F.dayofmonth(date(x)) > 12, x).otherwise(permuted(x)))
+        out = F.when(day.between(0, _SIDE * _SIDE - 1), F.date_format(date(moved), form)).otherwise(out)
     return out
 
 
@@ -128,8 +156,9 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     with a valid check digit, valid dates from 1900 to mid-2099, access keys,
     hexadecimal secrets and passwords.  Each becomes another value of the same
     format, decided by `key` alone: equal values get equal pseudonyms in all
-    documents, and different values of a format different ones.  Numbers that
-    fail their check stay.  Null stays null, empty stays empty; every row and
+    documents, and different values of a format different ones.  Spaces, hyphens
+    and brackets in a card or phone number make no other value of it.  Numbers
+    that fail their check stay.  Null stays null, empty stays empty; every row and
     every other column is returned unchanged.
     """
     value = F.col(text)
