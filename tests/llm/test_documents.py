@@ -143,6 +143,29 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonymize(docs, "k2").where("doc_id = 2").first()["text"] != got[2]
 
 
+def test_numbers_are_linked_however_they_are_written(spark):
+    # Public test card number and a made-up phone number.
+    texts = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "(202) 555-0147", "202-555-0147"]
+    got = {r["doc_id"]: r["text"] for r in pseudonymize(frame(spark, list(enumerate(texts))), "k").collect()}
+    assert [re.sub(r"\d", "0", got[i]) for i in range(5)] == [re.sub(r"\d", "0", t) for t in texts]
+    digits = [re.sub(r"\D", "", got[i]) for i in range(5)]
+    assert len(set(digits[:3])) == len(set(digits[3:])) == 1 and digits[0] != "4" + "1" * 15
+
+
+def test_day_first_and_month_first_dates_stay_apart(spark):
+    dates = sorted({f"{a:02}/{b:02}/1999" for m in range(1, 13) for d in range(1, 29) for a, b in ((m, d), (d, m))})
+    got = {r["text"] for r in pseudonymize(frame(spark, list(enumerate(dates))), "k").collect()}
+    assert len(got) == len(dates) and all(re.fullmatch(r"\d\d/\d\d/\d{4}", t) for t in got)
+
+
+def test_signs_are_no_letters_and_repeats_are_one_text(spark):
+    rows = [(i, "the same text of words, again and again", "en") for i in range(3000)] + [(9000 + i, words(40, i), "xx") for i in range(30)]
+    found = fit_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert b"same text" in found["en"][0] and found["xx"][0]
+    got = identify_language(frame(spark, [(1, "½ ² 12"), (2, "the same text")]), found).orderBy("doc_id").collect()
+    assert [r["language"]["best"] for r in got] == ["und", "en"]
+
+
 def test_different_values_get_different_pseudonyms(spark):
     dates = [f"{y}-{m:02}-{d:02}" for y in (1950, 2001) for m in range(1, 13) for d in range(1, 29)]
     got = pseudonymize(frame(spark, list(enumerate(dates))), "k").collect()

@@ -28,20 +28,28 @@ _NOT_LETTERS = re.compile(r"(?! [^\W\d_])[\W\d_]+")
 
 
 def _letters(text: str | None) -> str:
-    return _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    # Signs like "½" count as word characters, but are no letters.
+    return words if any(map(str.isalpha, words)) else ""
 
 
 def fit_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, list[bytes]]:
     """Raw-content dictionaries from a bounded sample of each language's texts,
-    languages with most texts first.  Rows without a language are passed over."""
+    languages with most texts first.  Rows without a language are passed over.
+
+    A text that repeats is one text of the sample.  Its excerpt starts where a
+    hash of the text says, so that openings weigh no more than the rest.
+    """
     docs = docs.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = {r["lang"]: r["n"] for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("texts")).collect()
+    if not sizes:
         return {}
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, SAMPLE_TEXTS / n)])
+    counts = {r["lang"]: r["n"] for r in sizes}
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], SAMPLE_TEXTS / max(1, r["texts"]))])
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
     picked = (docs.where(uniform_hash(3, "text") < share[F.col("lang")])
               .groupBy("lang", F.xxhash64("text").alias("h"))
-              .agg(F.min(F.substring("text", 1, EXCERPT_CHARS)).alias("text")).orderBy("lang", "h").collect())
+              .agg(F.min(F.substr("text", start.cast("int"), F.lit(EXCERPT_CHARS))).alias("text")).orderBy("lang", "h").collect())
     found: dict[str, list[bytes]] = {k: [] for k in sorted(counts, key=lambda k: (-counts[k], k))}
     for k, made in found.items():
         own = [f" {_letters(r['text'])} ".encode() for r in picked if r["lang"] == k]
