@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens import storage
-from ticketlens.operators import correlation, demand, metrics, models
+from ticketlens.operators import correlation, demand, district_demand, metrics, models
 from ticketlens.operators.windows import lag_columns, trailing_means
 from ticketlens.plans.inputs import TicketData
 from ticketlens.schema import WEATHER_VARIABLES
@@ -97,6 +97,33 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def district_forecasts(grid: DataFrame, weather: DataFrame, holidays: DataFrame) -> tuple[DataFrame, dict]:
+    """Forecast every district's days of 2024 with one ridge model of all districts.
+
+    The model learns from the days of 2023 that have four weeks of counts
+    behind them.  Returns (district_id, date, actual, predicted) and the model.
+    """
+    normal = weather.where(F.year("date") == 2023).agg(*[F.avg(c).alias(c) for c in district_demand.WEATHER])
+    rows = storage.cut_lineage(district_demand.forecast_features(grid, weather, holidays, normal))
+    train = rows.where((F.year("date") == 2023) & (F.col("history") >= 28))
+    model = models.ridge_fit(train, district_demand.FEATURES, "actual", 1.0)
+    predicted = models.ridge_predict(rows.where(F.year("date") == 2024), model)
+    return predicted.select("district_id", "date", "actual", F.greatest("predicted", F.lit(0.0)).alias("predicted")), model
+
+
+def district_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets of each district and day of 2024, forecast three days ahead, so
+    that crews can be placed before demand peaks.  The forecast table and the
+    model are saved."""
+    data = TicketData.of(spark, data_dir)
+    grid = data.keep(district_demand.district_days(data.clean, data.districts, "2023-01-01", "2024-12-31"))
+    out, model = district_forecasts(grid, data.weather, data.holiday_dates)
+    root = storage.fresh_path(spark, "district_demand_forecast")
+    spark.createDataFrame([(json.dumps(model),)], "model string").coalesce(1).write.json(f"{root}/model")
+    out.write.parquet(f"{root}/forecast")
+    return spark.read.schema(out.schema).parquet(f"{root}/forecast")
+
+
 def _roll7_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     test = _features(spark, data_dir).where(F.col("year") == 2024)
     return test.select(F.lit("roll7").alias("model"), "date",

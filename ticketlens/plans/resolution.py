@@ -118,8 +118,7 @@ def tickets_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """7-day district and type load before each ticket opened, over all tickets."""
-    clean = TicketData.of(spark, data_dir).clean
-    return _lookback_counts(clean, {"district_count_7d": "district_id", "type_count_7d": "type"})
+    return recent_load(TicketData.of(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,16 +262,20 @@ def feature_rows(data: TicketData, tickets: DataFrame | None = None,
     )
 
 
+def recent_load(data: TicketData) -> DataFrame:
+    """The 7-day load of district and type before each ticket, over all tickets."""
+    return _lookback_counts(data.clean, {"district_count_7d": "district_id", "type_count_7d": "type"})
+
+
 def with_context(data: TicketData, encoded: DataFrame, rates: DataFrame,
-                 prior: DataFrame) -> DataFrame:
-    """Add the fitted district rate and the 7-day load to encoded rows."""
+                 prior: DataFrame, load: DataFrame | None = None) -> DataFrame:
+    """Add the fitted district rate and the 7-day load (counted now unless given) to encoded rows."""
     lookup = sized_lookup(rates.select("district_id",
                                        F.col("rate").alias("district_resolution_rate")))
     m = encoded.join(lookup, "district_id", "left").crossJoin(F.broadcast(prior))
     m = m.withColumn("district_resolution_rate",
                      F.coalesce("district_resolution_rate", "g")).drop("g")
-    load = _lookback_counts(data.clean, {"district_count_7d": "district_id",
-                                         "type_count_7d": "type"})
+    load = recent_load(data) if load is None else load
     return m.join(load, "ticket_id").withColumn("planning_area", F.col("raw_planning_area"))
 
 
@@ -297,9 +300,14 @@ def scoring_features(data: TicketData, tickets: DataFrame | None,
     return m.select("ticket_id", "split", "resolved", *columns, *CONTEXT), columns
 
 
-def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
+def build_feature_set(data: TicketData, checkpoint: bool = True, tickets: DataFrame | None = None,
+                      load: DataFrame | None = None) -> FeatureSet:
     """Labeled, encoded, imputed and scaled matrices for both splits.
 
+    `tickets` are clean tickets with `resolved` and a `split` of their own, by
+    default all labeled ones split by year; `load` is their `recent_load`, for
+    callers that keep it.
+
     Training rows get out-of-fold encodings; test rows get encodings fitted on
     all training rows.  Encoding and rate maps are lookup joins against small
     fitted tables; the only ticket-level shuffles are the fold ranking and the
@@ -310,8 +318,9 @@ def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
     """
     keep = storage.cut_lineage if checkpoint else (lambda df: df)
     # Both are read by several fits and lookups below: materialize them once.
-    rain_p95 = keep(fx.training_rain_p95(ResolutionInputs.of(data).labels, data.weather))
-    rows = keep(feature_rows(data, rain_p95=rain_p95))
+    labels = ResolutionInputs.of(data).labels if tickets is None else tickets
+    rain_p95 = keep(fx.training_rain_p95(labels, data.weather))
+    rows = keep(feature_rows(data, tickets, rain_p95))
     train = keep(_assign_folds(rows.where(F.col("split") == "train"), k=5, seed=42,
                                stratify="resolved"))
     test = rows.where(F.col("split") == "test")
@@ -322,7 +331,7 @@ def build_feature_set(data: TicketData, checkpoint: bool = True) -> FeatureSet:
     m = train_enc.unionByName(test_enc)
 
     rates, rate_prior = fx.district_rate_fit(train)
-    m = with_context(data, m, rates, rate_prior)
+    m = with_context(data, m, rates, rate_prior, load)
 
     # The joined matrix feeds four fits and the final projection: materialize it once.
     m = keep(m)

@@ -91,6 +91,11 @@ def _boosted(spark, data_dir, preset):
     return lambda: models.boosted_classifier(_split(fs, "train"), fs.feature_columns, preset)
 
 
+def fitted_boosted(spark: SparkSession, data_dir: str, preset: str):
+    """The boosted model of a preset, fitted on the training year."""
+    return _fitted(spark, data_dir, f"boosted_{preset}", _boosted(spark, data_dir, preset))[0]
+
+
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, data_dir, "logistic", _logistic(spark, data_dir)).select(
         "ticket_id", "y_true", "y_proba", "y_pred")
