@@ -15,8 +15,9 @@ from ticketlens.functions.hashing import uniform_hash
 from ticketlens.llm.labelled import held_out
 from ticketlens.llm.tables import table
 
-#: Texts sampled for each language, characters taken from each, and bytes of a dictionary.
-SAMPLE_TEXTS, EXCERPT_CHARS, DICTIONARY_BYTES = 400, 500, 16_000
+#: Texts sampled for each language (about), and characters taken from each.  Half
+#: of them make the first dictionary, about 30 KB; each of the four has a quarter.
+SAMPLE_TEXTS, EXCERPT_CHARS = 128, 500
 #: The first dictionary is used at this level on every text; all four at the
 #: finer level where the first two languages are within NARROW of each other.
 FAST_LEVEL, FINE_LEVEL, DICTIONARIES, NARROW = 6, 19, 4, 0.03
@@ -53,8 +54,8 @@ def fit_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     found: dict[str, list[bytes]] = {k: [] for k in sorted(counts, key=lambda k: (-counts[k], k))}
     for k, made in found.items():
         own = [f" {_letters(r['text'])} ".encode() for r in picked if r["lang"] == k]
-        made += [b"".join(own[i::DICTIONARIES])[:DICTIONARY_BYTES] for i in range(DICTIONARIES)]
-        made[0] = b"".join(own)[:2 * DICTIONARY_BYTES]
+        made += [b"".join(own[i::DICTIONARIES]) for i in range(DICTIONARIES)]
+        made[0] = b"".join(own[::2])
     return found
 
 
