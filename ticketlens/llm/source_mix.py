@@ -78,11 +78,14 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     plan = spark.createDataFrame(
         list(zip(range(len(names)), names, parts, slots)), "place int, mix_source string, parts long, slots array<long>")
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_rank", "in_ratio")])
-    rows = docs.select(whole.alias("row")).withColumn("mix_rank", F.xxhash64(F.lit(seed), "row"))
+    # Maps have no hash in Spark.  Rows that hash alike are told apart by where they stand in the input.
+    hashed = [F.col("row").getField(f.name) for f in docs.schema if "map<" not in f.dataType.simpleString()
+              and f.name not in ("mix_slot", "mix_rank", "in_ratio")]
+    rows = docs.select(whole.alias("row")).withColumns({"mix_rank": F.xxhash64(F.lit(seed), *hashed), "copy": F.monotonically_increasing_id()})
     # The plan has one row for each source, as many as were counted on the driver.
     placed = rows.join(F.broadcast(plan.select("place", "mix_source")),
-                       F.col("row").getField(source).eqNullSafe(F.col("mix_source"))).select("row", "mix_rank", "place")
-    ranked = ordered_scan(placed, ["mix_rank"], group=["place"]).join(F.broadcast(plan), "place")
+                       F.col("row").getField(source).eqNullSafe(F.col("mix_source"))).select("row", "mix_rank", "copy", "place")
+    ranked = ordered_scan(placed, ["mix_rank", "copy"], group=["place"]).join(F.broadcast(plan), "place")
     block = F.floor((F.col("rank") - 1) / block_docs)
     slot = F.floor(block / F.col("parts")) * total + F.get("slots", (block % F.col("parts")).cast("int"))
     return (ranked.withColumn("mix_slot", slot).withColumn("in_ratio", F.col("mix_slot") < ends)
