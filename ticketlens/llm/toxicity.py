@@ -54,7 +54,8 @@ class Transducer:
 
 # Symbols: I insult, K threat, T target, N negation, R report, and . for the rest.
 # Insults and threats become D and L when aimed at someone, i and k when
-# negated, and r when somebody else's words are reported.
+# negated, and r when somebody else's words are reported.  A target may stand on
+# either side ("you idiot", "I will hurt you"), so the clause is read both ways.
 _REACH = 4  # words over which a target or a negation holds
 _FADE = (0, *range(0, _REACH))
 AIMED = Transducer({**{(s, "T"): (_REACH, "T") for s in range(_REACH + 1)},
@@ -62,7 +63,7 @@ AIMED = Transducer({**{(s, "T"): (_REACH, "T") for s in range(_REACH + 1)},
 NEGATED = Transducer({**{(s, "N"): (_REACH, "N") for s in range(_REACH + 1)},
                       **{(s, a): (s, b) for s in range(1, _REACH + 1) for a, b in ("Ii", "Di", "Kk", "Lk")}}, _FADE)
 REPORTED = Transducer({(0, "R"): (1, "R"), **{(1, a): (1, "r") for a in "IDKLik"}}, (0, 1))
-GRAMMAR = (AIMED, NEGATED, REPORTED)
+GRAMMAR = (AIMED, lambda clause: AIMED(clause[::-1])[::-1], NEGATED, REPORTED)
 MATCHES = "IDKLikr"
 
 
@@ -159,7 +160,8 @@ def fit_grammar(sample: DataFrame) -> HostileGrammar:
 
 def score_toxicity(docs: DataFrame, grammar: HostileGrammar, text: str = "text") -> DataFrame:
     """Add `toxicity` (0 to 1; replaces a column of that name) from each whole
-    text.  A text that is null or matches nothing gets the base score."""
+    text.  A text that is null or matches nothing gets the base score.  Every row
+    is scored by itself: repeated rows stay, and an empty table stays empty."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return texts.map(grammar.score)
