@@ -21,7 +21,8 @@ MIN_SCORE = 0.3
 
 _SYMBOLS = re.compile(r"[^\w\s.,;:'\"()!?-]|[!?]{2,}")
 _DIGIT = re.compile(r"\d")
-_UPPER = re.compile(r"[^\W\d_a-zß-öø-ÿ]")
+#: Latin, Greek and Cyrillic capitals; other scripts have none.
+_UPPER = re.compile(r"[A-ZÀ-ÖØ-ÞΑ-ΩА-ЯЁ]")
 
 
 def _line(line: str) -> list[float]:
