@@ -13,9 +13,9 @@ import pytest
 
 from ticketlens.llm.decontamination import MASKS, find_leaks
 from ticketlens.llm.language import fit_dictionaries, identify_language
-from ticketlens.llm.line_quality import fit_line_field, marginals, score_quality
+from ticketlens.llm.line_quality import fit_line_field, line_features, marginals, score_quality
 from ticketlens.llm.near_duplicates import near_duplicates
-from ticketlens.llm.pseudonyms import pseudonymize
+from ticketlens.llm.pseudonyms import DEMO_KEY, KEY_SETTING, pseudonymize, secret_key
 from ticketlens.llm.repeated_text import remove_repeated_text
 from ticketlens.llm.shingles import band_keys
 from ticketlens.llm.source_mix import cycle, mix_sources, mixed_documents
@@ -200,6 +200,35 @@ def test_mix_fills_every_block(spark):
         assert [c for (s, _), c in sorted(sizes.items(), key=lambda x: x[0][1]) if s == name] == [64] * (n // 64) + [n % 64]
 
 
+def test_mix_takes_maps_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "a", {"k": i % 2}) for i in range(300)], "doc_id long, source string, place map<string,int>")
+    got = mix_sources(docs, block_docs=64)
+    assert got.columns[:3] == docs.columns
+    assert sorted(Counter(r["mix_slot"] for r in got.collect()).values()) == [44, 64, 64, 64, 64]
+
+
+def test_targets_on_either_side(spark):
+    grammar = HostileGrammar({"fool": 2.0})
+    for text, kind in (("you fool", "D"), ("a fool like you", "D"), ("i will hurt you", "L"), ("they hurt badly", "L"),
+                       ("what a fool", "I"), ("it may hurt", "K"), ("you are not a fool", "i")):
+        found = dict(zip("IDKLikr", grammar.matches(text)))
+        assert [k for k, v in found.items() if v] == [kind], text
+
+
+def test_capitals_of_other_scripts():
+    share = [line_features(t)[0][0][1] for t in ("ДОМ дом", "дом дом", "字字字 字字字")]
+    assert share == [3 / 7, 0.0, 0.0]
+
+
+def test_key_comes_from_the_session(spark):
+    assert secret_key(spark) == DEMO_KEY
+    spark.conf.set(KEY_SETTING, "made up for this test")
+    try:
+        assert secret_key(spark) == "made up for this test"
+    finally:
+        spark.conf.unset(KEY_SETTING)
+
+
 def test_mixed_documents_are_whole(spark, tmp_path):
     docs = frame(spark, [(i, words(9, i)) for i in range(50)]).withColumnRenamed("key", "source")
     docs.write.parquet(f"{tmp_path}/documents.parquet")

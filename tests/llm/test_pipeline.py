@@ -31,7 +31,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     # The card number is a public test number.
     rows += [(200, rows[5][1], "s2"), (200, rows[5][1], "s2"), (201, f"{words(30, 900)} {item}", "s0"),
              (202, words(40, 901) + " card 4111111111111111", "s0"), (203, None, None), (None, "", "s0")]
-    docs = write(spark, tmp_path, rows, [(1, item)])
+    docs = write(spark, tmp_path, rows, [(1, item), (2, rows[3][1].split()[0])])  # a one-word item drops nothing
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
         docs = saved(stage(spark, docs, str(tmp_path)), "stage")

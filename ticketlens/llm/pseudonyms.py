@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from ticketlens.llm.tables import table
 
 ROUNDS = 8
 DEMO_KEY = "replace-this-key"
+#: The Spark setting that holds the secret key of pseudonyms.
+KEY_SETTING = "spark.ticketlens.pseudonymKey"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What is looked for, first match first: what may not stand before it, the
@@ -33,6 +36,15 @@ DATES = ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy")
 _SIDE = 270
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key that KEY_SETTING names.  Without one, a published demo key is used
+    and a warning logged: whoever knows the key can undo the pseudonyms."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        logging.getLogger(__name__).warning("%s is unset; pseudonyms use the demo key and can be undone", KEY_SETTING)
+    return key or DEMO_KEY
+
+
 def _noise(key: str, n: Column, *parts: Column) -> Column:
     """A keyed 32-bit number for a round and what it depends on."""
     text = F.concat_ws("|", F.lit(key), n.cast("string"), *[p.cast("string") for p in parts])
@@ -171,5 +183,5 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced, and whether anything was."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("before"))
-    return pseudonymize(docs, DEMO_KEY).select(
+    return pseudonymize(docs, secret_key(spark)).select(
         "doc_id", "text", (F.xxhash64("text") != F.col("before")).alias("changed"))
