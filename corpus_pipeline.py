@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm.decontamination import find_leaks
+from ticketlens.llm.decontamination import MIN_WORDS, find_leaks
 from ticketlens.llm.line_quality import MIN_SCORE, fitted_quality, score_quality
 from ticketlens.llm.near_duplicates import near_duplicates
-from ticketlens.llm.pseudonyms import DEMO_KEY, pseudonymize
+from ticketlens.llm.pseudonyms import pseudonymize, secret_key
 from ticketlens.llm.source_mix import in_mix_order, mix_sources
 from ticketlens.llm.tables import saved, table
 
@@ -35,14 +35,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat a benchmark item."""
-    leaks = find_leaks(docs, table(spark, data_dir, "benchmark")).select("text_hash").distinct()
+    """Drop documents that repeat a benchmark item, MIN_WORDS words of it at least.
+
+    A shorter item, such as a one-word answer, stands in many clean documents
+    by chance, so it is no reason to drop one."""
+    leaks = find_leaks(docs, table(spark, data_dir, "benchmark")).where(F.col("words") >= MIN_WORDS).select("text_hash").distinct()
     return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_hash"], "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format."""
-    changed = pseudonymize(docs, DEMO_KEY)
+    changed = pseudonymize(docs, secret_key(spark))
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 
