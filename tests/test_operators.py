@@ -220,12 +220,24 @@ def test_exact_samples_and_folds(spark):
         assert max(c) - min(c) <= 1
 
 
-def test_random_draws_pick_exactly_k(spark):
-    scored = spark.createDataFrame([(f"t{i}", i % 2, str(i % 5)) for i in range(200)],
+def test_random_draws_take_the_k_smallest_hashes(spark):
+    from ticketlens.functions.hashing import uniform_hash
+
+    areas = ["north", "south", None, "east", "west"]
+    scored = spark.createDataFrame([(f"t{i}", i % 2, areas[i % 5]) for i in range(200)],
                                    "ticket_id string, y_true int, planning_area string")
-    sel = priority.random_draws(scored, 40, draws=7, seed=3)
-    per = {r.draw: r["count"] for r in sel.groupBy("draw").count().collect()}
-    assert per == {d: 40 for d in range(1, 8)}
+    hashed = scored.crossJoin(spark.range(1, 8).select(F.col("id").cast("int").alias("draw"))).withColumn(
+        "u", uniform_hash(3, F.col("draw"), F.col("ticket_id"))).toPandas()
+    for k in (0, 1, 40, 200, 500):
+        want = {}
+        for _, rows in hashed.sort_values(["u", "ticket_id"]).groupby("draw"):
+            for r in rows.head(k).itertuples():
+                n, late = want.get((r.draw, r.planning_area), (0, 0))
+                want[r.draw, r.planning_area] = (n + 1, late + (r.y_true == 0))
+        got = {(r.draw, r.planning_area): (r.n, r.n_delayed)
+               for r in priority.random_draws(scored, k, draws=7, seed=3).collect()}
+        assert got == want, k
+        assert sum(n for n, _ in got.values()) == 7 * min(k, 200)
 
 
 def test_top_k_by_bins_matches_sorting_with_ties(spark):

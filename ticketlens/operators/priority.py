@@ -17,7 +17,7 @@ from ticketlens.functions.hashing import uniform_hash
 from ticketlens.storage import cut_lineage
 from ticketlens.operators.demand import histogram
 from ticketlens.operators.joins import sized_lookup
-from ticketlens.operators.ranking import exact_percentiles, ordered_scan, top_k_by_bins
+from ticketlens.operators.ranking import exact_percentiles, ordered_scan, top_k_totals
 
 DEFAULT_WEIGHTS = {"w_delay": 0.40, "w_urgency": 0.20, "w_equity": 0.25, "w_context": 0.15}
 COMPONENTS = {"w_delay": "p_delay", "w_urgency": "urgency", "w_equity": "equity",
@@ -112,23 +112,27 @@ def budget_metrics(queue: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def random_draws(scored: DataFrame, k: int, draws: int = 100, seed: int = 42) -> DataFrame:
-    """For each draw 1..draws, exactly k tickets chosen uniformly without replacement.
+    """What each draw 1..draws picks when it takes exactly k tickets, uniformly
+    and without replacement: (draw, planning_area, n, n_delayed).
 
-    The draw is a hash of (seed, draw, ticket_id), ranked within each draw.
+    The draw is a hash of (seed, draw, ticket_id); each draw takes its k smallest.
     """
-    narrow = scored.select("ticket_id", "y_true", "planning_area")
+    narrow = scored.select("ticket_id", "planning_area", (F.col("y_true") == 0).cast("int").alias("_delayed"))
     fan = narrow.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
     fan = fan.withColumn("_u", uniform_hash(seed, F.col("draw"), F.col("ticket_id")))
-    return top_k_by_bins(fan, "_u", ["_u", "ticket_id"], k, ["draw"]).drop("_u")
+    # Few bins: the histogram has a row per draw, bin and planning area.
+    return top_k_totals(fan, "_u", ["_u", "ticket_id"], k, ["draw"], {"n_delayed": "_delayed"},
+                        by=["planning_area"], bins=64)
 
 
 def random_baseline(scored: DataFrame, budget: float = 0.20, draws: int = 100,
-                    seed: int = 42, selected: DataFrame | None = None) -> DataFrame:
+                    seed: int = 42, drawn: DataFrame | None = None) -> DataFrame:
+    """Mean and 95% range of precision and recall over random queues (`random_draws`)."""
     n = scored.count()
     k = queue_size(n, budget)
-    sel = selected if selected is not None else random_draws(scored, k, draws, seed)
+    drawn = drawn if drawn is not None else random_draws(scored, k, draws, seed)
     n_delayed = scored.agg(F.count_if(F.col("y_true") == 0).alias("_d"))
-    per_draw = sel.groupBy("draw").agg(F.count_if(F.col("y_true") == 0).alias("_picked"))
+    per_draw = drawn.groupBy("draw").agg(F.sum("n_delayed").alias("_picked"))
     per_draw = per_draw.crossJoin(n_delayed).select(
         (F.col("_picked") / F.lit(float(k))).alias("precision") if k else F.lit(None).alias(
             "precision"),
@@ -144,12 +148,13 @@ def random_baseline(scored: DataFrame, budget: float = 0.20, draws: int = 100,
     )
 
 
-def territorial_coverage(scored: DataFrame, queue: DataFrame, selected: DataFrame,
+def territorial_coverage(scored: DataFrame, queue: DataFrame, drawn: DataFrame,
                          draws: int = 100) -> DataFrame:
+    """Planning areas that the queue reaches, against the mean over random queues."""
     total = scored.agg(F.count_distinct("planning_area").alias("n_areas_total"))
     in_queue = queue.join(scored.select("ticket_id", "planning_area"), "ticket_id").agg(
         F.count_distinct("planning_area").alias("n_areas_selected"))
-    per_draw = selected.groupBy("draw").agg(F.count_distinct("planning_area").alias("_a"))
+    per_draw = drawn.groupBy("draw").agg(F.count("planning_area").alias("_a"))
     rnd = per_draw.agg((F.sum("_a") / F.lit(float(draws))).alias("random_mean"))
     return total.crossJoin(in_queue).crossJoin(rnd).select(
         F.col("n_areas_total").cast("long"), F.col("n_areas_selected").cast("long"),
@@ -216,12 +221,11 @@ def weight_sensitivity(components: DataFrame, scored: DataFrame, budget: float =
     fan = fan.withColumn("raw", raw)
     fan = fan.withColumn("priority_score", F.when(F.col("_hi") == F.col("_lo"), F.lit(0.0))
                          .otherwise((F.col("raw") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))))
-    keyed = fan.select("weight", "v", "ticket_id", "y_true",
+    keyed = fan.select("weight", "v", "ticket_id", (F.col("y_true") == 0).cast("int").alias("_delayed"),
                        (-F.round(F.col("priority_score"), 9)).alias("_neg"))
-    picked = top_k_by_bins(keyed, "_neg", ["_neg", "ticket_id"], k, ["weight", "v"],
-                           key_range=(-1.0, 0.0))
+    rec = top_k_totals(keyed, "_neg", ["_neg", "ticket_id"], k, ["weight", "v"], {"_picked": "_delayed"},
+                       key_range=(-1.0, 0.0))
     d = base.agg(F.count_if(F.col("y_true") == 0).alias("_d"))
-    rec = picked.groupBy("weight", "v").agg(F.count_if(F.col("y_true") == 0).alias("_picked"))
     rec = rec.crossJoin(d).select("weight", "v", F.try_divide(
         F.col("_picked").cast("double"), F.col("_d")).alias("recall"))
     out = scen.join(rec, ["weight", "v"], "left")
@@ -230,8 +234,9 @@ def weight_sensitivity(components: DataFrame, scored: DataFrame, budget: float =
 
 def score_distribution(components: DataFrame, scores: DataFrame, scored: DataFrame,
                        bins: int = 50) -> DataFrame:
-    j = components.join(scores.select("ticket_id", "priority_score"), "ticket_id").join(
-        scored.select("ticket_id", "y_true"), "ticket_id")
+    # Read by the histogram and by both percentiles: join the tickets once.
+    j = cut_lineage(components.join(scores.select("ticket_id", "priority_score"), "ticket_id").join(
+        scored.select("ticket_id", "y_true"), "ticket_id"))
     series = j.select(
         F.explode(F.array(
             F.struct(F.lit("urgency").alias("series"), F.col("urgency").alias("x")),
@@ -246,7 +251,7 @@ def score_distribution(components: DataFrame, scores: DataFrame, scored: DataFra
     h = histogram(series, "x", bins, by="series")
     med = exact_percentiles(series, "x", [0.5], ["series"]).select(
         "series", F.col("value").alias("series_median"))
-    p80 = exact_percentiles(scores, "priority_score", [0.8]).select(
+    p80 = exact_percentiles(j, "priority_score", [0.8]).select(
         F.col("value").alias("score_p80"))
     return h.join(med, "series").crossJoin(F.broadcast(p80)).select(
         "series", "bin", "bin_low", "bin_high", "n", "series_median", "score_p80")

@@ -64,6 +64,26 @@ def ordered_scan(
                          *[c.alias(name) for name, c in added.items()])
 
 
+def _binned(df: DataFrame, key: str, bins: int, key_range: tuple[float, float]) -> DataFrame:
+    lo, hi = key_range
+    b = F.floor((F.col(key) - F.lit(lo)) / F.lit(hi - lo) * bins)
+    return df.withColumn("_bin", F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1)).cast("int"))
+
+
+def _cuts(hist: DataFrame, k, group: list[str]) -> DataFrame:
+    """One row per group: the bin of its k-th row (`_cut`) and how many rows of
+    that bin belong to the first k (`_need`), or `_whole` if it has at most k rows."""
+    hist = hist.join(k, group) if isinstance(k, DataFrame) else hist.withColumn("_k", F.lit(int(k)))
+    upto = Window.partitionBy(*group).orderBy("_bin").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_upto", F.sum("_n").over(upto))
+    reached = (F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_n") < F.col("_k"))
+    return cut_lineage(hist.groupBy(*group).agg(
+        (F.sum("_n") <= F.max("_k")).alias("_whole"),
+        F.max(F.when(reached, F.col("_bin"))).alias("_cut"),
+        F.max(F.when(reached, F.col("_k") - F.col("_upto") + F.col("_n"))).alias("_need")))
+
+
 def top_k_by_bins(df: DataFrame, key: str, order: list[str], k, group: list[str],
                   bins: int = 1024, key_range: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
     """The first k rows of each group along `order`, without sorting the groups.
@@ -75,20 +95,8 @@ def top_k_by_bins(df: DataFrame, key: str, order: list[str], k, group: list[str]
     bin is ranked, which gives the k-th row itself.  The result is `df`
     filtered by one comparison with that row, so nothing else is stored.
     """
-    lo, hi = key_range
-    b = F.floor((F.col(key) - F.lit(lo)) / F.lit(hi - lo) * bins)
-    binned = df.withColumn("_bin", F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1)).cast("int"))
-    hist = binned.groupBy(*group, "_bin").agg(F.count(F.lit(1)).alias("_n"))
-    hist = hist.join(k, group) if isinstance(k, DataFrame) else hist.withColumn("_k", F.lit(int(k)))
-    upto = Window.partitionBy(*group).orderBy("_bin").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_upto", F.sum("_n").over(upto))
-    # One row per group: the bin of its k-th row, or none if it has fewer rows.
-    reached = (F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_n") < F.col("_k"))
-    cuts = cut_lineage(hist.groupBy(*group).agg(
-        (F.sum("_n") <= F.max("_k")).alias("_whole"),
-        F.max(F.when(reached, F.col("_bin"))).alias("_cut"),
-        F.max(F.when(reached, F.col("_k") - F.col("_upto") + F.col("_n"))).alias("_need")))
+    binned = _binned(df, key, bins, key_range)
+    cuts = _cuts(binned.groupBy(*group, "_bin").agg(F.count(F.lit(1)).alias("_n")), k, group)
     edge = _by_group(binned, cuts, group).where(
         ~F.col("_whole") & (F.col("_bin") == F.col("_cut"))).select(*group, *order, "_need")
     kth = ordered_scan(edge, order, group=group, rank_col="_r").where(
@@ -99,6 +107,32 @@ def top_k_by_bins(df: DataFrame, key: str, order: list[str], k, group: list[str]
         F.col("_whole") | (F.struct(*order) <= F.col("_last"))).select(df.columns)
 
 
+def top_k_totals(df: DataFrame, key: str, order: list[str], k: int, group: list[str],
+                 sums: dict[str, str], by: list[str] | None = None, bins: int = 1024,
+                 key_range: tuple[float, float] = (0.0, 1.0)) -> DataFrame:
+    """Totals over the first k rows of each group, without returning those rows.
+
+    Arguments are those of `top_k_by_bins`; `sums` maps output column -> input
+    column and `by` splits each group's totals further.  The stored histogram
+    carries the sums, so it answers for every bin before the k-th row's; only
+    the rows of that one bin are looked up again and ranked.  Returns
+    (group..., by..., n, sums...), without rows for groups when k is 0.
+    """
+    by = list(by or [])
+    binned = _binned(df, key, bins, key_range)
+    hist = cut_lineage(binned.groupBy(*group, "_bin", *by).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(src).alias(out) for out, src in sums.items()]))
+    cuts = _cuts(hist.groupBy(*group, "_bin").agg(F.sum("n").alias("_n")), k, group)
+    before = _by_group(hist, cuts, group).where(F.col("_whole") | (F.col("_bin") < F.col("_cut")))
+    edge = _by_group(binned, cuts, group).where(~F.col("_whole") & (F.col("_bin") == F.col("_cut")))
+    edge = edge.select("_need", *dict.fromkeys([*group, *order, *by, *sums.values()]))
+    taken = ordered_scan(edge, order, group=group, rank_col="_r").where(F.col("_r") <= F.col("_need"))
+    columns = [*group, *by, "n", *sums]
+    parts = before.select(columns).unionByName(taken.select(
+        *group, *by, F.lit(1).cast("long").alias("n"), *[F.col(src).alias(out) for out, src in sums.items()]))
+    return parts.groupBy(*group, *by).agg(*[F.sum(c).alias(c) for c in ["n", *sums]])
+
+
 def _by_group(df: DataFrame, per_group: DataFrame, group: list[str]) -> DataFrame:
     """Join a table with one row per group (a single row without groups)."""
     if group:

@@ -136,9 +136,10 @@ def random_baseline(spark: SparkSession, data_dir: str, budget: float = 0.20, dr
     return priority.random_baseline(scored_tickets(spark, data_dir), budget, draws, seed)
 
 
-def _selection(scored: DataFrame, budget: float, draws: int, seed: int) -> DataFrame:
+def _random_draws(scored: DataFrame, budget: float, draws: int, seed: int) -> DataFrame:
+    """Totals of the random queues, stored for the reports that share them."""
     k = priority.queue_size(scored.count(), budget)
-    return priority.random_draws(scored, k, draws, seed)
+    return storage.cut_lineage(priority.random_draws(scored, k, draws, seed))
 
 
 def territorial_coverage(spark: SparkSession, data_dir: str, budget: float = 0.20,
@@ -146,7 +147,7 @@ def territorial_coverage(spark: SparkSession, data_dir: str, budget: float = 0.2
     scored = scored_tickets(spark, data_dir)
     queue = priority.priority_queue(
         priority.priority_score(shared_components(spark, data_dir)), budget)
-    return priority.territorial_coverage(scored, queue, _selection(scored, budget, draws, seed),
+    return priority.territorial_coverage(scored, queue, _random_draws(scored, budget, draws, seed),
                                          draws)
 
 
@@ -156,11 +157,11 @@ def strategy_comparison(spark: SparkSession, data_dir: str, budget: float = 0.20
     queue = priority.priority_queue(
         priority.priority_score(shared_components(spark, data_dir)), budget)
     queue = storage.cut_lineage(queue)
-    sel = _selection(scored, budget, draws, seed)
+    drawn = _random_draws(scored, budget, draws, seed)
     return priority.strategy_comparison(
         priority.budget_metrics(queue, scored),
-        priority.random_baseline(scored, budget, draws, seed, selected=sel),
-        priority.territorial_coverage(scored, queue, sel, draws),
+        priority.random_baseline(scored, budget, draws, seed, drawn=drawn),
+        priority.territorial_coverage(scored, queue, drawn, draws),
     )
 
 
@@ -220,11 +221,11 @@ def prioritize_scored(scored: DataFrame, budget: float = 0.20, out_root: str | N
         out = storage.cut_lineage(out)
         queue = out.where("selected").select("rank", "ticket_id", "priority_score")
         queue.write.mode("overwrite").parquet(f"{out_root}/priority_queue")
-        sel = _selection(scored, budget, draws, seed)
+        drawn = _random_draws(scored, budget, draws, seed)
         priority.strategy_comparison(
             priority.budget_metrics(queue, scored),
-            priority.random_baseline(scored, budget, draws, seed, selected=sel),
-            priority.territorial_coverage(scored, queue, sel, draws),
+            priority.random_baseline(scored, budget, draws, seed, drawn=drawn),
+            priority.territorial_coverage(scored, queue, drawn, draws),
         ).write.mode("overwrite").parquet(f"{out_root}/strategy_comparison")
         priority.weight_sensitivity(comps, scored, budget).write.mode("overwrite").parquet(
             f"{out_root}/weight_sensitivity")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlens import schema, storage
@@ -63,7 +63,7 @@ def extract_tickets_range(
     """Cached range extract of the ticket export.
 
     The extract is written below a folder named for the source and the date
-    range, partitioned by partition_date, without a shuffle.  A rerun with the
+    range, partitioned by partition_date.  A rerun with the
     same range reads it back when it is complete (Spark's _SUCCESS marker); a
     partial extract from a stopped run has no marker and is rewritten.
     """
@@ -72,12 +72,11 @@ def extract_tickets_range(
     root = cache_root or storage.work_path(spark, "extracts")
     target = f"{root}/tickets_{source_tag}_{lo.isoformat()}_{hi.isoformat()}"
     if not storage.is_complete(spark, target):
-        # No shuffle: each scan split writes its own files per day.  The export
-        # comes in time order, so a split spans few days; sorting within the
-        # split keeps one open file per task, and the record cap bounds file size.
+        # Rebalancing brings each day together, so a day becomes one file, or a few
+        # of even size if it is large, however many splits the scan has.
         (
             scan_tickets(spark, path, lo, hi)
-            .sortWithinPartitions("partition_date")
+            .hint("rebalance", "partition_date")
             .write.mode("overwrite")
             .option("maxRecordsPerFile", 5_000_000)
             .partitionBy("partition_date")
@@ -89,18 +88,14 @@ def extract_tickets_range(
 def merge_ticket_versions(versions: DataFrame) -> DataFrame:
     """Current state: one row per ticket_id, the version with the greatest updated_at.
 
-    One hash aggregate on ticket_id with map-side partial aggregation, so each
-    ticket's versions meet in one place without sorting the table.  Rows that
-    tie on (ticket_id, updated_at) are identical copies, so the winner is
-    unique.  Merging is associative: merge(a ∪ merge(b)) = merge(a ∪ b).
+    Each scan split keeps only its newest row per ticket before the one shuffle
+    on ticket_id.  Rows that tie on (ticket_id, updated_at) are identical copies,
+    so the winner is unique.  Merging is associative: merge(a ∪ merge(b)) = merge(a ∪ b).
     """
-    cols = [c for c in versions.columns if c != "ticket_id"]
-    newest = F.max_by(F.struct(*cols), F.col("updated_at"))
-    return (
-        versions.groupBy("ticket_id")
-        .agg(newest.alias("_row"))
-        .select("ticket_id", *[F.col("_row." + c).alias(c) for c in cols])
-    )
+    newest_first = Window.partitionBy("ticket_id").orderBy(F.col("updated_at").desc())
+    return (versions.withColumn("_version", F.row_number().over(newest_first))
+            .where(F.col("_version") == 1).drop("_version").select(
+                "ticket_id", *[c for c in versions.columns if c != "ticket_id"]))
 
 
 def upsert_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
