@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketlens.llm.tables import table
+from ticketlens.storage import fresh_path
 
 #: Queries sent to the tasks at once (64 dimensions: 32 MB); more queries make more passes.
 QUERY_BLOCK = 1 << 16
@@ -108,20 +110,26 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block:
     filled up with zeros.  No queries, or no vectors, give an empty result.
 
     Queries travel to the vectors in blocks of at most about `query_block`
-    rows; a task holds one block and one batch of vectors, never a group.
+    rows; a task holds one block and one batch of vectors, never a group.  A
+    block's matches are stored and the block is released before the next one,
+    so neither memory nor the plan grows with the number of queries.
     """
     spark = vectors.sparkSession
     queries = queries.select("vec_id", "v").where("vec_id is not null and v is not null").distinct()
     vectors = vectors.select("vec_id", "v").where("vec_id is not null and v is not null")
     passes = -(-queries.count() // query_block)
-    found = spark.createDataFrame([], "query long, query_id long, vec_id long, score long")
+    found = StructType.fromDDL("query long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    path = fresh_path(spark, "top-matches")
+    empty.write.parquet(path)
     for n in range(passes):
         block = queries.where(F.pmod(F.xxhash64("vec_id", "v"), F.lit(passes)) == n).toArrow()
         if not block.num_rows:
             continue
         sent = spark.sparkContext.broadcast((block["vec_id"].to_numpy(), _matrix(block["v"], 0)))
 
-        def search(batches: Iterator[pa.RecordBatch], sent=sent, n=n) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             ids, own = sent.value
             state = None
             for batch in batches:
@@ -136,13 +144,13 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, query_block:
                     state.add(names[a:a + _TILE], theirs[a:a + _TILE])
             if state is not None:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(state.query * passes + n), pa.array(ids[state.query]), pa.array(state.found),
+                    [pa.array(state.query), pa.array(ids[state.query]), pa.array(state.found),
                      pa.array([int(s) for s in state.score], pa.int64())], ["query", "query_id", "vec_id", "score"])
 
-        found = found.unionByName(vectors.mapInArrow(search, found.schema))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+        best = vectors.mapInArrow(search, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        best.select(empty.columns).write.mode("append").parquet(path)
+        sent.destroy()
+    return spark.read.schema(empty.schema).parquet(path)
 
 
 def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
