@@ -13,9 +13,11 @@ from ticketlens.operators import models
 from ticketlens.operators.explain import (
     TABLE_FEATURES,
     Tree,
+    by_feature,
     ensemble_shap,
     leaf_rules,
     read_ensemble,
+    shap_arrays,
     shap_values,
     tree_shap,
 )
@@ -110,3 +112,16 @@ def test_unused_feature_gets_zero_and_ensemble_is_weighted():
     assert np.allclose(phi[:, 3], 0.0)
     margin = 2.0 * sum(w * t.predict(x) for t, w in zip(trees, [1.0, 0.5, 0.25]))
     assert np.allclose(base + phi.sum(axis=1), margin, atol=1e-9)
+
+
+def test_attributions_are_stored_with_one_row_per_ticket(spark):
+    rng = np.random.default_rng(9)
+    trees, names = [_random_tree(rng, 3, 3) for _ in range(2)], ["a", "b", "c"]
+    x = rng.normal(size=(5, 3))
+    rows = spark.createDataFrame([(str(i), *map(float, r)) for i, r in enumerate(x)], "ticket_id string, a double, b double, c double")
+    stored = shap_arrays(rows, trees, [1.0, 0.5], names, scale=1.0)
+    assert stored.count() == 5
+    phi, base = ensemble_shap(trees, [1.0, 0.5], x, 3)
+    for r in by_feature(stored, names).collect():
+        i, k = int(r["ticket_id"]), names.index(r["feature"])
+        assert r["feature_value"] == x[i, k] and np.isclose(r["shap_value"], phi[i, k]) and np.isclose(r["base_value"], base)
