@@ -125,3 +125,13 @@ def test_attributions_are_stored_with_one_row_per_ticket(spark):
     for r in by_feature(stored, names).collect():
         i, k = int(r["ticket_id"]), names.index(r["feature"])
         assert r["feature_value"] == x[i, k] and np.isclose(r["shap_value"], phi[i, k]) and np.isclose(r["base_value"], base)
+
+
+def test_a_table_in_many_pieces_is_explained_without_a_shuffle(spark):
+    tree = Tree([1, -1, -1], [2, -1, -1], [0, -1, -1], [0.5, 0.0, 0.0], [0.0, -1.0, 1.0], [4, 2, 2])
+    cores = spark.sparkContext.defaultParallelism
+    for pieces, shuffled in ((cores, False), (1, True)):
+        rows = spark.range(0, 100, 1, pieces).select(F.col("id").cast("string").alias("ticket_id"), (F.col("id") % 2).alias("a"))
+        got = shap_arrays(rows, [tree], [1.0], ["a"], scale=1.0)
+        assert ("Exchange" in got._jdf.queryExecution().executedPlan().toString()) == shuffled
+        assert {(r["feature_value"][0], r["shap_value"][0]) for r in got.collect()} == {(0.0, -1.0), (1.0, 1.0)}
