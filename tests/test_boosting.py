@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from ticketlens.operators import boosting, metrics, models
+from ticketlens.operators import boosted_trees, boosting, metrics, models
 
 PLAIN = {"maxDepth": 3, "stepSize": 0.2, "maxIter": 6, "subsamplingRate": 1.0, "featureSubsetStrategy": "1.0",
          "minInstancesPerNode": 5, "minInfoGain": 0.001}
@@ -46,3 +48,37 @@ def test_the_number_of_jobs_does_not_grow_with_the_settings(spark, rows):
 def test_area_under_roc():
     assert boosting.area_under_roc(np.array([1, 0, 0]), np.array([0.9, 0.2, 0.9])) == 0.75
     assert boosting.area_under_roc(np.array([1, 1]), np.array([0.9, 0.2])) is None
+
+
+def test_boosted_trees_equal_mllib_and_need_few_jobs(spark, rows):
+    names = ["a", "b", "c", "d"]
+    setting = {name: value for name, value in PLAIN.items() if name != "maxIter"}
+    assembled = models.assemble(rows, names)
+    mllib = GBTClassifier(featuresCol="features", labelCol="resolved", maxIter=8, seed=42, lossType="logistic", **setting).fit(assembled)
+    want = {r["ticket_id"]: r["p"] for r in mllib.transform(assembled).select("ticket_id", vector_to_array("probability")[1].alias("p")).collect()}
+    for pieces in (1, 5):
+        spark.sparkContext.setJobGroup(f"fit {pieces}", "fit")
+        model = models.boosted_classifier(rows.repartition(pieces), names, trees=8, **setting)
+        spark.sparkContext.setJobGroup("other", "other")
+        # A job for each level of three, and a few to find the bins and deal the rows.
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit {pieces}")) <= 8 * 3 + 8
+        got = {r["ticket_id"]: r["y_proba"] for r in models.predict_proba(model, rows, names).collect()}
+        assert got == pytest.approx(want, abs=1e-6)
+
+
+def test_boosted_trees_do_not_depend_on_how_rows_are_dealt(spark, rows, monkeypatch):
+    names = ["a", "b", "c", "d"]
+    setting = {**PLAIN, "featureSubsetStrategy": "sqrt", "subsamplingRate": 0.7}
+    del setting["maxIter"]
+    fits = []
+    for block, changes in ((65_536, 40), (100, 3)):
+        monkeypatch.setattr(boosted_trees, "BLOCK", block)
+        monkeypatch.setattr(boosted_trees, "CHANGES", changes)
+        fits.append(models.boosted_classifier(rows.repartition(7 if block == 100 else 1), names, trees=12, **setting).trees.orderBy("tree").collect())
+    assert len(fits[0]) == 12 and fits[0] == fits[1]
+
+
+def test_boosted_trees_with_one_class(spark, rows):
+    model = models.boosted_classifier(rows.where("resolved = 1"), ["a", "b"], trees=3)
+    assert model.getNumTrees == 3
+    assert models.predict_proba(model, rows, ["a", "b"]).where("y_proba <= 0.5").isEmpty()
