@@ -45,6 +45,35 @@ def test_the_number_of_jobs_does_not_grow_with_the_settings(spark, rows):
     assert first == again.orderBy("setting", "fold").collect()
 
 
+def test_features_counted_together_give_each_ones_histogram():
+    rng = np.random.default_rng(5)
+    columns = np.stack([rng.integers(0, bins, 4000) for bins in (32, 2, 7, 32, 1, 12, 3)]).astype(np.uint8)
+    target, packed = rng.uniform(-4, 4, 4000), boosting.Packed(4000)
+    groups = {cells: boosting.joined(columns, cells) for cells in boosting.CELLS}
+    assert len(groups[boosting.CELLS[0]]) < len(groups[boosting.BINS]) < len(columns)
+    # One node, a few and many: each uses another of the groupings.
+    for m in (1, 5, 300):
+        rows, sizes = rng.permutation(4000), np.diff([0, *np.sort(rng.integers(0, 4000, m - 1)), 4000])
+        n, s = packed.unpack(boosting.histograms(groups, len(columns), rows, sizes, packed.pack(target)))
+        node = np.repeat(np.arange(m), sizes)
+        for f, column in enumerate(columns):
+            cell = node * boosting.BINS + column[rows]
+            assert np.array_equal(n[:, f].ravel(), np.bincount(cell, minlength=m * boosting.BINS))
+            assert s[:, f].ravel() == pytest.approx(np.bincount(cell, target[rows], m * boosting.BINS), abs=1e-4)
+
+
+def test_rows_are_led_to_their_leaves():
+    """A block's rows reach the same leaves whether a tree is walked by node or row by row."""
+    rng = np.random.default_rng(6)
+    columns = rng.integers(0, 32, (3, 500)).astype(np.uint8)
+    levels = [(np.array([1]), np.array([9]), np.array([0]), np.zeros(1)), (np.array([2, 0]), np.array([20, 0]), np.array([0, -1]), np.array([0.0, 3.0])),
+              (np.zeros(2, int), np.zeros(2, int), np.full(2, -1), np.array([1.0, 2.0]))]
+    want = np.where(columns[1] > 9, 3.0, np.where(columns[2] > 20, 2.0, 1.0))
+    assert np.array_equal(boosting.tree_values(levels, columns), want)
+    *_, nodes = boosting.tree_nodes(levels[:2], columns, np.arange(500))
+    assert [rows.tolist() for rows in nodes] == [np.flatnonzero(want == v).tolist() for v in (1.0, 2.0)]
+
+
 def test_area_under_roc():
     assert boosting.area_under_roc(np.array([1, 0, 0]), np.array([0.9, 0.2, 0.9])) == 0.75
     assert boosting.area_under_roc(np.array([1, 1]), np.array([0.9, 0.2])) is None
