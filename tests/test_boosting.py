@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -74,6 +75,16 @@ def test_rows_are_led_to_their_leaves():
     assert [rows.tolist() for rows in nodes] == [np.flatnonzero(want == v).tolist() for v in (1.0, 2.0)]
 
 
+def test_blocks_hold_little_more_than_their_bins():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array([0, 1] * 3), pa.array([0] * 5 + [1]),
+                                        pa.array(np.arange(12.0).reshape(6, 2).tolist())], ["key", "label", "held", "x"])
+    (block,) = boosted_trees.pack([batch], [np.array([3.0]), np.array([2.0, 8.0])])
+    key, columns, sign, held, margin = boosted_trees.unpack(block.column(0)[0].as_py(), 2, False)
+    assert key is None and sum(a.nbytes for a in (columns, sign, held, margin)) == 6 * (2 + 10)
+    assert columns.tolist() == [[0, 0, 1, 1, 1, 1], [0, 1, 1, 1, 2, 2]]
+    assert sign.tolist() == [-1, 1] * 3 and held.tolist() == [False] * 5 + [True]
+
+
 def test_area_under_roc():
     assert boosting.area_under_roc(np.array([1, 0, 0]), np.array([0.9, 0.2, 0.9])) == 0.75
     assert boosting.area_under_roc(np.array([1, 1]), np.array([0.9, 0.2])) is None
